@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 def stable_id(namespace: str, *parts: Column | str) -> Column:
     """UUID-shaped text from the MD5 of a namespace and the key columns."""
-    cols = [F.lit(namespace)] + [F.coalesce(F.col(p) if isinstance(p, str) else p, F.lit("\u0000")).cast("string") for p in parts]
+    cols = [F.lit(namespace)] + [
+        F.coalesce((F.col(p) if isinstance(p, str) else p).cast("string"), F.lit("\u0000")) for p in parts
+    ]
     digest = F.md5(F.concat_ws("\u0001", *cols))
     return F.concat_ws(
         "-",

@@ -169,27 +169,31 @@ def bill_request_outcomes(bills: DataFrame, requests: DataFrame) -> DataFrame:
     return joined.select("request_id", "order_id", "action", outcome.alias("outcome"))
 
 
-def bill_events(new_bills: DataFrame, accepted_payments: DataFrame) -> DataFrame:
-    """bill.generated per new bill and bill.paid per accepted payment, keyed by order id.
-
-    ``new_bills`` needs ``bill_id`` and the amounts; ``accepted_payments`` needs
-    ``bill_id``, the bill's ids and ``total_amount``, ``payment_method`` and ``paid_at``.
-    """
-    none_money = F.lit(None).cast(MONEY)
-    generated = new_bills.select(
+def generated_rows(new_bills: DataFrame) -> DataFrame:
+    """bill.generated rows of new bills (``bill_id`` and amounts set)."""
+    return new_bills.select(
         F.lit(BILL_GENERATED).alias("event_type"), "order_id", "bill_id", "restaurant_id", "user_id",
         "subtotal", "tax_amount", "discount_amount", "total_amount",
         F.lit(None).cast("string").alias("payment_method"), F.lit(None).cast("timestamp").alias("paid_at"),
         F.col("generated_at").alias("_at"),
     )
-    paid = accepted_payments.select(
+
+
+def paid_rows(accepted_payments: DataFrame) -> DataFrame:
+    """bill.paid rows of accepted payments; a missing method becomes cash."""
+    none_money = F.lit(None).cast(MONEY)
+    return accepted_payments.select(
         F.lit(BILL_PAID).alias("event_type"), "order_id", "bill_id", "restaurant_id", "user_id",
         none_money.alias("subtotal"), none_money.alias("tax_amount"), none_money.alias("discount_amount"),
         "total_amount",
         F.coalesce("payment_method", F.lit(DEFAULT_METHOD)).alias("payment_method"), "paid_at",
         F.col("paid_at").alias("_at"),
     )
-    return generated.unionByName(paid)
+
+
+def bill_events(new_bills: DataFrame, accepted_payments: DataFrame) -> DataFrame:
+    """bill.generated per new bill and bill.paid per accepted payment, keyed by order id."""
+    return generated_rows(new_bills).unionByName(paid_rows(accepted_payments))
 
 
 def encode_bill_events(rows: DataFrame) -> DataFrame:

@@ -107,19 +107,27 @@ def ready_notifications(transitions: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def status_events(order_transitions: DataFrame, orders: DataFrame, ticket_transitions: DataFrame) -> DataFrame:
-    """order.status_updated rows for accepted order and ticket commands."""
-    o = order_transitions.filter(F.col("outcome") == "accepted").join(
+def order_status_rows(order_transitions: DataFrame, orders: DataFrame) -> DataFrame:
+    """order.status_updated rows for accepted order commands."""
+    return order_transitions.filter(F.col("outcome") == "accepted").join(
         orders.select("order_id", "restaurant_id"), "order_id", "left"
     ).select(
         "command_id", F.lit("order").alias("source"), "order_id", "restaurant_id", "old_status",
         F.col("new_state").alias("new_status"), F.col("ts").alias("updated_at"),
     )
-    k = ticket_transitions.filter(F.col("outcome") == "accepted").select(
+
+
+def ticket_status_rows(ticket_transitions: DataFrame) -> DataFrame:
+    """order.status_updated rows for accepted ticket commands, on the ticket's order."""
+    return ticket_transitions.filter(F.col("outcome") == "accepted").select(
         "command_id", F.lit("kitchen").alias("source"), "order_id", "restaurant_id", "old_status",
         F.col("new_state").alias("new_status"), F.col("ts").alias("updated_at"),
     )
-    return o.unionByName(k)
+
+
+def status_events(order_transitions: DataFrame, orders: DataFrame, ticket_transitions: DataFrame) -> DataFrame:
+    """order.status_updated rows for accepted order and ticket commands, on one topic."""
+    return order_status_rows(order_transitions, orders).unionByName(ticket_status_rows(ticket_transitions))
 
 
 def encode_status_events(rows: DataFrame) -> DataFrame:

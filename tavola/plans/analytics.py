@@ -34,10 +34,12 @@ BILL_FACT_COLUMNS = [
 class BusFacts:
     """Decoded events and the fact tables derived from one bus capture, built lazily."""
 
-    def __init__(self, raw: DataFrame):
+    def __init__(self, raw: DataFrame | None, events: DataFrame | None = None):
         self.raw = raw
-        self.classified = ev.classify_messages(ev.distinct_messages(raw))
-        self.events = ev.valid_events(self.classified)
+        if events is None:
+            self.classified = ev.classify_messages(ev.distinct_messages(raw))
+            events = ev.valid_events(self.classified)
+        self.events = events
         self.placed = fx.placements(self.events)
         self.order_facts = fx.order_facts(self.placed)
         self.lines = fx.placement_lines(self.placed)
@@ -48,6 +50,11 @@ class BusFacts:
         self.payments = fx.payments(self.events)
         self.bill_versions = fx.bill_versions(self.bill_facts, self.payments)
 
+    @classmethod
+    def from_events(cls, events: DataFrame) -> "BusFacts":
+        """Facts over already decoded events (for example those a stream has captured)."""
+        return cls(None, events)
+
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> "BusFacts":
         return cls(read_events(spark, table_path(folder, "bus_messages"), ev.CONSUMED_TOPICS))

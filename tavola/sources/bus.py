@@ -48,10 +48,9 @@ def read_events(
             .select(*MESSAGE_COLUMNS)
         )
     elif streaming:
-        reader = spark.readStream.schema(BUS_MESSAGES)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        df = reader.parquet(source)
+        from tavola.sources.store import stream_parquet
+
+        df = stream_parquet(spark, source, BUS_MESSAGES, max_files_per_trigger)
     else:
         df = spark.read.schema(BUS_MESSAGES).parquet(source)
     df = df.filter(F.col("topic").isin(*topics))
