@@ -43,50 +43,51 @@ INVALID_PAYLOAD = "invalid_payload"
 
 VALID, IGNORED, DEAD = "valid", "ignored", "dead"
 
-_V = F.col("_v")
+def _parsed() -> Column:
+    return F.col("_v")
 
 
-def _node(path: str, root: Column = _V) -> Column:
-    return F.variant_get(root, path, "variant")
+def _node(path: str, root: Column | None = None) -> Column:
+    return F.variant_get(_parsed() if root is None else root, path, "variant")
 
 
-def _kind(path: str, root: Column = _V) -> Column:
+def _kind(path: str, root: Column | None = None) -> Column:
     """JSON type at ``path``: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, OBJECT.., ARRAY.., VOID; null if absent."""
     return F.schema_of_variant(_node(path, root))
 
 
-def _text(path: str, root: Column = _V) -> Column:
-    return F.try_variant_get(root, path, "string")
+def _text(path: str, root: Column | None = None) -> Column:
+    return F.try_variant_get(_parsed() if root is None else root, path, "string")
 
 
-def _is_text(path: str, root: Column = _V) -> Column:
+def _is_text(path: str, root: Column | None = None) -> Column:
     return is_true(_kind(path, root) == "STRING")
 
 
-def _is_optional_text(path: str, root: Column = _V) -> Column:
+def _is_optional_text(path: str, root: Column | None = None) -> Column:
     k = _kind(path, root)
     return k.isNull() | k.isin("STRING", "VOID")
 
 
-def _is_id(path: str, root: Column = _V) -> Column:
+def _is_id(path: str, root: Column | None = None) -> Column:
     return _is_text(path, root) & is_uuid(_text(path, root))
 
 
-def _money(path: str, root: Column = _V) -> Column:
-    return F.try_variant_get(root, path, "decimal(10,2)")
+def _money(path: str, root: Column | None = None) -> Column:
+    return F.try_variant_get(_parsed() if root is None else root, path, "decimal(10,2)")
 
 
-def _is_money(path: str, root: Column = _V) -> Column:
+def _is_money(path: str, root: Column | None = None) -> Column:
     k = _kind(path, root)
     numeric = k.isin("STRING", "BIGINT", "DOUBLE") | k.startswith("DECIMAL")
     return is_true(numeric) & _money(path, root).isNotNull()
 
 
-def _time(path: str, root: Column = _V) -> Column:
+def _time(path: str, root: Column | None = None) -> Column:
     return F.when(_is_text(path, root), rfc3339_to_timestamp(_text(path, root)))
 
 
-def _is_time(path: str, root: Column = _V) -> Column:
+def _is_time(path: str, root: Column | None = None) -> Column:
     return _time(path, root).isNotNull()
 
 
@@ -120,7 +121,7 @@ def _item(x: Column) -> Column:
 
 
 def _payload_ok(event_type: Column) -> Column:
-    items = F.try_variant_get(_V, "$.data.items", "array<variant>")
+    items = F.try_variant_get(_parsed(), "$.data.items", "array<variant>")
     envelope = _is_id("$.event_id") & _is_time("$.timestamp")
     placed = _all(
         _is_id("$.data.order_id"), _is_id("$.data.user_id"), _is_id("$.data.restaurant_id"),
@@ -177,13 +178,13 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     status_reason = (
         F.when(F.col("_empty"), outcome(DEAD, EMPTY_PAYLOAD))
         .when(~F.col("_utf8"), outcome(DEAD, INVALID_UTF8))
-        .when(_V.isNull() | ~F.col("_object"), outcome(DEAD, INVALID_JSON))
+        .when(_parsed().isNull() | ~F.col("_object"), outcome(DEAD, INVALID_JSON))
         .when(event_type.isNull(), outcome(DEAD, MISSING_EVENT_TYPE))
         .when(~event_type.isin(*KNOWN_TYPES), outcome(IGNORED, None))
         .when(~_payload_ok(event_type), outcome(DEAD, INVALID_PAYLOAD))
         .otherwise(outcome(VALID, None))
     )
-    items = F.try_variant_get(_V, "$.data.items", "array<variant>")
+    items = F.try_variant_get(_parsed(), "$.data.items", "array<variant>")
     return parsed.select(
         "topic", "partition", "offset", "timestamp", "key", "value",
         status_reason.alias("_sr"),
