@@ -60,3 +60,13 @@ def number_rows(
         matched.withColumn(out, (F.col("_offset") + F.col("_rank")).cast("int"))
         .drop("_bucket", "_rank", "_offset", *[f"_o_{k}" for k in keys])
     )
+
+
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-spread ``df`` over the cluster when its input splits are fewer than the
+    default parallelism (one large file, say), so a CPU-heavy step that follows runs
+    on every core.  Inputs already split finely are left as they are."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *keys)

@@ -120,95 +120,132 @@ def _item(x: Column) -> Column:
     )
 
 
-def _payload_ok(event_type: Column) -> Column:
-    items = F.try_variant_get(_parsed(), "$.data.items", "array<variant>")
-    envelope = _is_id("$.event_id") & _is_time("$.timestamp")
-    placed = _all(
-        _is_id("$.data.order_id"), _is_id("$.data.user_id"), _is_id("$.data.restaurant_id"),
-        _is_money("$.data.total_amount"), items.isNotNull(), is_true(F.forall(items, _item_ok)),
-        _is_optional_text("$.data.delivery_address"), _is_optional_text("$.data.special_instructions"),
-        _is_time("$.data.placed_at"),
-    )
-    updated = _all(
-        _is_id("$.data.order_id"), _is_id("$.data.restaurant_id"), _is_text("$.data.old_status"),
-        _is_text("$.data.new_status"), _is_time("$.data.updated_at"),
-    )
-    bill_ids = _all(_is_id("$.data.bill_id"), _is_id("$.data.order_id"), _is_id("$.data.restaurant_id"),
-                    _is_id("$.data.user_id"))
-    generated = bill_ids & _all(
-        _is_money("$.data.subtotal"), _is_money("$.data.tax_amount"), _is_money("$.data.discount_amount"),
-        _is_money("$.data.total_amount"),
-    )
-    paid = bill_ids & _all(
-        _is_money("$.data.total_amount"),
-        _is_text("$.data.payment_method") & is_true(_text("$.data.payment_method").isin(*PAYMENT_METHODS)),
-        _is_time("$.data.paid_at"),
-    )
-    return envelope & (
-        F.when(event_type == ORDER_PLACED, placed)
-        .when(event_type == STATUS_UPDATED, updated)
-        .when(event_type == BILL_GENERATED, generated)
-        .when(event_type == BILL_PAID, paid)
-        .otherwise(F.lit(False))
-    )
-
-
 def distinct_messages(raw: DataFrame, topics: Sequence[str] = CONSUMED_TOPICS) -> DataFrame:
     """One row per (topic, partition, offset) of the given topics; rows read twice count once."""
     return raw.filter(F.col("topic").isin(*topics)).dropDuplicates(["topic", "partition", "offset"])
 
 
+# Envelope and payload fields: (column, JSON path, kind of check).
+_FIELDS = [
+    ("event_id", "$.event_id", "id"),
+    ("event_type", "$.event_type", "text"),
+    ("event_ts", "$.timestamp", "time"),
+    ("order_id", "$.data.order_id", "id"),
+    ("user_id", "$.data.user_id", "id"),
+    ("restaurant_id", "$.data.restaurant_id", "id"),
+    ("bill_id", "$.data.bill_id", "id"),
+    ("total_amount", "$.data.total_amount", "money"),
+    ("subtotal", "$.data.subtotal", "money"),
+    ("tax_amount", "$.data.tax_amount", "money"),
+    ("discount_amount", "$.data.discount_amount", "money"),
+    ("delivery_address", "$.data.delivery_address", "optional_text"),
+    ("special_instructions", "$.data.special_instructions", "optional_text"),
+    ("placed_at", "$.data.placed_at", "time"),
+    ("old_status", "$.data.old_status", "text"),
+    ("new_status", "$.data.new_status", "text"),
+    ("updated_at", "$.data.updated_at", "time"),
+    ("payment_method", "$.data.payment_method", "text"),
+    ("paid_at", "$.data.paid_at", "time"),
+]
+_REQUIRED = {
+    ORDER_PLACED: ["order_id", "user_id", "restaurant_id", "total_amount", "delivery_address",
+                   "special_instructions", "placed_at"],
+    STATUS_UPDATED: ["order_id", "restaurant_id", "old_status", "new_status", "updated_at"],
+    BILL_GENERATED: ["bill_id", "order_id", "restaurant_id", "user_id", "subtotal", "tax_amount",
+                     "discount_amount", "total_amount"],
+    BILL_PAID: ["bill_id", "order_id", "restaurant_id", "user_id", "total_amount", "payment_method", "paid_at"],
+}
+
+
+def _typed_item(x: Column) -> Column:
+    return F.struct(_item(x).alias("item"), _item_ok(x).alias("ok"))
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Label every message ``valid``, ``ignored`` (unknown type) or ``dead`` with a reason,
-    and extract the typed fields of the four known event types (null where absent)."""
+    and extract the typed fields of the four known event types (null where absent).
+
+    Three projections: parse once, pull out each field's JSON node once, then
+    derive kinds, values and validity from those nodes, so no path is walked twice.
+    """
     text = F.col("value").cast("string")
     utf8 = is_true(F.is_valid_utf8(text))
     empty = F.col("value").isNull() | (F.length(F.col("value")) == 0)
     parsed = messages.select(
-        "*",
+        "topic", "partition", "offset", "timestamp", "key", "value",
         empty.alias("_empty"),
         utf8.alias("_utf8"),
         F.when(~empty & utf8, F.try_parse_json(text)).alias("_v"),
         is_true(text.rlike(r"^[ \t\r\n]*\{")).alias("_object"),
     )
-    event_type = F.when(_is_text("$.event_type"), _text("$.event_type"))
+    nodes = parsed.select(
+        "*",
+        *[_node(path).alias(f"_n_{name}") for name, path, _ in _FIELDS],
+        F.try_variant_get(_parsed(), "$.data.items", "array<variant>").alias("_items"),
+    )
+    root = "$"
+    checks, values = {}, {}
+    for name, _, kind in _FIELDS:
+        node = F.col(f"_n_{name}")
+        k = F.schema_of_variant(node)
+        if kind in ("id", "text", "optional_text"):
+            value = F.try_variant_get(node, root, "string")
+            is_text = is_true(k == "STRING")
+            checks[name] = {"id": is_text & is_uuid(value), "text": is_text,
+                            "optional_text": k.isNull() | k.isin("STRING", "VOID")}[kind]
+        elif kind == "money":
+            value = F.try_variant_get(node, root, "decimal(10,2)")
+            checks[name] = is_true(k.isin("STRING", "BIGINT", "DOUBLE") | k.startswith("DECIMAL")) & value.isNotNull()
+        else:
+            value = F.when(is_true(k == "STRING"), rfc3339_to_timestamp(F.try_variant_get(node, root, "string")))
+            checks[name] = value.isNotNull()
+        values[name] = value
+    typed_items = F.transform("_items", _typed_item)
+    typed = nodes.select(
+        "topic", "partition", "offset", "timestamp", "key", "value", "_empty", "_utf8", "_object",
+        _parsed().isNull().alias("_unparsed"),
+        *[values[name].alias(name) for name, _, _ in _FIELDS],
+        *[checks[name].alias(f"_ok_{name}") for name, _, _ in _FIELDS],
+        F.transform(typed_items, lambda x: x["item"]).alias("items"),
+        (F.col("_items").isNotNull() & is_true(F.forall(typed_items, lambda x: x["ok"]))).alias("_ok_items"),
+    )
+    event_type = F.when(F.col("_ok_event_type"), F.col("event_type"))
+
+    def all_ok(names: list[str]) -> Column:
+        out = F.col("_ok_event_id") & F.col("_ok_event_ts")
+        for n in names:
+            out = out & F.col(f"_ok_{n}")
+        return out
+
+    payload_ok = (
+        F.when(event_type == ORDER_PLACED, all_ok(_REQUIRED[ORDER_PLACED]) & F.col("_ok_items"))
+        .when(event_type == STATUS_UPDATED, all_ok(_REQUIRED[STATUS_UPDATED]))
+        .when(event_type == BILL_GENERATED, all_ok(_REQUIRED[BILL_GENERATED]))
+        .when(event_type == BILL_PAID, all_ok(_REQUIRED[BILL_PAID])
+              & is_true(F.col("payment_method").isin(*PAYMENT_METHODS)))
+        .otherwise(F.lit(False))
+    )
+
     def outcome(status: str, reason: str | None) -> Column:
         return F.struct(F.lit(status).alias("s"), F.lit(reason).cast("string").alias("r"))
 
     status_reason = (
         F.when(F.col("_empty"), outcome(DEAD, EMPTY_PAYLOAD))
         .when(~F.col("_utf8"), outcome(DEAD, INVALID_UTF8))
-        .when(_parsed().isNull() | ~F.col("_object"), outcome(DEAD, INVALID_JSON))
+        .when(F.col("_unparsed") | ~F.col("_object"), outcome(DEAD, INVALID_JSON))
         .when(event_type.isNull(), outcome(DEAD, MISSING_EVENT_TYPE))
         .when(~event_type.isin(*KNOWN_TYPES), outcome(IGNORED, None))
-        .when(~_payload_ok(event_type), outcome(DEAD, INVALID_PAYLOAD))
+        .when(~payload_ok, outcome(DEAD, INVALID_PAYLOAD))
         .otherwise(outcome(VALID, None))
     )
-    items = F.try_variant_get(_parsed(), "$.data.items", "array<variant>")
-    return parsed.select(
-        "topic", "partition", "offset", "timestamp", "key", "value",
-        status_reason.alias("_sr"),
-        event_type.alias("event_type"),
-        _text("$.event_id").alias("event_id"),
-        _time("$.timestamp").alias("event_ts"),
-        _text("$.data.order_id").alias("order_id"),
-        _text("$.data.user_id").alias("user_id"),
-        _text("$.data.restaurant_id").alias("restaurant_id"),
-        _text("$.data.bill_id").alias("bill_id"),
-        _money("$.data.total_amount").alias("total_amount"),
-        _money("$.data.subtotal").alias("subtotal"),
-        _money("$.data.tax_amount").alias("tax_amount"),
-        _money("$.data.discount_amount").alias("discount_amount"),
-        F.transform(items, _item).alias("items"),
-        _text("$.data.delivery_address").alias("delivery_address"),
-        _text("$.data.special_instructions").alias("special_instructions"),
-        _time("$.data.placed_at").alias("placed_at"),
-        _text("$.data.old_status").alias("old_status"),
-        _text("$.data.new_status").alias("new_status"),
-        _time("$.data.updated_at").alias("updated_at"),
-        _text("$.data.payment_method").alias("payment_method"),
-        _time("$.data.paid_at").alias("paid_at"),
-    ).select("*", F.col("_sr.s").alias("decode_status"), F.col("_sr.r").alias("reason")).drop("_sr")
+    fields = [name for name, _, _ in _FIELDS if name != "event_type"]
+    # The status is emitted through a one-row ``inline``: filters on it cannot be pushed
+    # below the generator, so the optimizer never copies the whole classification into
+    # a filter condition, and every row is classified exactly once.
+    return typed.select(
+        "topic", "partition", "offset", "timestamp", "key", "value", event_type.alias("event_type"), *fields,
+        "items", F.inline(F.array(status_reason)),
+    ).withColumnsRenamed({"s": "decode_status", "r": "reason"})
 
 
 def valid_events(classified: DataFrame) -> DataFrame:
@@ -220,6 +257,10 @@ def decode_events(raw: DataFrame) -> DataFrame:
     return valid_events(classify_messages(distinct_messages(raw)))
 
 
+def order_partitioned(events: DataFrame) -> DataFrame:
+    return events.repartition("order_id")
+
+
 def dead_letters(classified: DataFrame) -> DataFrame:
     """Every undecodable message with the first reason it fails and its raw bytes."""
     return classified.filter(F.col("decode_status") == DEAD).select("topic", "partition", "offset", "reason", "value")
@@ -255,8 +296,12 @@ def route_events(events: DataFrame) -> dict[str, DataFrame]:
 
 
 def first_copies(events: DataFrame) -> DataFrame:
-    """Drop redelivered copies: per event_id keep the smallest (topic, partition, offset)."""
-    return first_per_key(events, ["event_id"], [F.col("topic"), F.col("partition"), F.col("offset")])
+    """Drop redelivered copies: per event_id keep the smallest (topic, partition, offset).
+
+    Copies of an event carry the same value, hence the same order id, so the
+    window is keyed by (order_id, event_id) and reuses an order-id partitioning.
+    """
+    return first_per_key(events, ["order_id", "event_id"], [F.col("topic"), F.col("partition"), F.col("offset")])
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tavola.functions.ordering import spread
 from tavola.operators import events as ev
 from tavola.operators import facts as fx
 from tavola.operators import reports as rp
@@ -32,14 +33,23 @@ BILL_FACT_COLUMNS = [
 
 
 class BusFacts:
-    """Decoded events and the fact tables derived from one bus capture, built lazily."""
+    """Decoded events and the fact tables derived from one bus capture, built lazily.
+
+    Valid events are hash-partitioned by order id once.  Every event type
+    carries an order id, so the per-order windows (first placement, newest
+    version) and the join of updates to placements need no further shuffle,
+    and all branches read the same exchange: the bus is scanned and decoded
+    once per query.  Copies of a message need no separate pass: placements
+    keep the first per order and other events the first copy per event id.
+    """
 
     def __init__(self, raw: DataFrame | None, events: DataFrame | None = None):
         self.raw = raw
         if events is None:
-            self.classified = ev.classify_messages(ev.distinct_messages(raw))
+            consumed = spread(raw.filter(F.col("topic").isin(*ev.CONSUMED_TOPICS)), ["topic", "partition", "offset"])
+            self.classified = ev.classify_messages(consumed)
             events = ev.valid_events(self.classified)
-        self.events = events
+        self.events = events.repartition("order_id")
         self.placed = fx.placements(self.events)
         self.order_facts = fx.order_facts(self.placed)
         self.lines = fx.placement_lines(self.placed)
@@ -57,7 +67,7 @@ class BusFacts:
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> "BusFacts":
-        return cls(read_events(spark, table_path(folder, "bus_messages"), ev.CONSUMED_TOPICS))
+        return cls(read_events(spark, table_path(folder, "bus_messages"), ev.CONSUMED_TOPICS, distinct=False))
 
     def latest_orders(self) -> DataFrame:
         return fx.latest_versions(self.order_versions)
@@ -72,22 +82,22 @@ def read_bus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_events(spark: SparkSession, folder: str) -> DataFrame:
-    return BusFacts.of(spark, folder).events.select(
+    return ev.decode_events(read_bus(spark, folder)).select(
         "topic", "partition", "offset", "event_id", "event_type", "event_ts", "order_id"
     )
 
 
 def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.dead_letters(BusFacts.of(spark, folder).classified)
+    return ev.dead_letters(ev.classify_messages(read_bus(spark, folder)))
 
 
 def route_events(spark: SparkSession, folder: str) -> DataFrame:
     """The typed order.status_updated table; the other typed tables feed the fact queries."""
-    return ev.routed_status_updates(BusFacts.of(spark, folder).events)
+    return ev.routed_status_updates(ev.decode_events(read_bus(spark, folder)))
 
 
 def dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.dedupe_events(BusFacts.of(spark, folder).events)
+    return ev.dedupe_events(ev.decode_events(read_bus(spark, folder)))
 
 
 def order_facts(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,14 +27,16 @@ def read_events(
     streaming: bool = False,
     kafka_servers: str | None = None,
     max_files_per_trigger: int | None = None,
+    distinct: bool = True,
 ) -> DataFrame:
     """Messages of ``topics`` from the earliest offset.
 
     ``source`` is a folder or file of captured messages; with ``kafka_servers``
     it is ignored and the topics are read from Kafka instead.  A batch read
     keeps one row per (topic, partition, offset), since a capture can hold a
-    message twice; a stream leaves that to the consumer's idempotent sink.
-    Nothing is decoded or dropped here.
+    message twice (``distinct=False`` skips that shuffle for consumers that
+    deduplicate events themselves); a stream leaves it to the consumer's
+    idempotent sink.  Nothing is decoded or dropped here.
     """
     ensure_utc(spark)
     if kafka_servers:
@@ -54,7 +56,7 @@ def read_events(
     else:
         df = spark.read.schema(BUS_MESSAGES).parquet(source)
     df = df.filter(F.col("topic").isin(*topics))
-    if not streaming:
+    if distinct and not streaming:
         df = df.dropDuplicates(["topic", "partition", "offset"])
     return df
 
