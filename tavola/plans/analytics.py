@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.functions.ordering import spread
+from tavola.sources.store import materialized
 from tavola.operators import events as ev
 from tavola.operators import facts as fx
 from tavola.operators import reports as rp
@@ -35,21 +36,24 @@ BILL_FACT_COLUMNS = [
 class BusFacts:
     """Decoded events and the fact tables derived from one bus capture, built lazily.
 
-    Valid events are hash-partitioned by order id once.  Every event type
-    carries an order id, so the per-order windows (first placement, newest
-    version) and the join of updates to placements need no further shuffle,
-    and all branches read the same exchange: the bus is scanned and decoded
-    once per query.  Copies of a message need no separate pass: placements
-    keep the first per order and other events the first copy per event id.
+    Decoding is the expensive step (JSON parsing and type checks on every
+    message) and most queries read several event types.  When the session names
+    a shared checkpoint folder, the valid events are therefore written once per
+    run as compact typed Parquet and every branch reads that: the bus is decoded
+    once, and the lineage of later stages stops there.  Copies of a message need
+    no separate pass: placements keep the first per order and other events the
+    first copy per event id.
     """
 
-    def __init__(self, raw: DataFrame | None, events: DataFrame | None = None):
+    def __init__(self, raw: DataFrame | None, events: DataFrame | None = None, *, materialize: bool = True):
         self.raw = raw
         if events is None:
             consumed = spread(raw.filter(F.col("topic").isin(*ev.CONSUMED_TOPICS)), ["topic", "partition", "offset"])
             self.classified = ev.classify_messages(consumed)
             events = ev.valid_events(self.classified)
-        self.events = events.repartition("order_id")
+            if materialize:
+                events = materialized(events, "decoded_events")
+        self.events = events
         self.placed = fx.placements(self.events)
         self.order_facts = fx.order_facts(self.placed)
         self.lines = fx.placement_lines(self.placed)

@@ -108,3 +108,20 @@ def batch_identity(messages: DataFrame) -> str:
             F.col("hi").cast("string"), F.col("n").cast("string"))))), 256).alias("d")
     ).first()
     return (digest["d"] or "empty")[:16]
+
+
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the session's checkpoint folder and read it back.
+
+    Used where one costly intermediate feeds several branches of a plan.  Without a
+    checkpoint folder the plan is returned unchanged (it is then recomputed per branch).
+    """
+    from tavola.session import new_work_folder
+
+    spark = df.sparkSession
+    try:
+        path = new_work_folder(spark, name)
+    except ValueError:
+        return df
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
