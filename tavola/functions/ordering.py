@@ -35,11 +35,18 @@ def number_rows(
     *,
     newest_first: bool = True,
     bucket_seconds: int = 3600,
+    bucket_width: int | None = None,
     out: str = "position",
 ) -> DataFrame:
-    """Add ``out`` = position within ``groups`` by ``ts`` (newest first by default), then ``ties`` ascending."""
-    micros = F.unix_micros(F.col(ts))
-    bucket = F.floor(micros / F.lit(bucket_seconds * 1_000_000))
+    """Add ``out`` = position within ``groups`` by ``ts`` (newest first by default), then ``ties`` ascending.
+
+    ``ts`` is a timestamp bucketed by ``bucket_seconds``, or, with ``bucket_width``,
+    a numeric column bucketed by that width.
+    """
+    if bucket_width is not None:
+        bucket = F.floor(F.col(ts) / F.lit(bucket_width))
+    else:
+        bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000))
     # A null time sorts last either way; give it its own bucket past every real one.
     edge = F.lit(-(2**62)) if newest_first else F.lit(2**62)
     keyed = df.withColumn("_bucket", F.coalesce(bucket, edge))

@@ -2,8 +2,9 @@
 
 Every job assumes a UTC session: months, dates and RFC 3339 text are all
 derived in UTC.  Jobs that write intermediate or output tables put them
-under the cluster's checkpoint folder (``spark.checkpoint.dir``), which on
-a cluster is shared storage that survives the loss of an executor.
+under the cluster's checkpoint folder (``spark.checkpoint.dir``, else the
+warehouse folder), which on a cluster is shared storage that survives the
+loss of an executor.
 """
 
 from __future__ import annotations
@@ -38,15 +39,16 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and work tables."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints and work tables.
+
+    ``spark.checkpoint.dir`` when the session names one; otherwise the session's
+    warehouse folder, which a cluster also keeps on shared storage.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set: jobs that write tables need a shared folder; "
-            "set it on the session (SparkContext.setCheckpointDir) before running them"
-        )
+        raise ValueError("no shared folder: set spark.checkpoint.dir on the session")
     return root.rstrip("/")
 
 

@@ -101,22 +101,28 @@ def current_orders(state: DataFrame) -> DataFrame:
 def stream_order_state(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> None:
     """Keep every order's current status live, and the count of orders per status.
 
-    The aggregate's state holds one row per order and is never evicted; after
-    each batch the complete state is written as a new snapshot of ``out/orders``
-    and the per-status counts as ``out/status_counts``.
+    The aggregate's state holds one row per order and is never evicted.  In update
+    mode each batch emits only the orders it changed; they are appended to the
+    change log ``out/changes`` in the batch's own partition (a retried batch
+    rewrites it), and the status counts are refreshed from the log.
     """
     valid = ev.valid_events(ev.classify_messages(messages))
     state = order_state_aggregate(valid)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        orders = current_orders(batch).persist()
-        orders.write.mode("overwrite").parquet(f"{out}/orders")
-        orders.groupBy("status").agg(F.count(F.lit(1)).cast("bigint").alias("count")).write.mode("overwrite").parquet(
-            f"{out}/status_counts"
-        )
-        orders.unpersist()
+        write_batch(batch, f"{out}/changes", batch_id)
+        current = current_order_state(batch.sparkSession, out)
+        current.groupBy("status").agg(F.count(F.lit(1)).cast("bigint").alias("count")).write.mode(
+            "overwrite").parquet(f"{out}/status_counts")
+
+    _run(state.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger)
+
 
-    _run(state.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
+def current_order_state(spark: SparkSession, out: str) -> DataFrame:
+    """Orders' current status from the change log: the newest batch's row per order."""
+    changes = read_folder(spark, f"{out}/changes")
+    newest = first_per_key(changes, ["order_id"], [F.col("batch_id").cast("long").desc()])
+    return current_orders(newest.drop("batch_id"))
 
 
 # ------------------------------------------------------------------ batch-owned outputs

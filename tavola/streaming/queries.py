@@ -56,7 +56,7 @@ def stream_dedupe_within_horizon(spark: SparkSession, folder: str) -> DataFrame:
 def stream_order_state(spark: SparkSession, folder: str) -> DataFrame:
     work = _work(spark, "stream_order_state")
     jobs.stream_order_state(bus_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
-    return read_folder(spark, f"{work}/out/orders")
+    return jobs.current_order_state(spark, f"{work}/out")
 
 
 def stream_status_counts(spark: SparkSession, folder: str) -> DataFrame:

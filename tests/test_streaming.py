@@ -73,7 +73,9 @@ def test_stream_state_tickets_and_dedupe(spark, small, tmp_path):
     batch = BusFacts.of(spark, small)
     latest = batch.latest_orders()
     cols = ["id", "status", "updated_at", "event_timestamp"]
-    assert _rows(read_folder(spark, str(out / "state" / "orders")), cols) == _rows(latest, cols)
+    assert _rows(jobs.current_order_state(spark, str(out / "state")), cols) == _rows(latest, cols)
+    counts = {r["status"]: r["count"] for r in read_folder(spark, str(out / "state" / "status_counts")).collect()}
+    assert counts == {r["status"]: r["count"] for r in latest.groupBy("status").count().collect()}
     assert _rows(read_folder(spark, str(out / "dedupe")), ["event_id", "event_type", "event_ts", "order_id"]) == \
         _rows(ev.dedupe_events(batch.events), ["event_id", "event_type", "event_ts", "order_id"])
     tickets = kt.create_tickets(batch.placed, Tables(spark, small).kitchen_tickets)
