@@ -70,8 +70,11 @@ class BusFacts:
         return cls(None, events)
 
     @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> "BusFacts":
-        return cls(read_events(spark, table_path(folder, "bus_messages"), ev.CONSUMED_TOPICS, distinct=False))
+    def of(cls, spark: SparkSession, folder: str, *, materialize: bool = True) -> "BusFacts":
+        """Facts of the bus capture in ``folder``.  Queries that read one event type only
+        pass ``materialize=False``: a single branch gains nothing from writing the events."""
+        raw = read_events(spark, table_path(folder, "bus_messages"), ev.CONSUMED_TOPICS, distinct=False)
+        return cls(raw, materialize=materialize)
 
     def latest_orders(self) -> DataFrame:
         return fx.latest_versions(self.order_versions)
@@ -105,14 +108,14 @@ def dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return BusFacts.of(spark, folder).order_facts.select(
+    return BusFacts.of(spark, folder, materialize=False).order_facts.select(
         "id", "user_id", "restaurant_id", "status", "total_amount", "delivery_address",
         "special_instructions", "created_at", "updated_at", "event_timestamp", "event_id", "seq", "month",
     )
 
 
 def order_item_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return BusFacts.of(spark, folder).lines.select(*ITEM_FACT_COLUMNS)
+    return BusFacts.of(spark, folder, materialize=False).lines.select(*ITEM_FACT_COLUMNS)
 
 
 def order_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +130,7 @@ def latest_order_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bill_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return BusFacts.of(spark, folder).bill_facts.select(*BILL_FACT_COLUMNS)
+    return BusFacts.of(spark, folder, materialize=False).bill_facts.select(*BILL_FACT_COLUMNS)
 
 
 def bill_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,11 +148,11 @@ def latest_bill_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_foods(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.top_foods(BusFacts.of(spark, folder).lines)
+    return rp.top_foods(BusFacts.of(spark, folder, materialize=False).lines)
 
 
 def approx_top_foods(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.approx_top_foods(BusFacts.of(spark, folder).lines)
+    return rp.approx_top_foods(BusFacts.of(spark, folder, materialize=False).lines)
 
 
 def revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +164,7 @@ def orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restaurant_top_foods(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.restaurant_top_foods(BusFacts.of(spark, folder).lines)
+    return rp.restaurant_top_foods(BusFacts.of(spark, folder, materialize=False).lines)
 
 
 def top_foods_of_busiest_restaurant(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ class Ledger:
 
 
 def compute_bills(spark: SparkSession, folder: str) -> DataFrame:
-    return bl.compute_bills(BusFacts.of(spark, folder).order_facts)
+    return bl.compute_bills(BusFacts.of(spark, folder, materialize=False).order_facts)
 
 
 def create_bills(spark: SparkSession, folder: str) -> DataFrame:
