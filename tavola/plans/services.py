@@ -217,6 +217,14 @@ def latest_order_view(spark: SparkSession, out: str) -> DataFrame:
     return fx.latest_versions(read_folder(spark, _sub(out, "order_versions")).drop("batch_id"))
 
 
+def revenue_by_restaurant_from_facts(spark: SparkSession, facts: str, start: date | str, end: date | str) -> DataFrame:
+    """Revenue per restaurant over a written order fact folder.  The date range becomes a
+    filter on the ``month`` partition column, so only the months in range are read."""
+    versions = read_folder(spark, _sub(facts, "order_versions")).drop("batch_id")
+    in_range = rp.orders_created_between(versions, start, end)
+    return rp.revenue_by_restaurant(fx.latest_versions(in_range))
+
+
 # ------------------------------------------------------------------ everything
 
 def full_refresh_job(spark: SparkSession, folder: str, out: str, report_start: date | str,
