@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tavola.functions.ordering import first_per_key
 from tavola.operators import kitchen as kt
-from tavola.operators import orders as od
 from tavola.plans.analytics import BusFacts
 from tavola.plans.ordering import OrderBook
 from tavola.sources.tables import Tables
@@ -64,15 +63,12 @@ def ticket_by_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """The account of every user id named on a kitchen ticket, soft-deleted accounts included."""
+    from tavola.operators.quality import lookup
+
     tables = Tables(spark, folder)
-    keys = tables.kitchen_tickets.select("user_id").distinct()
     users = first_per_key(tables.users, ["id"], [F.col("created_at")]).select(
-        F.col("id").alias("user_id"), "email", "role", "is_active", F.lit(True).alias("_found")
-    )
-    return keys.join(users, "user_id", "left").select(
-        "user_id", F.coalesce("_found", F.lit(False)).alias("found"), "email", "role", "is_active"
+        F.col("id").alias("user_id"), "email", "role", "is_active"
     )
+    return lookup(users, tables.kitchen_tickets, ["user_id"]).select("user_id", "found", "email", "role", "is_active")
 
 
-def order_commands_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return od.apply_order_transitions(OrderBook(spark, folder).orders, Tables(spark, folder).order_commands)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tavola.plans import services
 from tavola.plans.analytics import BusFacts
-from tavola.sources.ndjson import export_ndjson, load_ndjson, read_ndjson
+from tavola.sources.ndjson import export_ndjson, load_ndjson
 from tavola.sources.schemas import ORDER_FACTS
 from tavola.sources.store import read_folder
 
