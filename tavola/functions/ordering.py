@@ -77,3 +77,42 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     if df.rdd.getNumPartitions() >= parallelism:
         return df
     return df.repartition(parallelism, *keys)
+
+
+def previous_in_group(
+    df: DataFrame,
+    groups: Sequence[str],
+    ts: str,
+    order: Sequence[str],
+    value: Column,
+    *,
+    bucket_seconds: int = 3600,
+    out: str = "_previous",
+) -> DataFrame:
+    """Add ``out`` = ``value`` of the row just before each row within ``groups``, rows
+    ordered by ``order`` (whose first column is the timestamp ``ts``).
+
+    The same answer as ``lag(value)`` over the whole group, without putting a hot
+    group in one task: ``lag`` runs inside (group, time bucket), and the first row of
+    a bucket takes the last row of the group's previous non-empty bucket, found on
+    the small per-bucket table and joined back on (group, bucket).
+    """
+    group_cols = list(groups)
+    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000))
+    # Nulls sort last: a null time gets a bucket after every real one.
+    keyed = df.withColumn("_pb", F.coalesce(bucket, F.lit(2**62))).withColumn("_pv", value)
+    order_cols = [F.col(c).asc_nulls_last() for c in order]
+    inner = Window.partitionBy(*group_cols, "_pb").orderBy(*order_cols)
+    lagged = keyed.withColumn(out, F.lag("_pv").over(inner)).withColumn(
+        "_first_in_bucket", F.row_number().over(inner) == 1
+    )
+    order_key = F.struct(*[x for c in order for x in (F.col(c).isNull(), F.col(c))])
+    lasts = keyed.groupBy(*group_cols, "_pb").agg(F.max_by("_pv", order_key).alias("_last"))
+    carry = lasts.withColumn(
+        "_carry", F.lag("_last").over(Window.partitionBy(*group_cols).orderBy("_pb"))
+    ).select(*[F.col(g).alias(f"_c_{g}") for g in group_cols], F.col("_pb").alias("_c_pb"), "_carry")
+    cond = [lagged[g].eqNullSafe(carry[f"_c_{g}"]) for g in group_cols] + [lagged["_pb"] == carry["_c_pb"]]
+    joined = lagged.join(carry, cond, "left")
+    return joined.withColumn(out, F.when(F.col("_first_in_bucket"), F.col("_carry")).otherwise(F.col(out))).drop(
+        "_pb", "_pv", "_first_in_bucket", "_carry", "_c_pb", *[f"_c_{g}" for g in group_cols]
+    )

@@ -1,9 +1,9 @@
 """Users and access logs: one-time codes, logins, inactivity and session validity.
 
 These audit a log after the fact.  Codes and sessions are matched to their
-issue or login by ordered window scans per email or token (``lag`` and
-running ``last``), which stream through each group once instead of pairing
-every row with every other row of its group.
+issue or login by ordered scans per email or token instead of pairing every
+row with every other row of its group.  The per-email scan runs inside time
+buckets, so an email that floods the log does not sit in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions.checks import is_email, is_true
 from tavola.functions.ids import stable_id
+from tavola.functions.ordering import previous_in_group
 
 ISSUE, ATTEMPT, LOGIN, LOGOUT, REQUEST = "issue", "attempt", "login", "logout", "request"
 OK, WRONG_CODE, MISSING_OR_EXPIRED, INVALID_EMAIL, FORBIDDEN = (
@@ -44,9 +45,9 @@ def code_attempt_outcomes(log: DataFrame, ttl_seconds: int = CODE_TTL_SECONDS) -
     rows = distinct_log(log).filter(F.col("kind").isin(ISSUE, ATTEMPT))
     valid = is_email(F.col("email"))
     grouped = rows.filter(valid)
-    w = Window.partitionBy("email").orderBy(F.col("ts").asc_nulls_last(), F.col("seq").asc_nulls_last())
-    prev = F.lag(F.struct("kind", "ts", "code_hash")).over(w)
-    scanned = grouped.withColumn("_prev", prev).filter(F.col("kind") == ATTEMPT)
+    scanned = previous_in_group(
+        grouped, ["email"], "ts", ["ts", "seq"], F.struct("kind", "ts", "code_hash"), out="_prev"
+    ).filter(F.col("kind") == ATTEMPT)
     found = (F.col("_prev.kind") == ISSUE) & (F.col("ts") < _plus_seconds(F.col("_prev.ts"), ttl_seconds))
     found = is_true(found)
     outcome = (
