@@ -32,6 +32,7 @@ from tavola.sources.bus import write_events
 from tavola.sources.store import (
     append_new,
     batch_identity,
+    materialized,
     read_folder,
     write_batch,
     write_once,
@@ -55,7 +56,7 @@ def order_placement_job(spark: SparkSession, folder: str, out: str) -> DataFrame
     """Validate and price requests, store accepted orders with their lines as one nested row,
     publish order.placed for them, and quarantine rejected requests with their reason."""
     book = OrderBook(spark, folder)
-    evaluated = book.evaluated.checkpoint()
+    evaluated = materialized(book.evaluated, "evaluated_requests")
     orders = od.placed_orders(evaluated)
     new_orders = append_new(orders, _sub(out, "orders"), ["order_id"])
     append_new(ev.order_placed_events(orders), _sub(out, "order_placed_events"), ["order_id"])
@@ -79,7 +80,7 @@ def order_status_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Apply order commands: rewrite the order table with the new state, publish accepted
     changes, keep rejected commands with their outcome."""
     book = OrderBook(spark, folder)
-    transitions = book.transitions().checkpoint()
+    transitions = materialized(book.transitions(), "order_transitions")
     state = od.order_state(book.orders, transitions)
     table = od.order_headers(book.orders).drop("status", "updated_at").join(state.drop("accepted_commands", "rejected_commands"), "order_id")
     write_once(table, _sub(out, "orders"))
@@ -105,7 +106,7 @@ def kitchen_consumer_job(spark: SparkSession, folder: str, out: str) -> DataFram
 def kitchen_status_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Apply ticket commands: rewrite tickets, publish changes, queue ready notifications."""
     t = Tables(spark, folder)
-    transitions = kt.apply_ticket_transitions(t.kitchen_tickets, t.ticket_commands).checkpoint()
+    transitions = materialized(kt.apply_ticket_transitions(t.kitchen_tickets, t.ticket_commands), "ticket_transitions")
     write_once(kt.ticket_state(t.kitchen_tickets, transitions), _sub(out, "kitchen_tickets"))
     write_once(kt.encode_status_events(kt.ticket_status_rows(transitions)), _sub(out, "status_events"))
     write_once(kt.ready_notifications(transitions, t.users), _sub(out, "ready_notifications"))
@@ -129,7 +130,7 @@ def billing_consumer_job(spark: SparkSession, folder: str, out: str) -> DataFram
 def payment_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Apply pay and cancel requests: rewrite the bill table, publish bill.paid for accepted payments."""
     led = Ledger(spark, folder)
-    outcomes = bl.bill_request_outcomes(led.bills, led.requests).checkpoint()
+    outcomes = materialized(bl.bill_request_outcomes(led.bills, led.requests), "bill_request_outcomes")
     table = led.bills.join(led.final_state(), "order_id", "inner")
     write_once(table, _sub(out, "bills"))
     paid = ledger_events(led).filter(F.col("event_type") == ev.BILL_PAID)
@@ -142,7 +143,7 @@ def payment_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
 def catalog_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Judge and apply catalog changes: new snapshots, catalog events, refreshed menus."""
     run = CatalogRun(spark, folder)
-    run.judged = run.judged.checkpoint()
+    run.judged = materialized(run.judged, "judged_changes")
     run.accepted = run.judged.filter(F.col("outcome") == ct.ACCEPTED)
     write_once(run.next_restaurants(), _sub(out, "restaurants"))
     write_once(run.next_categories(), _sub(out, "food_categories"))
