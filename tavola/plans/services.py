@@ -203,7 +203,9 @@ def analytics_ingest_job(spark: SparkSession, folder: str, out: str) -> DataFram
     batch_id = batch_identity(bus.raw)
     paths = write_fact_tables(bus, out, batch_id)
     paths["dead_letters"] = _sub(out, "dead_letters")
-    write_batch(ev.dead_letters(bus.classified), paths["dead_letters"], batch_id)
+    # The fact path skips message-level dedupe (events dedupe by id); dead letters are kept once per message.
+    dead = ev.dead_letters(bus.classified).dropDuplicates(["topic", "partition", "offset"])
+    write_batch(dead, paths["dead_letters"], batch_id)
     counts = None
     for name, path in paths.items():
         c = read_folder(spark, path).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(

@@ -50,7 +50,9 @@ def test_stream_facts_survive_restart(spark, small, tmp_path):
     streamed = jobs.captured_facts(spark, store)
     assert _rows(streamed.order_versions, ORDER_FACT_COLUMNS) == _rows(batch.order_versions, ORDER_FACT_COLUMNS)
     cols = ["topic", "partition", "offset", "reason"]
-    assert _rows(jobs.captured_dead_letters(spark, store), cols) == _rows(ev.dead_letters(batch.classified), cols)
+    from tavola.plans.analytics import dead_letters
+
+    assert _rows(jobs.captured_dead_letters(spark, store), cols) == _rows(dead_letters(spark, small), cols)
 
 
 def test_stream_state_tickets_and_dedupe(spark, small, tmp_path):
