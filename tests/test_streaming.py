@@ -90,3 +90,18 @@ def test_stream_state_tickets_and_dedupe(spark, small, tmp_path):
     expected = bl.create_bills(batch.order_facts, billed)
     assert _rows(bills, ["order_id", "total_amount", "generated_at"]) == _rows(expected, ["order_id", "total_amount", "generated_at"])
     assert bills.filter(F.col("status") != "PENDING").count() == 0
+
+
+def test_dedupe_within_horizon_drops_close_copies(spark, tmp_path):
+    from tests.helpers import bus_frame, bus_rows, placed
+
+    first = placed(1, 10, 20, [(30, "Dosa", 1, "1.00")], "2026-03-02T12:00:00Z")
+    other = placed(2, 11, 20, [(30, "Dosa", 1, "1.00")], "2026-03-02T12:10:00Z")
+    source = tmp_path / "source"
+    bus_frame(spark, bus_rows([first, first, other])).coalesce(1).write.mode("append").parquet(str(source))
+    bus_frame(spark, bus_rows([first], start=10)).coalesce(1).write.mode("append").parquet(str(source))
+    stream = read_events(spark, str(source), ev.CONSUMED_TOPICS, streaming=True, max_files_per_trigger=1)
+    out = tmp_path / "out"
+    jobs.stream_dedupe_within_horizon(stream, str(out / "events"), str(out / "ck"), horizon="1 hour")
+    got = sorted(r["event_id"] for r in read_folder(spark, str(out / "events")).collect())
+    assert len(got) == 2 and len(set(got)) == 2
