@@ -257,9 +257,6 @@ def decode_events(raw: DataFrame) -> DataFrame:
     return valid_events(classify_messages(distinct_messages(raw)))
 
 
-def order_partitioned(events: DataFrame) -> DataFrame:
-    return events.repartition("order_id")
-
 
 def dead_letters(classified: DataFrame) -> DataFrame:
     """Every undecodable message with the first reason it fails and its raw bytes."""
