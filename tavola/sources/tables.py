@@ -15,8 +15,8 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of ``folder`` with its fixed schema (nothing inferred).
 
-    Column pruning and filter pushdown reach the Parquet scan because the
-    schema is only a read contract; Catalyst still prunes to what the plan uses.
+    Column pruning and filter pushdown still reach the Parquet scan: the schema
+    only fixes names and types, and Catalyst reads just the columns a plan uses.
     """
     ensure_utc(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
