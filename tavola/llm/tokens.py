@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 from itertools import islice
 
@@ -39,27 +40,36 @@ def _byte_letters() -> dict[int, str]:
 
 
 class _Words(dict):
-    """Ids (as little-endian bytes) of words that follow a blank, filled on demand."""
+    """Ids (as little-endian bytes) of words after a ``blank`` or at the start of a line, filled on demand."""
 
     LETTERS = _byte_letters()
 
-    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype, limit: int):
+    def __init__(self, tokenizer: Tokenizer, blank: str, code: str, limit: int, line_start: _Words | None = None):
         super().__init__()
-        self.tokenizer, self.dtype, self.limit = tokenizer, dtype, limit
-        self.marks = {m: self.pack(tokenizer.encode(m, add_special_tokens=False).ids) for m in ".,"}
+        self.tokenizer, self.blank, self.code, self.limit = tokenizer, blank, code, limit
+        self.line_start = self if line_start is None else line_start
+        self.marks = {mark: self.whole(mark) for mark in ".,"}
+        self.line_end = self.whole("\n")
 
     def pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
+        return array(self.code, ids).tobytes()
+
+    def whole(self, text: str) -> bytes:
+        return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
         stem, mark = word[:-1], word[-1:]
         if mark in self.marks and stem.isalpha() and max(stem) < "ɐ":
             ids = self[stem] + self.marks[mark]
         elif word.isalpha() and max(word) < "ɐ":
-            letters = f" {word}".encode().decode("latin-1").translate(self.LETTERS)
+            letters = f"{self.blank}{word}".encode().decode("latin-1").translate(self.LETTERS)
             ids = self.pack([token.id for token in self.tokenizer.model.tokenize(letters)])
         else:
-            ids = self.pack(self.tokenizer.encode(f" {word}", add_special_tokens=False).ids)
+            before, end, after = word.partition("\n")
+            if end and before and after and not before[-1].isspace() and not after[0].isspace():
+                # A single line end is a token of its own; such pairs of words seldom come again.
+                return self[before] + self.line_end + self.line_start[after]
+            ids = self.whole(f"{self.blank}{word}")
         if len(self) >= self.limit:
             self.clear()
         self[word] = ids
@@ -83,20 +93,19 @@ class TextEncoder:
             split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
             and not parts.get("normalizer")
         )
-        self.words = _Words(self.tokenizer, self.dtype, limit)
-
-    def whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+        code = "H" if self.dtype.itemsize == 2 else "I"
+        self.line_start = _Words(self.tokenizer, "", code, limit // 4)
+        self.words = _Words(self.tokenizer, " ", code, limit, self.line_start)
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of the whole text; none for a null text."""
         if not text:
             return np.empty(0, self.dtype)
         if not self.by_word:
-            return self.whole(text)
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
         words = _WORD_GAP.split(text) if _LONG_GAP.search(text) else text.split(" ")
-        rest = b"".join(map(self.words.__getitem__, islice(words, 1, None)))
-        return np.concatenate([self.whole(words[0]), np.frombuffer(rest, self.dtype)])
+        first = self.line_start[words[0]] if words[0] else b""
+        return np.frombuffer(first + b"".join(map(self.words.__getitem__, islice(words, 1, None))), self.dtype)
 
 
 @lru_cache(maxsize=2)
