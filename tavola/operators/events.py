@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tavola.functions.checks import is_true, is_uuid, rfc3339_to_timestamp
+from tavola.functions.checks import MONEY_PATTERN, is_true, is_uuid, rfc3339_to_timestamp
 from tavola.functions.encode import money_text, rfc3339_text, to_json_text
 from tavola.functions.ids import stable_id
 from tavola.functions.ordering import first_per_key
@@ -80,7 +80,7 @@ def _money(path: str, root: Column | None = None) -> Column:
 def _is_money(path: str, root: Column | None = None) -> Column:
     k = _kind(path, root)
     numeric = k.isin("STRING", "BIGINT", "DOUBLE") | k.startswith("DECIMAL")
-    return is_true(numeric) & _money(path, root).isNotNull()
+    return is_true(numeric) & _money(path, root).isNotNull() & ((k != "STRING") | _text(path, root).rlike(MONEY_PATTERN))
 
 
 def _time(path: str, root: Column | None = None) -> Column:
@@ -161,6 +161,17 @@ def _typed_item(x: Column) -> Column:
     return F.struct(_item(x).alias("item"), _item_ok(x).alias("ok"))
 
 
+def _only_value(text: Column) -> Column:
+    """The JSON value that ``text`` consists of; null if anything follows it.
+
+    The parser stops after the first value, so the text is read as the first of two array
+    elements: whatever follows the value then breaks the array or moves the second element.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end"]')))
+    ended = (F.try_variant_get(pair, "$[1]", "string") == "~end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(ended, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Label every message ``valid``, ``ignored`` (unknown type) or ``dead`` with a reason,
     and extract the typed fields of the four known event types (null where absent).
@@ -175,7 +186,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "timestamp", "key", "value",
         empty.alias("_empty"),
         utf8.alias("_utf8"),
-        F.when(~empty & utf8, F.try_parse_json(text)).alias("_v"),
+        F.when(~empty & utf8, _only_value(text)).alias("_v"),
         is_true(text.rlike(r"^[ \t\r\n]*\{")).alias("_object"),
     )
     nodes = parsed.select(
@@ -195,7 +206,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
                             "optional_text": k.isNull() | k.isin("STRING", "VOID")}[kind]
         elif kind == "money":
             value = F.try_variant_get(node, root, "decimal(10,2)")
-            checks[name] = is_true(k.isin("STRING", "BIGINT", "DOUBLE") | k.startswith("DECIMAL")) & value.isNotNull()
+            plain = (k != "STRING") | F.try_variant_get(node, root, "string").rlike(MONEY_PATTERN)
+            checks[name] = is_true((k.isin("STRING", "BIGINT", "DOUBLE") | k.startswith("DECIMAL")) & plain) & value.isNotNull()
         else:
             value = F.when(is_true(k == "STRING"), rfc3339_to_timestamp(F.try_variant_get(node, root, "string")))
             checks[name] = value.isNotNull()

@@ -141,3 +141,20 @@ def encode_status_events(rows: DataFrame) -> DataFrame:
         F.lit(ORDER_TOPIC).alias("topic"), F.col("order_id").alias("key"),
         envelope(event_id, STATUS_UPDATED, F.col("updated_at"), data).alias("value"),
     )
+
+
+def stale_tickets(tickets: DataFrame, order_facts: DataFrame, as_of: str, hours: int = 2) -> DataFrame:
+    """Tickets still NEW or ACCEPTED more than ``hours`` after their order was placed.
+
+    A ticket whose order is unknown counts from its own creation.  Each row carries the number of
+    such tickets of its restaurant.
+    """
+    placed = order_facts.select(F.col("id").alias("order_id"), F.col("created_at").alias("_placed"))
+    limit = F.lit(as_of).cast("timestamp") - F.make_interval(hours=F.lit(hours))
+    stale = (
+        tickets.filter(F.col("status").isin("NEW", "ACCEPTED")).join(placed, "order_id", "left")
+        .select("id", "order_id", "restaurant_id", "status", F.coalesce("_placed", "created_at").alias("placed_at"))
+        .filter(F.col("placed_at") < limit)
+    )
+    counts = stale.groupBy(F.col("restaurant_id").alias("_of")).agg(F.count(F.lit(1)).alias("restaurant_stale_tickets"))
+    return stale.join(counts, F.col("restaurant_id").eqNullSafe(F.col("_of"))).drop("_of")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tavola.operators.facts import FIRST_SEQ
 from tavola.sources.schemas import WIDE_MONEY
 
 TOP_K = 10
@@ -121,38 +122,63 @@ _PARTIAL = StructType([
 ])
 
 
-def _pruned_partials(error_share: float):
-    def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[tuple, int] = {}
+def _largest_partials(counters: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = pd.Series(dtype="int64")
         for batch in batches:
-            grouped = batch.groupby(["food_id", "food_name"], dropna=False, sort=False)["quantity"].sum()
-            for key, qty in grouped.items():
-                totals[key] = totals.get(key, 0) + int(qty)
-        if not totals:
-            return
-        partition_total = sum(max(q, 0) for q in totals.values())
-        cut = error_share * partition_total
-        kept = [(k[0], k[1], q) for k, q in totals.items() if q > cut]
-        if kept:
-            yield pd.DataFrame(kept, columns=["food_id", "food_name", "quantity"])
+            found = batch.groupby(["food_id", "food_name"], dropna=False, sort=False)["quantity"].sum()
+            totals = found if totals.empty else totals.add(found, fill_value=0).astype("int64")
+            if len(totals) > 2 * counters:
+                # What all counters can give up together is at most 1 / counters of the quantity.
+                largest = totals.nlargest(counters + 1)
+                totals = largest.iloc[:-1] - largest.iloc[-1]
+        if not totals.empty:
+            yield totals.nlargest(counters).rename_axis(["food_id", "food_name"]).reset_index(name="quantity")
 
-    return prune
+    return summarize
 
 
 def approx_top_foods(lines: DataFrame, limit: int = TOP_K, error_share: float = 0.001) -> DataFrame:
     """Top foods by quantity with a deterministic error bound, for very large line tables.
 
-    Each task sums its own lines per food and drops the foods whose share of the
-    task's quantity is at most ``error_share``; only survivors are shuffled, at most
-    ``1 / error_share`` rows per task.  A food loses at most ``error_share`` of every
-    task's quantity, so each estimate is within ``error_share * Q`` below the exact
-    total (Q = all quantity), and every food beating the exact k-th total by more
-    than twice that bound is returned.  Quantities are taken as non-negative.
+    Each task sums its own lines in a bounded number of counters and passes on the largest,
+    ``2 / error_share`` of them, so memory and shuffle don't grow with the catalog and there
+    are results however evenly the foods sell.  A food loses at most ``error_share`` of every
+    task's quantity, so each estimate is within ``error_share * Q`` below the exact total
+    (Q = all quantity), and every food beating the exact k-th total by more than twice that
+    bound is returned.  Quantities are taken as non-negative.
     """
     partials = lines.select("food_id", "food_name", F.col("quantity").cast("bigint").alias("quantity")).mapInPandas(
-        _pruned_partials(error_share), _PARTIAL
+        _largest_partials(round(2 / error_share)), _PARTIAL
     )
     estimates = partials.groupBy("food_id", "food_name").agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
     top = estimates.orderBy(*_food_order()).limit(limit)
     ranked = top.withColumn("rank", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*_food_order())))
     return ranked.select(F.col("rank").cast("int"), "food_id", "food_name", "total_quantity")
+
+
+# ----------------------------------------------------------- paid money, waiting times
+
+def paid_by_month(bill_facts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Money paid per restaurant and month of the bill.  A bill counts once, however often it was paid."""
+    paid = bill_facts.join(payments.select(F.col("bill_id").alias("id")), "id", "left_semi")
+    return paid.groupBy("restaurant_id", "month").agg(
+        F.count(F.lit(1)).alias("paid_bills"), F.sum("subtotal").cast(WIDE_MONEY).alias("paid_subtotal"),
+        F.sum("total_amount").cast(WIDE_MONEY).alias("paid_total"),
+    )
+
+
+def status_durations(versions: DataFrame) -> DataFrame:
+    """Seconds that each order spent in each status; the last version is still open and adds none."""
+    order = Window.partitionBy("id").orderBy(
+        (F.col("seq") != FIRST_SEQ).asc(), F.col("event_timestamp"), F.col("partition"), F.col("seq")
+    )
+    # An update that claims to be older than its order begins with the order.
+    began = F.greatest(F.unix_micros("event_timestamp"), F.unix_micros(F.first("event_timestamp").over(order)))
+    timed = versions.select("id", "status", "restaurant_id", began.alias("began"), "seq", "event_timestamp", "partition")
+    until = F.lead("began").over(order)
+    spent = timed.select("id", "status", "restaurant_id", (until - F.col("began")).alias("micros"), until.isNull().alias("open"))
+    seconds = F.coalesce(F.sum("micros"), F.lit(0)).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return spent.groupBy("id", "status").agg(
+        F.first("restaurant_id").alias("restaurant_id"), seconds.cast("decimal(20,6)").alias("seconds"), F.max("open").alias("is_current")
+    )

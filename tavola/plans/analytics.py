@@ -156,7 +156,7 @@ def approx_top_foods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.revenue_summary(BusFacts.of(spark, folder).latest_orders())
+    return rp.revenue_summary(BusFacts.of(spark, folder, materialize=False).order_facts)
 
 
 def orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,9 +175,20 @@ def top_foods_of_busiest_restaurant(spark: SparkSession, folder: str) -> DataFra
 
 
 def revenue_by_restaurant(spark: SparkSession, folder: str, start: date | str, end: date | str) -> DataFrame:
+    # Amount, restaurant and creation time are the same in all versions of an order.
+    facts = BusFacts.of(spark, folder, materialize=False).order_facts
+    return rp.revenue_by_restaurant(rp.orders_created_between(facts, start, end))
+
+
+def bill_versions_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Money actually paid per restaurant and month."""
     bus = BusFacts.of(spark, folder)
-    in_range = rp.orders_created_between(bus.order_versions, start, end)
-    return rp.revenue_by_restaurant(fx.latest_versions(in_range))
+    return rp.paid_by_month(bus.bill_facts, bus.payments)
+
+
+def status_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Time each order spent in each status."""
+    return rp.status_durations(BusFacts.of(spark, folder).order_versions)
 
 
 def unbilled_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,3 +72,7 @@ def user_by_id(spark: SparkSession, folder: str) -> DataFrame:
     return lookup(users, tables.kitchen_tickets, ["user_id"]).select("user_id", "found", "email", "role", "is_active")
 
 
+def stale_tickets(spark: SparkSession, folder: str, as_of: str = "2026-03-26T00:00:00Z", hours: int = 2) -> DataFrame:
+    """Tickets that a kitchen has left waiting."""
+    facts = BusFacts.of(spark, folder, materialize=False).order_facts
+    return kt.stale_tickets(Tables(spark, folder).kitchen_tickets, facts, as_of, hours)

@@ -2,8 +2,9 @@
 output folder idempotently, and returns the rows that describe what it did.
 
 Every job can be rerun on the same input and output folder without adding
-rows: keyed outputs append only new keys, rewritten tables are new snapshots,
-and fact batches own a partition named after their input offsets.
+rows, and on more input it leaves what a fresh run would: keyed outputs append
+only new keys, rewritten tables are new snapshots, and fact tables replace their
+partitions.
 """
 
 from __future__ import annotations
@@ -28,14 +29,13 @@ from tavola.plans.billing import Ledger, _events as ledger_events
 from tavola.plans.catalog import CatalogRun
 from tavola.plans.ordering import OrderBook
 from tavola.session import new_work_folder
-from tavola.sources.bus import write_events
 from tavola.sources.store import (
     append_new,
-    batch_identity,
     materialized,
     read_folder,
     write_batch,
     write_once,
+    write_snapshot,
 )
 from tavola.sources.tables import Tables
 
@@ -83,9 +83,9 @@ def order_status_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     transitions = materialized(book.transitions(), "order_transitions")
     state = od.order_state(book.orders, transitions)
     table = od.order_headers(book.orders).drop("status", "updated_at").join(state.drop("accepted_commands", "rejected_commands"), "order_id")
-    write_once(table, _sub(out, "orders"))
-    write_once(kt.encode_status_events(kt.order_status_rows(transitions, book.orders)), _sub(out, "status_events"))
-    write_once(transitions.filter(F.col("outcome") != "accepted"), _sub(out, "rejected_commands"))
+    write_snapshot(table, _sub(out, "orders"))
+    write_snapshot(kt.encode_status_events(kt.order_status_rows(transitions, book.orders)), _sub(out, "status_events"))
+    write_snapshot(transitions.filter(F.col("outcome") != "accepted"), _sub(out, "rejected_commands"))
     return transitions.select("command_id", "order_id", "requested_status", "old_status", "outcome", "new_state")
 
 
@@ -107,21 +107,23 @@ def kitchen_status_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Apply ticket commands: rewrite tickets, publish changes, queue ready notifications."""
     t = Tables(spark, folder)
     transitions = materialized(kt.apply_ticket_transitions(t.kitchen_tickets, t.ticket_commands), "ticket_transitions")
-    write_once(kt.ticket_state(t.kitchen_tickets, transitions), _sub(out, "kitchen_tickets"))
-    write_once(kt.encode_status_events(kt.ticket_status_rows(transitions)), _sub(out, "status_events"))
-    write_once(kt.ready_notifications(transitions, t.users), _sub(out, "ready_notifications"))
+    write_snapshot(kt.ticket_state(t.kitchen_tickets, transitions), _sub(out, "kitchen_tickets"))
+    write_snapshot(kt.encode_status_events(kt.ticket_status_rows(transitions)), _sub(out, "status_events"))
+    write_snapshot(kt.ready_notifications(transitions, t.users), _sub(out, "ready_notifications"))
     return transitions.select("command_id", "ticket_id", "order_id", "requested_status", "old_status", "outcome", "new_state")
 
 
 # ------------------------------------------------------------------ billing
 
 def billing_consumer_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Bill each placed order once and publish bill.generated for new bills only."""
+    """Bill each placed order once and publish bill.generated once for each stored bill, also for
+    bills that an earlier run stored without publishing."""
     led = Ledger(spark, folder)
     new = led.new_bills().withColumn("bill_id", bl.new_bill_id())
-    appended = append_new(new, _sub(out, "bills"), ["order_id"])
-    write_events(bl.encode_bill_events(bl.generated_rows(appended)), _sub(out, "bill_events"))
-    return read_folder(spark, _sub(out, "bills")).select(
+    append_new(new, _sub(out, "bills"), ["order_id"])
+    stored = read_folder(spark, _sub(out, "bills"))
+    append_new(bl.encode_bill_events(bl.generated_rows(stored)), _sub(out, "bill_events"), ["value"])
+    return stored.select(
         "order_id", "user_id", "restaurant_id", "subtotal", "tax_amount", "discount_amount", "total_amount",
         "status", "generated_at",
     )
@@ -132,9 +134,9 @@ def payment_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     led = Ledger(spark, folder)
     outcomes = materialized(bl.bill_request_outcomes(led.bills, led.requests), "bill_request_outcomes")
     table = led.bills.join(led.final_state(), "order_id", "inner")
-    write_once(table, _sub(out, "bills"))
+    write_snapshot(table, _sub(out, "bills"))
     paid = ledger_events(led).filter(F.col("event_type") == ev.BILL_PAID)
-    write_once(bl.encode_bill_events(paid), _sub(out, "bill_events"))
+    write_snapshot(bl.encode_bill_events(paid), _sub(out, "bill_events"))
     return outcomes
 
 
@@ -145,30 +147,35 @@ def catalog_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     run = CatalogRun(spark, folder)
     run.judged = materialized(run.judged, "judged_changes")
     run.accepted = run.judged.filter(F.col("outcome") == ct.ACCEPTED)
-    write_once(run.next_restaurants(), _sub(out, "restaurants"))
-    write_once(run.next_categories(), _sub(out, "food_categories"))
-    write_once(run.next_foods(), _sub(out, "foods"))
-    write_once(ct.encode_catalog_events(ct.catalog_events(run.accepted)), _sub(out, "catalog_events"))
-    write_once(run.refreshed_menus(), _sub(out, "menus"))
+    write_snapshot(run.next_restaurants(), _sub(out, "restaurants"))
+    write_snapshot(run.next_categories(), _sub(out, "food_categories"))
+    write_snapshot(run.next_foods(), _sub(out, "foods"))
+    write_snapshot(ct.encode_catalog_events(ct.catalog_events(run.accepted)), _sub(out, "catalog_events"))
+    write_snapshot(run.refreshed_menus(), _sub(out, "menus"))
     return run.judged.select("change_id", "entity", "op", "outcome")
 
 
 def login_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Judge code attempts, write the upserted user table, emit login events."""
     run = AccessRun(spark, folder)
-    write_once(run.accounts, _sub(out, "users"))
+    write_snapshot(run.accounts, _sub(out, "users"))
     events = us.login_events(run.judged)
     value = ev.envelope(stable_id("user.login_success", "seq"), "user.login_success", F.col("ts"),
                         F.struct("user_id", "email", "role"))
-    write_once(events.select(F.lit(ev.USER_TOPIC).alias("topic"), F.col("email").alias("key"), value.alias("value")),
+    write_snapshot(events.select(F.lit(ev.USER_TOPIC).alias("topic"), F.col("email").alias("key"), value.alias("value")),
                _sub(out, "login_events"))
     return run.judged.select("seq", "email", "outcome", "user_id")
 
 
 # ------------------------------------------------------------------ analytics
 
-def write_fact_tables(bus: BusFacts, out: str, batch_id: str) -> dict[str, str]:
-    """Write the three fact tables for one batch: partitioned by month, range-partitioned and
+#: The one batch of a folder that is always written from the whole bus.  A late update or a repeated
+#: message may change any month's rows, so each run replaces the partitions instead of adding to them.
+WHOLE_BUS = "all"
+
+
+def write_fact_tables(bus: BusFacts, out: str) -> dict[str, str]:
+    """Write the three fact tables of the whole bus: partitioned by month, range-partitioned and
     sorted on their table keys so each month's files hold disjoint sorted key ranges."""
     tables = {
         "order_versions": bus.order_versions.select(*ORDER_FACT_COLUMNS, "partition"),
@@ -180,14 +187,14 @@ def write_fact_tables(bus: BusFacts, out: str, batch_id: str) -> dict[str, str]:
         keys = FACT_SORT_KEYS[name]
         ordered = df.repartitionByRange("month", *keys).sortWithinPartitions("month", *keys)
         paths[name] = _sub(out, name)
-        write_batch(ordered, paths[name], batch_id, partition_by=["month"])
+        write_batch(ordered, paths[name], WHOLE_BUS, partition_by=["month"])
     return paths
 
 
 def write_facts_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Write the fact folders and count what they hold per table and month."""
     bus = BusFacts.of(spark, folder)
-    paths = write_fact_tables(bus, out, batch_identity(bus.raw))
+    paths = write_fact_tables(bus, out)
     counts = None
     for name, path in paths.items():
         c = read_folder(spark, path).groupBy("month").agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -200,12 +207,13 @@ def write_facts_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
 def analytics_ingest_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Decode the order and bill topics, append versioned facts by month and keep bad messages."""
     bus = BusFacts.of(spark, folder)
-    batch_id = batch_identity(bus.raw)
-    paths = write_fact_tables(bus, out, batch_id)
+    paths = write_fact_tables(bus, out)
     paths["dead_letters"] = _sub(out, "dead_letters")
     # The fact path skips message-level dedupe (events dedupe by id); dead letters are kept once per message.
     dead = ev.dead_letters(bus.classified).dropDuplicates(["topic", "partition", "offset"])
-    write_batch(dead, paths["dead_letters"], batch_id)
+    write_batch(dead, paths["dead_letters"], WHOLE_BUS)
+    write_snapshot(latest_version_view(spark, out, "order_versions"), _sub(out, "latest_orders"))
+    write_snapshot(latest_version_view(spark, out, "bill_versions"), _sub(out, "latest_bills"))
     counts = None
     for name, path in paths.items():
         c = read_folder(spark, path).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
@@ -215,9 +223,9 @@ def analytics_ingest_job(spark: SparkSession, folder: str, out: str) -> DataFram
     return counts
 
 
-def latest_order_view(spark: SparkSession, out: str) -> DataFrame:
-    """Current order state read from a written order fact folder."""
-    return fx.latest_versions(read_folder(spark, _sub(out, "order_versions")).drop("batch_id"))
+def latest_version_view(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The current state of each order or bill, read from its written fact folder."""
+    return fx.latest_versions(read_folder(spark, _sub(out, table)).drop("batch_id"))
 
 
 def revenue_by_restaurant_from_facts(spark: SparkSession, facts: str, start: date | str, end: date | str) -> DataFrame:

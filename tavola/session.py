@@ -2,13 +2,13 @@
 
 Every job assumes a UTC session: months, dates and RFC 3339 text are all
 derived in UTC.  Jobs that write intermediate or output tables put them
-under the cluster's checkpoint folder (``spark.checkpoint.dir``, else the
-warehouse folder), which on a cluster is shared storage that survives the
-loss of an executor.
+under the cluster's checkpoint folder (``spark.checkpoint.dir``), which is
+shared storage that survives the loss of an executor.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,14 +41,15 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and work tables.
 
-    ``spark.checkpoint.dir`` when the session names one; otherwise the session's
-    warehouse folder, which a cluster also keeps on shared storage.
+    A cluster must name it in ``spark.checkpoint.dir``: executors can't see each other's
+    local files.  A local session without one gets a temporary folder.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not root:
-        raise ValueError("no shared folder: set spark.checkpoint.dir on the session")
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("no shared folder: set spark.checkpoint.dir to storage that all executors reach")
+        root = tempfile.mkdtemp(prefix="tavola-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

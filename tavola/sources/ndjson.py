@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
-from tavola.functions.encode import money_text
 from tavola.session import ensure_utc
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -22,9 +21,9 @@ def _as_text_schema(schema: StructType) -> StructType:
 
 def export_ndjson(df: DataFrame, path: str) -> None:
     """One JSON object per row: every column present, nulls as ``null``, money as text
-    with two decimals, times as RFC 3339 UTC with microseconds."""
+    with all its decimals, times as RFC 3339 UTC with microseconds."""
     ensure_utc(df.sparkSession)
-    cols = [money_text(f.name).alias(f.name) if isinstance(f.dataType, DecimalType) else F.col(f.name)
+    cols = [F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, DecimalType) else F.col(f.name)
             for f in df.schema]
     (df.select(*cols).write.mode("overwrite").option("ignoreNullFields", "false")
      .option("timestampFormat", TIMESTAMP_FORMAT).json(path))

@@ -1,15 +1,18 @@
 """Idempotent table writes on shared storage.
 
-Three ways to make a rerun harmless:
+Four ways to make a rerun harmless:
 
 * ``write_once``: a folder whose commit marker exists is finished and skipped,
   so a restarted job only produces the outputs it had not committed.
 * ``append_new``: only keys absent from the folder are appended, so running a
   job twice on the same input adds nothing.
+* ``write_snapshot``: a rewritten table is a new, complete snapshot; readers of
+  ``latest_snapshot`` switch to it once it is committed.
 * ``write_batch``: a batch owns one ``batch_id`` partition and rewriting it
   replaces exactly that partition, so a retried batch never doubles rows.
 
-Spark's file commit protocol makes each write all-or-nothing for readers.
+A write that is stopped while it commits may leave some of its files behind.
+``append_new`` counts their rows as written and adds the missing ones.
 """
 
 from __future__ import annotations
@@ -55,6 +58,41 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether any Parquet file lies under ``path``, with or without a commit marker."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return False
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        file = files.next().getPath().toString()
+        if file.endswith(".parquet") and "/_temporary/" not in file:
+            return True
+    return False
+
+
+def _snapshots(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the committed snapshots under ``path``, oldest first."""
+    fs, p = _fs_path(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    numbers = sorted(int(n.removeprefix("snapshot=")) for n in names if n.startswith("snapshot="))
+    return [n for n in numbers if is_finished(spark, f"{path.rstrip('/')}/snapshot={n}")]
+
+
+def write_snapshot(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the table's next snapshot; earlier ones stay until someone removes them."""
+    number = max(_snapshots(df.sparkSession, path), default=-1) + 1
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/snapshot={number}")
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed snapshot of the table at ``path``."""
+    numbers = _snapshots(spark, path)
+    if not numbers:
+        raise FileNotFoundError(f"no committed snapshot under {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/snapshot={numbers[-1]}")
+
+
 def read_folder(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
@@ -76,7 +114,7 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequ
     """Append the rows whose ``keys`` are not yet in ``path``; returns the appended rows' plan."""
     spark = df.sparkSession
     fresh = df
-    if is_finished(spark, path):
+    if has_data(spark, path):
         existing = read_folder(spark, path).select(*keys).distinct()
         fresh = df.join(existing, list(keys), "left_anti")
     writer = fresh.write.mode("append")
@@ -97,31 +135,14 @@ def write_batch(df: DataFrame, path: str, batch_id: str | int, partition_by: Seq
     )
 
 
-def batch_identity(messages: DataFrame) -> str:
-    """A stable name for a batch of bus messages: a digest of its offset ranges per partition."""
-    ranges = messages.groupBy("topic", "partition").agg(
-        F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count(F.lit(1)).alias("n")
-    )
-    digest = ranges.agg(
-        F.sha2(F.concat_ws(";", F.array_sort(F.collect_list(F.concat_ws(
-            ":", "topic", F.col("partition").cast("string"), F.col("lo").cast("string"),
-            F.col("hi").cast("string"), F.col("n").cast("string"))))), 256).alias("d")
-    ).first()
-    return (digest["d"] or "empty")[:16]
-
-
 def materialized(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the session's checkpoint folder and read it back.
 
-    Used where one costly intermediate feeds several branches of a plan.  Without a
-    checkpoint folder the plan is returned unchanged (it is then recomputed per branch).
+    Used where one costly intermediate feeds several branches of a plan.
     """
     from tavola.session import new_work_folder
 
     spark = df.sparkSession
-    try:
-        path = new_work_folder(spark, name)
-    except ValueError:
-        return df
+    path = new_work_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

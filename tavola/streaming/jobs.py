@@ -25,7 +25,7 @@ from tavola.operators import events as ev
 from tavola.operators import kitchen as kt
 from tavola.operators import orders as od
 from tavola.plans.analytics import BusFacts
-from tavola.sources.store import path_exists, read_folder, write_batch
+from tavola.sources.store import latest_snapshot, path_exists, read_folder, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -183,19 +183,12 @@ def stream_bills(messages: DataFrame, store: str, checkpoint: str, trigger: dict
         billed = ev.of_type(bus.events, ev.BILL_GENERATED).select("order_id").distinct()
         bills = bl.create_bills(bus.order_facts, billed).withColumn("bill_id", bl.new_bill_id())
         bills.write.mode("overwrite").parquet(f"{store}/bills/snapshot={batch_id}")
-        bl.encode_bill_events(bl.generated_rows(bills)).write.mode("overwrite").parquet(
-            f"{store}/bill_events/snapshot={batch_id}")
+        # One event for each current bill: events of bills that have gone go too.
+        bl.encode_bill_events(bl.generated_rows(bills)).write.mode("overwrite").parquet(f"{store}/bill_events")
 
     _run(messages.writeStream.foreachBatch(bill), checkpoint, trigger)
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest ``snapshot=<batch>`` folder under ``path``."""
-    all_snaps = read_folder(spark, path)
-    newest = all_snaps.agg(F.max("snapshot").alias("snapshot"))
-    return all_snaps.join(newest, "snapshot", "left_semi").drop("snapshot")
-
-
 def stream_ready_notifications(commands: DataFrame, tickets: DataFrame, users: DataFrame, out: str,
                                checkpoint: str, trigger: dict | None = None) -> None:
     """Apply ticket commands batch by batch, carrying ticket state across batches, and
