@@ -125,10 +125,10 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 128, grams: int
 def labelled_sample(docs: DataFrame, per_language: int) -> DataFrame:
     """At most ``per_language`` documents of each labelled language, chosen by a hash of id and text."""
     labelled = docs.filter(F.col("lang").isNotNull() & F.length(F.btrim("text")).cast("boolean")).select("doc_id", "lang", "text")
-    sizes = labelled.groupBy("lang").count()
+    sizes = labelled.groupBy("lang").count()  # one row per language
     chance = F.xxhash64("doc_id", "text") / F.lit(2.0**64) + 0.5
     # Twice the rows wanted pass this filter; only those are ranked.
-    likely = labelled.withColumn("chance", chance).join(sizes, "lang").filter(F.col("chance") * F.col("count") <= 2 * per_language)
+    likely = labelled.withColumn("chance", chance).join(F.broadcast(sizes), "lang").filter(F.col("chance") * F.col("count") <= 2 * per_language)
     ranked = likely.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("chance", "doc_id")))
     return ranked.filter(F.col("place") <= per_language).select("lang", "text", "chance")
 
@@ -178,7 +178,8 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     def predicted(texts):
         return texts.__class__(shared.value.predict([x if isinstance(x, str) else None for x in texts])[0])
 
-    judged = docs.select(F.struct("*").alias("_row"), predicted("text").alias("_found"))
+    # Marked as nondeterministic, it runs once and not again for the filter.
+    judged = docs.select(F.struct("*").alias("_row"), predicted.asNondeterministic()("text").alias("_found"))
     kept = judged.filter(F.col("_found") != UNDETERMINED)
     filled = {"lang": F.coalesce(F.col("_row.lang"), F.col("_found"))}
     return kept.select(*[filled.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])

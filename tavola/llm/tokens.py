@@ -83,7 +83,7 @@ class TextEncoder:
     ``limit`` bounds the words remembered, and so the memory.
     """
 
-    def __init__(self, spec: str, limit: int = 1_500_000):
+    def __init__(self, spec: str, limit: int = 800_000):
         parts = json.loads(spec)
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
