@@ -116,3 +116,31 @@ def previous_in_group(
     return joined.withColumn(out, F.when(F.col("_first_in_bucket"), F.col("_carry")).otherwise(F.col(out))).drop(
         "_pb", "_pv", "_first_in_bucket", "_carry", "_c_pb", *[f"_c_{g}" for g in group_cols]
     )
+
+
+def latest_in_group(
+    df: DataFrame,
+    groups: Sequence[str],
+    position: str,
+    ties: Sequence[str],
+    value: Column,
+    *,
+    bucket_width: int,
+    out: str,
+) -> DataFrame:
+    """Add ``out`` = the newest non-null ``value`` up to and including each row within ``groups``.
+
+    Rows are ordered by ``position``, a long, then by ``ties``; neither it nor ``groups`` may be null.
+    Like ``last(value)`` over the whole group, but a hot group is scanned in many tasks, one for each
+    ``bucket_width`` positions, and takes what earlier buckets ended with from the small per-bucket table.
+    """
+    keys = [*groups, "_lb"]
+    keyed = df.withColumns({"_lb": F.floor(F.col(position) / F.lit(bucket_width)), "_lv": value})
+    inside = Window.partitionBy(*keys).orderBy(position, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*groups).orderBy("_lb").rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.max_by("_lv", F.when(F.col("_lv").isNotNull(), F.struct(position, *ties)))
+    carried = keyed.groupBy(*keys).agg(newest.alias("_newest")).select(
+        *keys, F.last("_newest", ignorenulls=True).over(before).alias("_carried")
+    )
+    scanned = keyed.withColumn(out, F.last("_lv", ignorenulls=True).over(inside)).join(carried, keys)
+    return scanned.withColumn(out, F.coalesce(out, "_carried")).drop("_lb", "_lv", "_carried")

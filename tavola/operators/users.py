@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions.checks import is_email, is_true
 from tavola.functions.ids import stable_id
-from tavola.functions.ordering import previous_in_group
+from tavola.functions.ordering import latest_in_group, previous_in_group
 
 ISSUE, ATTEMPT, LOGIN, LOGOUT, REQUEST = "issue", "attempt", "login", "logout", "request"
 OK, WRONG_CODE, MISSING_OR_EXPIRED, INVALID_EMAIL, FORBIDDEN = (
@@ -143,35 +143,33 @@ def session_validity(log: DataFrame, ttl_seconds: int = SESSION_TTL_SECONDS) ->
     A session runs from its login until the earlier of ``ttl_seconds`` later and
     the first logout of the token at or after the login.  Two ordered scans per
     token: backwards to find each login's first logout, forwards to find each
-    request's latest login.
+    request's latest login.  Both are cut into hours, so a busy token spreads over
+    many tasks.  Requests without a token or a time have no session.
     """
-    rows = distinct_log(log).filter(
-        (F.col("kind").isin(LOGIN, LOGOUT) & F.col("token").isNotNull()) | (F.col("kind") == REQUEST)
-    )
+    rows = distinct_log(log).select("seq", "token", "ts", "kind", "user_id")
+    is_request = F.col("kind") == REQUEST
+    searchable = F.col("token").isNotNull() & F.col("ts").isNotNull()
+    hour = 3_600_000_000
     # Backwards scan: at equal times a logout is met before the login, so it counts.
-    rank_back = F.when(F.col("kind") == LOGOUT, F.lit(2)).when(F.col("kind") == LOGIN, F.lit(1)).otherwise(F.lit(0))
-    back = Window.partitionBy("token").orderBy(F.col("ts").desc(), rank_back.desc(), F.col("seq").desc()).rowsBetween(
-        Window.unboundedPreceding, 0
+    is_logout = F.col("kind") == LOGOUT
+    marks = rows.filter(F.col("kind").isin(LOGIN, LOGOUT) & searchable).withColumns(
+        {"_at": -F.unix_micros("ts"), "_turn": F.when(is_logout, 0).otherwise(1)}
     )
-    with_logout = rows.filter(F.col("kind").isin(LOGIN, LOGOUT)).withColumn(
-        "_logout_at", F.last(F.when(F.col("kind") == LOGOUT, F.col("ts")), ignorenulls=True).over(back)
+    with_logout = latest_in_group(
+        marks, ["token"], "_at", ["_turn", "seq"], F.when(is_logout, F.col("ts")), bucket_width=hour, out="_logout_at"
     )
     logins = with_logout.filter(F.col("kind") == LOGIN).select(
-        "token", "ts", "seq", "kind", "user_id", "_logout_at"
-    )
-    requests = rows.filter(F.col("kind") == REQUEST).select(
-        "token", "ts", "seq", "kind", F.lit(None).cast("string").alias("user_id"),
-        F.lit(None).cast("timestamp").alias("_logout_at"),
+        "seq", "token", "ts", F.struct(F.col("ts").alias("start"), "user_id", F.col("_logout_at").alias("logout")).alias("_login")
     )
+    requests = rows.filter(is_request).select("seq", "token", "ts")
     # Forwards scan: at equal times the login comes first, so it is at or before the request.
-    rank_fwd = F.when(F.col("kind") == LOGIN, F.lit(0)).otherwise(F.lit(1))
-    fwd = Window.partitionBy("token").orderBy(F.col("ts").asc(), rank_fwd.asc(), F.col("seq").asc()).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    session = F.struct(F.col("ts").alias("start"), F.col("user_id").alias("user_id"), F.col("_logout_at").alias("logout"))
-    scanned = logins.unionByName(requests).withColumn(
-        "_s", F.last(F.when(F.col("kind") == LOGIN, session), ignorenulls=True).over(fwd)
-    ).filter(F.col("kind") == REQUEST)
+    scan = logins.unionByName(requests.filter(searchable), allowMissingColumns=True).withColumns(
+        {"_at": F.unix_micros("ts"), "_turn": F.when(F.col("_login").isNull(), 1).otherwise(0)}
+    )
+    found = latest_in_group(scan, ["token"], "_at", ["_turn", "seq"], F.col("_login"), bucket_width=hour, out="_s").filter(
+        F.col("_login").isNull()
+    )
+    judged = found.select("seq", "token", "ts", "_s").unionByName(requests.filter(~searchable), allowMissingColumns=True)
     expiry = _plus_seconds(F.col("_s.start"), ttl_seconds)
     logout = F.col("_s.logout")
     reason = (
@@ -180,6 +178,6 @@ def session_validity(log: DataFrame, ttl_seconds: int = SESSION_TTL_SECONDS) ->
         .when(F.col("ts") >= expiry, F.lit("expired"))
         .otherwise(F.lit("ok"))
     )
-    return scanned.select(
+    return judged.select(
         "seq", "token", "ts", F.col("_s.user_id").alias("user_id"), (reason == "ok").alias("valid"), reason.alias("reason")
     )

@@ -39,11 +39,5 @@ def inactive_users(spark: SparkSession, folder: str, as_of: datetime | str, hour
     return us.inactive_users(Tables(spark, folder).users, as_of, hours)
 
 
-def deactivate_users(spark: SparkSession, folder: str, as_of: datetime | str, hours: int = us.INACTIVE_HOURS) -> DataFrame:
-    users = Tables(spark, folder).users
-    payloads, _ = us.deactivate_users(users, us.inactive_users(users, as_of, hours), as_of)
-    return payloads
-
-
 def session_validity(spark: SparkSession, folder: str) -> DataFrame:
     return us.session_validity(Tables(spark, folder).auth_log)

@@ -98,11 +98,6 @@ def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     return ev.dead_letters(ev.classify_messages(read_bus(spark, folder)))
 
 
-def route_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed order.status_updated table; the other typed tables feed the fact queries."""
-    return ev.routed_status_updates(ev.decode_events(read_bus(spark, folder)))
-
-
 def dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
     return ev.dedupe_events(ev.decode_events(read_bus(spark, folder)))
 

@@ -9,7 +9,7 @@ partitions.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +24,14 @@ from tavola.operators import users as us
 from tavola.operators import facts as fx
 from tavola.functions.ids import stable_id
 from tavola.plans.access import AccessRun
-from tavola.plans.analytics import BILL_FACT_COLUMNS, ITEM_FACT_COLUMNS, ORDER_FACT_COLUMNS, BusFacts
+from tavola.plans.analytics import BILL_FACT_COLUMNS, ITEM_FACT_COLUMNS, ORDER_FACT_COLUMNS, BusFacts, read_bus
 from tavola.plans.billing import Ledger, _events as ledger_events
 from tavola.plans.catalog import CatalogRun
 from tavola.plans.ordering import OrderBook
 from tavola.session import new_work_folder
 from tavola.sources.store import (
     append_new,
+    latest_snapshot,
     materialized,
     read_folder,
     write_batch,
@@ -167,8 +168,29 @@ def login_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return run.judged.select("seq", "email", "outcome", "user_id")
 
 
+def deactivation_job(spark: SparkSession, folder: str, out: str, as_of: datetime | str,
+                     hours: int = us.INACTIVE_HOURS) -> DataFrame:
+    """Deactivate the users not verified for ``hours``: rewrite the user table, publish user.deactivated."""
+    users = Tables(spark, folder).users
+    payloads, table = us.deactivate_users(users, us.inactive_users(users, as_of, hours), as_of)
+    write_snapshot(table, _sub(out, "users"))
+    value = ev.envelope(stable_id("user.deactivated", "user_id", "deactivated_at"), "user.deactivated", F.col("deactivated_at"),
+                        F.struct("user_id", "email"))
+    write_snapshot(payloads.select(F.lit(ev.USER_TOPIC).alias("topic"), F.col("email").alias("key"), value.alias("value")),
+                   _sub(out, "deactivation_events"))
+    return payloads
+
+
 # ------------------------------------------------------------------ analytics
 
+def route_events_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write one typed table for each known event type, decoding the bus once; returns the status updates."""
+    events = materialized(ev.decode_events(read_bus(spark, folder)), "decoded_events")
+    for event_type, table in ev.route_events(events).items():
+        write_snapshot(table, _sub(out, event_type))
+    return latest_snapshot(spark, _sub(out, ev.STATUS_UPDATED))
+
+
 #: The one batch of a folder that is always written from the whole bus.  A late update or a repeated
 #: message may change any month's rows, so each run replaces the partitions instead of adding to them.
 WHOLE_BUS = "all"
@@ -323,6 +345,14 @@ def login_service(spark: SparkSession, folder: str) -> DataFrame:
     return login_job(spark, folder, _fresh(spark, "login_service"))
 
 
+def deactivate_users(spark: SparkSession, folder: str, as_of: datetime | str) -> DataFrame:
+    return deactivation_job(spark, folder, _fresh(spark, "deactivate_users"), as_of)
+
+
+def route_events(spark: SparkSession, folder: str) -> DataFrame:
+    return route_events_job(spark, folder, _fresh(spark, "route_events"))
+
+
 def write_facts(spark: SparkSession, folder: str) -> DataFrame:
     return write_facts_job(spark, folder, _fresh(spark, "write_facts"))
 

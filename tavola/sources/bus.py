@@ -32,11 +32,10 @@ def read_events(
     """Messages of ``topics`` from the earliest offset.
 
     ``source`` is a folder or file of captured messages; with ``kafka_servers``
-    it is ignored and the topics are read from Kafka instead.  A batch read
-    keeps one row per (topic, partition, offset), since a capture can hold a
-    message twice (``distinct=False`` skips that shuffle for consumers that
-    deduplicate events themselves); a stream leaves it to the consumer's
-    idempotent sink.  Nothing is decoded or dropped here.
+    it is ignored and the topics are read from Kafka instead.  One row is kept
+    per (topic, partition, offset), since a capture can hold a message twice; a
+    stream remembers the keys it has seen for that.  ``distinct=False`` skips it
+    for consumers that deduplicate themselves.  Nothing is decoded or dropped here.
     """
     ensure_utc(spark)
     if kafka_servers:
@@ -56,7 +55,7 @@ def read_events(
     else:
         df = spark.read.schema(BUS_MESSAGES).parquet(source)
     df = df.filter(F.col("topic").isin(*topics))
-    if distinct and not streaming:
+    if distinct:
         df = df.dropDuplicates(["topic", "partition", "offset"])
     return df
 

@@ -47,8 +47,8 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
 
 def stream_dead_letters(messages: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> None:
     """Append every undecodable order or bill message once to the dead letter table."""
-    distinct = messages.dropDuplicates(["topic", "partition", "offset"])
-    dead = ev.dead_letters(ev.classify_messages(distinct))
+    # Only bad messages are remembered, not the whole bus.
+    dead = ev.dead_letters(ev.classify_messages(messages)).dropDuplicates(["topic", "partition", "offset"])
     _run(dead.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint, trigger)
 
 

@@ -19,7 +19,7 @@ from tavola.streaming import jobs
 
 def bus_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return read_events(spark, table_path(folder, "bus_messages"), ev.CONSUMED_TOPICS, streaming=True,
-                       max_files_per_trigger=max_files_per_trigger)
+                       max_files_per_trigger=max_files_per_trigger, distinct=False)
 
 
 def _work(spark: SparkSession, name: str) -> str:

@@ -141,3 +141,26 @@ def test_stale_tickets(spark):
     orders = spark.createDataFrame([("o1", old)], "id string, created_at timestamp")
     found = kitchen.stale_tickets(tickets, orders, T0.isoformat()).collect()
     assert sorted((r.id, r.restaurant_stale_tickets) for r in found) == [("t1", 2), ("t2", 2)]
+
+
+def test_deactivation_rewrites_the_user_table(spark, small, tmp_path):
+    as_of = "2026-03-30T00:00:00Z"
+    users = spark.read.parquet(f"{small}/users.parquet")
+    gone = {r.user_id for r in services.deactivation_job(spark, small, str(tmp_path), as_of).collect()}
+    table = latest_snapshot(spark, str(tmp_path / "users"))
+    assert gone and table.count() == users.count()
+    marked = table.filter(F.col("updated_at") == F.lit(as_of).cast("timestamp"))
+    assert {r.id for r in marked.collect()} == gone and marked.filter("is_active").count() == 0
+    rest = F.col("id").isin(*gone)
+    assert table.filter(~rest).exceptAll(users.filter(~rest).select(*table.columns)).count() == 0
+    assert latest_snapshot(spark, str(tmp_path / "deactivation_events")).count() == len(gone)
+
+
+def test_each_event_type_gets_its_table(spark, small, tmp_path):
+    services.route_events_job(spark, small, str(tmp_path))
+    events = ev.decode_events(spark.read.parquet(f"{small}/bus_messages.parquet"))
+    counts = {r.event_type: r["count"] for r in events.groupBy("event_type").count().collect()}
+    tables = {kind: latest_snapshot(spark, str(tmp_path / kind)) for kind in ev.KNOWN_TYPES}
+    assert {kind: table.count() for kind, table in tables.items()} == counts
+    assert {"items", "delivery_address", "placed_at"} <= set(tables[ev.ORDER_PLACED].columns)
+    assert {"payment_method", "paid_at"} <= set(tables[ev.BILL_PAID].columns)

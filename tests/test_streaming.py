@@ -105,3 +105,16 @@ def test_dedupe_within_horizon_drops_close_copies(spark, tmp_path):
     jobs.stream_dedupe_within_horizon(stream, str(out / "events"), str(out / "ck"), horizon="1 hour")
     got = sorted(r["event_id"] for r in read_folder(spark, str(out / "events")).collect())
     assert len(got) == 2 and len(set(got)) == 2
+
+
+def test_bus_stream_keeps_each_message_once(spark, small, tmp_path):
+    bus = spark.read.parquet(f"{small}/bus_messages.parquet")
+    for _ in range(2):  # the same messages in two files
+        bus.coalesce(1).write.mode("append").parquet(str(tmp_path / "bus"))
+    stream = read_events(spark, str(tmp_path / "bus"), ev.CONSUMED_TOPICS, streaming=True, max_files_per_trigger=1)
+    stream.writeStream.option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start(
+        path=str(tmp_path / "out"), format="parquet").awaitTermination()
+    once = read_events(spark, str(tmp_path / "bus"), ev.CONSUMED_TOPICS)
+    keys = ["topic", "partition", "offset"]
+    found = spark.read.parquet(str(tmp_path / "out")).select(*keys)
+    assert found.count() == once.count() and found.exceptAll(once.select(*keys)).count() == 0
