@@ -20,6 +20,10 @@ from tokenizers import Tokenizer
 #: A blank followed by more white space (or the end) belongs to the token before it.
 _LONG_GAP = re.compile(r" (?=\s|$)")
 _WORD_GAP = re.compile(r" (?=\S)")
+#: A single line end between two words is a token of its own.
+_LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
+#: Longer words, such as whole lines of a script without blanks, seldom come again.
+_LONGEST_KEPT = 100
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -65,11 +69,13 @@ class _Words(dict):
             letters = f"{self.blank}{word}".encode().decode("latin-1").translate(self.LETTERS)
             ids = self.pack([token.id for token in self.tokenizer.model.tokenize(letters)])
         else:
-            before, end, after = word.partition("\n")
-            if end and before and after and not before[-1].isspace() and not after[0].isspace():
-                # A single line end is a token of its own; such pairs of words seldom come again.
-                return self[before] + self.line_end + self.line_start[after]
+            lines = _LINE_END.split(word) if "\n" in word else [word]
+            if len(lines) > 1:
+                # Such runs of words seldom come again.
+                return self.line_end.join([self[lines[0]], *map(self.line_start.__getitem__, lines[1:])])
             ids = self.whole(f"{self.blank}{word}")
+        if len(word) > _LONGEST_KEPT:
+            return ids
         if len(self) >= self.limit:
             self.clear()
         self[word] = ids

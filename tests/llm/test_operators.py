@@ -39,6 +39,12 @@ def test_encoder_agrees_with_the_tokenizer(spec):
         assert encoder.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("line", ["word", "https://example.com/a?b=1", "日本語の文。"])
+def test_encoder_takes_long_runs_of_lines(spec, line):
+    text = "\n".join(f"{line}{i}" for i in range(5000))
+    assert TextEncoder(spec).encode(f"a {text}").tolist() == Tokenizer.from_str(spec).encode(f"a {text}", add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark, spec, tmp_path):
     docs = documents(spark, ODD_TEXTS)
     token_files.write_tokens(docs, str(tmp_path / "t"), spec)
