@@ -170,16 +170,19 @@ def identify_with_own_labels(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """Documents whose text is in some language; a missing ``lang`` is filled with the predicted one."""
+    """Documents whose text has a letter; a missing ``lang`` is filled with the predicted one.
+
+    Without a labelled text to learn from, a missing ``lang`` stays null.
+    """
     text_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(train(docs.filter(~held_out())))
+    model = train(docs.filter(~held_out()))
+    kept = docs.filter(F.col("text").rlike(r"\p{L}"))
+    if not model.languages:
+        return kept
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")
     def predicted(texts):
-        return texts.__class__(shared.value.predict([x if isinstance(x, str) else None for x in texts])[0])
+        return texts.__class__(shared.value.predict(texts.tolist())[0])
 
-    # Marked as nondeterministic, it runs once and not again for the filter.
-    judged = docs.select(F.struct("*").alias("_row"), predicted.asNondeterministic()("text").alias("_found"))
-    kept = judged.filter(F.col("_found") != UNDETERMINED)
-    filled = {"lang": F.coalesce(F.col("_row.lang"), F.col("_found"))}
-    return kept.select(*[filled.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
+    return kept.withColumn("lang", F.coalesce("lang", predicted("text")))

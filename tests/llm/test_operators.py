@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tavola.llm import chat, language, licenses, mixing, packing, quality, simhash, token_files, topk, web_text
@@ -128,6 +129,15 @@ def test_languages(spark):
     assert {r.lang_pred for r in language.identify_with_own_labels(unlabelled).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay(spark):
+    docs = documents(spark, ODD_TEXTS + ["12 %"])
+    kept = language.keep_known_languages(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.lang) for r in kept.collect()) == [(False, i, None) for i in range(3, 9)] + [(True, 0, None)]
+    labelled = docs.withColumn("lang", F.when(F.col("doc_id") < 8, "xx"))
+    assert {r.lang for r in language.keep_known_languages(labelled).collect()} == {"xx"}
+
+
 def test_quality_measures(spark):
     pick = random.Random(5)
     texts = ODD_TEXTS + ["".join(pick.choices(["a ", "b ", "c\n", "# ", "| "], k=pick.randint(0, 80))) for _ in range(60)]
