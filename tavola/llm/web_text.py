@@ -24,12 +24,14 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
+#: Tags around and before the page's content; their own text is not shown.
+OUTER = frozenset("html head body base link meta".split())
 #: Elements without content, without an end tag.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID = frozenset("area br col embed hr img input param source track wbr".split())
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
 #: Elements that never belong to an article.
-APART = frozenset("head nav footer aside form noscript template button select svg dialog menu object".split()) | RAW
+APART = frozenset("nav footer aside form noscript template button select svg dialog menu object".split()) | RAW
 #: Elements that stand inside a line; all others begin and end a block.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub "
@@ -40,8 +42,15 @@ ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
     "hr main menu nav ol p pre section table ul".split()
 )
-#: Elements that end an open one of the same kind, and where to stop looking for it.
-REPEATS = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "table tr", "th": "table tr", "option": "select"}
+#: Elements that end an open one of these kinds, and where to stop looking for it.
+REPEATS = {
+    name: (ends.split(), stops.split())
+    for names, ends, stops in (
+        ("li", "li", "ul ol menu"), ("dt dd", "dt dd", "dl"), ("tr", "tr", "table"), ("td th", "td th", "table tr"),
+        ("thead tbody tfoot", "thead tbody tfoot", "table"), ("option", "option", "select"),
+    )
+    for name in names.split()
+} | {name: (["p"], ENDS_PARAGRAPH - {"p"}) for name in ENDS_PARAGRAPH}
 #: Words in class, id and role that mark menus, notices, adverts and comments.
 HINTS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation"
@@ -52,12 +61,15 @@ WHOLE_PAGE = frozenset("html body main article".split())
 
 
 class Element:
-    """An element with its children (elements and texts) and the sums its density needs."""
+    """An element with its children (elements and texts) and the sums its density needs.
+
+    ``apart`` marks one that doesn't belong to an article.
+    """
 
-    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "apart", "children", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Element | None):
-        self.tag, self.parent, self.children = tag, parent, []
+    def __init__(self, tag: str, parent: Element | None, apart: bool = False):
+        self.tag, self.parent, self.apart, self.children = tag, parent, apart, []
 
 
 def _is_apart(tag: str, attributes: str, inside: Element) -> bool:
@@ -67,26 +79,20 @@ def _is_apart(tag: str, attributes: str, inside: Element) -> bool:
 
 
 def parse(html: str) -> Element:
-    """The page's elements without those that never belong to an article.  Missing end tags are implied."""
+    """The page's elements, those that never belong to an article marked.  Missing end tags are implied."""
     root = here = Element("body", None)
-    apart: list[str] = []  # open elements of a part that is left out
     at = 0
     while at < len(html):
         tag = MARKUP.search(html, at)
-        if not apart and (text := html[at : tag.start() if tag else len(html)]):
+        if text := html[at : tag.start() if tag else len(html)]:
             here.children.append(unescape(text))
         if not tag:
             break
         at = tag.end()
         name = (tag[2] or "").lower()
-        if not name or name in ("html", "body"):
-            apart = [] if name == "body" else apart  # a head without end tag ends here
+        if not name or name in OUTER:
             continue
         if tag[1]:
-            if apart:
-                if name in apart:
-                    del apart[len(apart) - 1 - apart[::-1].index(name) :]
-                continue
             node = here
             while node is not root and node.tag != name:
                 node = node.parent
@@ -97,30 +103,24 @@ def parse(html: str) -> Element:
             at = end.end() if end else len(html)
             continue
         if name in VOID or tag[3].endswith("/") and name not in ENDS_PARAGRAPH:
-            if not apart:
-                here.children.append(" " if name == "br" else Element(name, here))
+            here.children.append(" " if name == "br" else Element(name, here))
             continue
-        if apart:
-            apart.append(name)
-            continue
-        closes, stops = ("p", ENDS_PARAGRAPH - {"p"}) if name in ENDS_PARAGRAPH else (name, REPEATS.get(name, "").split())
-        if name in ENDS_PARAGRAPH or name in REPEATS:
+        if name in REPEATS:
+            ends, stops = REPEATS[name]
             node = here
-            while node is not root and node.tag != closes and node.tag not in stops:
+            while node is not root and node.tag not in ends and node.tag not in stops:
                 node = node.parent
-            here = node.parent if node.tag == closes and node is not root else here
-        if _is_apart(name, tag[3], here):
-            apart = [name]
-            continue
-        here.children.append(inner := Element(name, here))
+            here = node.parent if node.tag in ends and node is not root else here
+        here.children.append(inner := Element(name, here, _is_apart(name, tag[3], here)))
         here = inner
     return root
 
 
 def _elements(root: Element) -> list[Element]:
-    """All elements, parents before their children."""
+    """All elements outside marked ones, parents before their children."""
     found = [root]
     for element in found:
+        element.children = [x for x in element.children if isinstance(x, str) or not x.apart]
         found.extend(x for x in element.children if isinstance(x, Element))
     return found
 

@@ -213,6 +213,9 @@ def test_components_of_long_chains(spark):
     ("<div class='post'><p>" + "Long text. " * 20 + "</p><p>Short.</p></div><div class='comments'><p>" + "First! " * 90 + "</p></div>",
      ("Long text. " * 20).strip() + "\nShort."),
     ("<article><p>Kept</p><script>if (a<b) '</p>'</script><aside>Ad</aside><form><p>Name</form><p>Also", "Kept\nAlso"),
+    ("<body><p class=notice>Note<p>One two three.<p>Four five six.", "One two three.\nFour five six."),
+    ("<ul><li class='nav-item'>Home<li>About</ul><article><p>One two three.<p>Four five six.</article>", "One two three.\nFour five six."),
+    ("<head><title>T</title><p>No end tag of the head.", "No end tag of the head."),
 ])
 def test_main_text(html, text):
     assert web_text.main_text(html) == text
