@@ -31,7 +31,7 @@ VOID = frozenset("area br col embed hr img input param source track wbr".split()
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
 #: Elements that never belong to an article.
-APART = frozenset("nav footer aside form noscript template button select svg dialog menu object".split()) | RAW
+APART = frozenset("nav footer aside noscript template button select svg dialog menu object".split()) | RAW
 #: Elements that stand inside a line; all others begin and end a block.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub "
@@ -57,29 +57,44 @@ HINTS = re.compile(
     r"|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
-WHOLE_PAGE = frozenset("html body main article".split())
+#: The names of comment lists, which often hold more text than the article above them.
+COMMENTS = re.compile(r"comments?(?:[_-](?:area|list|section|thread|wrapper|body|content))?|repl(?:y|ies)|disqus_thread", re.I)
+#: Elements that name an article; no other hint counts for them.
+NAMED = frozenset(("main", "article"))
+#: What an element's tag and names say of it: it belongs, the page's text decides, readers' comments, never an article's.
+BELONGS, DOUBTFUL, COMMENT, NEVER = range(4)
+#: So many characters outside the comments make a text of their own.
+OWN_TEXT = 100
 
 
 class Element:
     """An element with its children (elements and texts) and the sums its density needs.
 
-    ``apart`` marks one that doesn't belong to an article.
+    ``apart`` tells whether it may be left out, ``names`` which of its names say so, and ``own_chars``
+    how much unlinked text it has outside the parts that surely are.
     """
 
-    __slots__ = ("tag", "parent", "apart", "children", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "apart", "names", "children", "own_chars", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Element | None, apart: bool = False):
-        self.tag, self.parent, self.apart, self.children = tag, parent, apart, []
+    def __init__(self, tag: str, parent: Element | None, apart: int = BELONGS, names: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.apart, self.names, self.children = tag, parent, apart, names, []
 
 
-def _is_apart(tag: str, attributes: str, inside: Element) -> bool:
+def _judged(tag: str, attributes: str, inside: Element) -> tuple[int, frozenset[str]]:
+    """What tag and attributes say of an element, and the names that make it doubtful, each up to its telling word."""
     if tag in APART or (tag == "header" and inside.tag not in ("article", "section")):
-        return True
-    return tag not in WHOLE_PAGE and any(HINTS.search(unescape(value.strip("\"'"))) for value in ATTRIBUTE.findall(attributes))
+        return NEVER, frozenset()
+    if tag in NAMED:
+        return BELONGS, frozenset()
+    words = [word for value in ATTRIBUTE.findall(attributes) for word in unescape(value.strip("\"'")).lower().split()]
+    names = frozenset(word[: hint.end()] for word in words for hint in HINTS.finditer(word))
+    if any(map(COMMENTS.fullmatch, words)):
+        return COMMENT, names
+    return DOUBTFUL if names or tag == "form" else BELONGS, names
 
 
 def parse(html: str) -> Element:
-    """The page's elements, those that never belong to an article marked.  Missing end tags are implied."""
+    """The page's elements, each with what its tag and names say of it.  Missing end tags are implied."""
     root = here = Element("body", None)
     at = 0
     while at < len(html):
@@ -111,47 +126,81 @@ def parse(html: str) -> Element:
             while node is not root and node.tag not in ends and node.tag not in stops:
                 node = node.parent
             here = node.parent if node.tag in ends and node is not root else here
-        here.children.append(inner := Element(name, here, _is_apart(name, tag[3], here)))
+        here.children.append(inner := Element(name, here, *_judged(name, tag[3], here)))
         here = inner
     return root
 
 
-def _elements(root: Element) -> list[Element]:
-    """All elements outside marked ones, parents before their children."""
+def _elements(root: Element, most: int = NEVER) -> list[Element]:
+    """All elements outside those marked higher than ``most``, parents before their children."""
     found = [root]
     for element in found:
-        element.children = [x for x in element.children if isinstance(x, str) or not x.apart]
-        found.extend(x for x in element.children if isinstance(x, Element))
+        found.extend(x for x in element.children if isinstance(x, Element) and x.apart <= most)
     return found
 
 
-def measure(root: Element) -> list[Element]:
-    """Set every element's density and the sum of its children's; returns all elements."""
+def _loose(x: Element) -> int:
+    """Characters that stand directly in an element."""
+    return sum(len(y.strip()) for y in x.children if isinstance(y, str))
+
+
+def measure(root: Element) -> None:
+    """Set the density of every element, left out or not."""
     found = _elements(root)
     for x in reversed(found):
         inner = [y for y in x.children if isinstance(y, Element)]
-        x.chars = sum(y.chars for y in inner) + sum(len(y.strip()) for y in x.children if isinstance(y, str))
+        loose = _loose(x)
+        x.chars = sum(y.chars for y in inner) + loose
         x.tags = sum(y.tags + 1 for y in inner)
         x.link_chars = x.chars if x.tag == "a" else sum(y.link_chars for y in inner)
         x.link_tags = sum(y.link_tags + (y.tag == "a") for y in inner)
+        x.own_chars = 0 if x.tag == "a" else sum(y.own_chars for y in inner if y.apart <= DOUBTFUL) + loose
     body_links = root.link_chars / max(1, root.chars)
-    for x in reversed(found):
+    for x in found:
         chars, tags, link_chars, link_tags = (max(1, n) for n in (x.chars, x.tags, x.link_chars, x.link_tags))
         base = log(chars / max(1, x.chars - x.link_chars) * link_chars + body_links * chars + e)
         x.density = x.chars / tags * log(max(1.0, chars / link_chars * tags / link_tags) + 1e-9) / log(max(base, 1.0001)) if x.chars else 0.0
+
+
+def path_to_core(root: Element) -> list[Element]:
+    """The element whose children's densities add up to most, left-out ones aside, and all around it."""
+    found = _elements(root, DOUBTFUL)
+    for x in found:
         # Text that stands directly in an element counts like a child with one tag.
-        loose = sum(len(y.strip()) for y in x.children if isinstance(y, str))
-        x.total = sum(y.density for y in x.children if isinstance(y, Element)) + loose
-    return found
+        x.total = sum(y.density for y in x.children if isinstance(y, Element) and y.apart <= DOUBTFUL) + _loose(x)
+    path = [max(found, key=lambda x: x.total)]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    return path
+
+
+def settle(root: Element) -> None:
+    """Decide on the doubtful elements of a measured page.
+
+    One that holds the core or most of the unlinked text is a wrapper and stays, and so do others
+    whose doubtful names are all borne by wrappers.
+    """
+    if root.own_chars < OWN_TEXT:
+        # Nothing else is there to read, so the comments are the page, or its wrapper is named so.
+        for x in _elements(root):
+            x.apart = DOUBTFUL if x.apart == COMMENT else x.apart
+        measure(root)
+    around = set(path_to_core(root))
+    doubtful = [x for x in _elements(root, DOUBTFUL) if x.apart == DOUBTFUL]
+    wrappers = [x for x in doubtful if x in around or 2 * x.own_chars > root.own_chars]
+    names = frozenset().union(*(x.names for x in wrappers))
+    for x in doubtful:
+        x.apart = BELONGS if x.names and x.names <= names else NEVER
+    for x in wrappers:
+        x.apart = BELONGS
 
 
 def article_parts(root: Element) -> list[Element]:
     """The elements that make up the article, in page order."""
-    found = measure(root)
-    core = max(found, key=lambda x: x.total)
-    path = [core]
-    while path[-1].parent:
-        path.append(path[-1].parent)
+    measure(root)
+    settle(root)
+    path = path_to_core(root)
+    core = path[0]
     # A page that names its article is taken at its word.
     named = [x for x in path if x.tag in ("article", "main")]
     if named:
@@ -164,7 +213,7 @@ def article_parts(root: Element) -> list[Element]:
         if x is core or (x not in path and x.density >= threshold):
             parts.append(x)
         elif x in path:
-            open_.extend(y for y in reversed(x.children) if isinstance(y, Element))
+            open_.extend(y for y in reversed(x.children) if isinstance(y, Element) and y.apart == BELONGS)
     return parts
 
 
@@ -184,7 +233,7 @@ def blocks(part: Element) -> Iterator[str]:
         if x is not None:
             if x.tag not in INLINE:
                 open_.append(None)  # the block ends after its children
-            open_.extend(reversed(x.children))
+            open_.extend(y for y in reversed(x.children) if isinstance(y, str) or y.apart == BELONGS)
 
 
 def main_text(html: str | None) -> str:

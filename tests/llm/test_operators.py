@@ -216,6 +216,10 @@ def test_components_of_long_chains(spark):
     ("<body><p class=notice>Note<p>One two three.<p>Four five six.", "One two three.\nFour five six."),
     ("<ul><li class='nav-item'>Home<li>About</ul><article><p>One two three.<p>Four five six.</article>", "One two three.\nFour five six."),
     ("<head><title>T</title><p>No end tag of the head.", "No end tag of the head."),
+    *((f"<nav><a href=/>Home</a></nav><{tag}><h1>Title</h1><p>One two three.<p>Four five six.</{tag.split()[0]}>", "Title\nOne two three.\nFour five six.")
+      for tag in ("div class='content has-sidebar'", "div class=elementor-widget", "div class='post comments-open'", "form action=/", "div id=comments")),
+    ("<div class='x-widget'><p>" + "Long text. " * 20 + "</div><div class='x-widget'><p>More.</div><div class=sidebar><p>Aside.</div>",
+     ("Long text. " * 20).strip() + "\nMore."),
 ])
 def test_main_text(html, text):
     assert web_text.main_text(html) == text
