@@ -196,23 +196,24 @@ def settle(root: Element) -> None:
 
 
 def article_parts(root: Element) -> list[Element]:
-    """The elements that make up the article, in page order."""
+    """The elements that make up the article, in page order.
+
+    Those are the core, everything that reaches the threshold, and every ``article`` or ``main`` that
+    holds the core or is no list of links.
+    """
     measure(root)
     settle(root)
     path = path_to_core(root)
-    core = path[0]
-    # A page that names its article is taken at its word.
-    named = [x for x in path if x.tag in ("article", "main")]
-    if named:
-        return [named[-1]]
+    core, around = path[0], set(path)
     threshold = min(x.density for x in path)
     parts: list[Element] = []
     open_ = [root]
     while open_:
         x = open_.pop()
-        if x is core or (x not in path and x.density >= threshold):
+        named = x.tag in NAMED and (x in around or 2 * x.link_chars < x.chars)
+        if x is core or named or (x not in around and x.parent in around and x.density >= threshold):
             parts.append(x)
-        elif x in path:
+        else:
             open_.extend(y for y in reversed(x.children) if isinstance(y, Element) and y.apart == BELONGS)
     return parts
 

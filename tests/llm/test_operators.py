@@ -220,6 +220,8 @@ def test_components_of_long_chains(spark):
       for tag in ("div class='content has-sidebar'", "div class=elementor-widget", "div class='post comments-open'", "form action=/", "div id=comments")),
     ("<div class='x-widget'><p>" + "Long text. " * 20 + "</div><div class='x-widget'><p>More.</div><div class=sidebar><p>Aside.</div>",
      ("Long text. " * 20).strip() + "\nMore."),
+    ("<div><article><p>One two three.<p>Four five six.<p>Seven.</article><article><p>Eight <a href=/>nine</a>.<p>Ten.</article></div>",
+     "One two three.\nFour five six.\nSeven.\nEight nine.\nTen."),
 ])
 def test_main_text(html, text):
     assert web_text.main_text(html) == text
