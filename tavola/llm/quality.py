@@ -1,6 +1,6 @@
 """Quality rules: clean a document line by line, then judge what is left.
 
-Lines that fail a rule are removed: broken punctuation, navigation, boilerplate.  A document that
+Lines that fail a rule are removed: broken punctuation, navigation, runs of entries, boilerplate.  A document that
 loses too much of its text to them is rejected, as is one that is very short or mostly repeats
 itself.  Everything is column expressions, so it runs inside Spark's own operators.
 """
@@ -31,14 +31,44 @@ def _words(text: Column) -> Column:
 MARKS = r"[#*$%&!?]{2,}(?=\s|$)|(?<!\S)[|>»›•·](?=\s|$)"
 
 
+#: Where a text parts into lines, each with the blank lines after it.
+LINE_END = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\x20\x09-\x0D])"
+#: A row of a Markdown table.
+TABLE_ROW = r"^\s*\|.*\|\s*$"
+#: Signs that a line is no entry: a mark that ends or parts a sentence, an amount in front, code, or long
+#: words of a script without blanks.
+NO_ENTRY = (
+    r"[.!?:;,…؟۔؛،।][\"'”’»)]*(?=\s|$)|[。！？，、：；]|^\s*(?:[-*+•]\s+)?\d|[=(){}\[\]<>\\]"
+    r"|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{12}"
+)
+#: Three lines in a row of four words at most are a menu, six of twelve words at most a list of headlines.
+MENU, HEADLINES = (4, 3), (12, 6)
+
+
+def _within_run(letters: str, length: int) -> str:
+    """A pattern for each of ``letters`` that stands in a run of at least ``length``."""
+    return "|".join(f"(?<=[{letters}]{{{n}}})[{letters}](?=[{letters}]{{{length - 1 - n}}})" for n in range(length))
+
+
 def line_fails(line: Column) -> Column:
-    """Whether a line should go: a tenth of its words (three at least) end in piled-up marks or are
-    menu separators, or it is a short line with a boilerplate phrase."""
+    """Whether a line should go by itself: a tenth of its words (three at least) end in piled-up marks or
+    are menu separators outside a table, or it is a short line with a boilerplate phrase."""
     marks = F.regexp_count(line, F.lit(MARKS))
-    words = F.regexp_count(line, F.lit(GAPS)) + 1
+    words = F.regexp_count(F.rtrim(line, F.lit("\n")), F.lit(GAPS)) + 1
     # Short lines only: an article may well discuss cookies.
     phrase = (F.length(line) <= 250) & F.lower(line).rlike("|".join(BOILERPLATE))
-    return ((marks >= 3) & (10 * marks >= words)) | phrase
+    return ((marks >= 3) & (10 * marks >= words) & ~line.rlike(TABLE_ROW)) | phrase
+
+
+def entries(lines: Column) -> Column:
+    """For each line ``x`` if it is an entry in a menu or a list of headlines: short, without sentence marks, among others like it."""
+    def kind(line: Column) -> Column:
+        gaps = F.regexp_count(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), F.lit(GAPS))
+        # The length tells most lines of prose without a search.
+        return F.when((F.length(line) > 150) | line.rlike(NO_ENTRY) | line.rlike(TABLE_ROW) | (gaps >= HEADLINES[0]), "-").when(gaps < MENU[0], "m").otherwise("h")
+
+    kinds = F.array_join(F.transform(lines, kind), "")
+    return F.split(F.regexp_replace(kinds, f"{_within_run('m', MENU[1])}|{_within_run('mh', HEADLINES[1])}", "x"), "")
 
 
 def quality_rules(
@@ -84,7 +114,9 @@ def quality_rules(
         F.lit(0), lambda total, words: total + words,
     )
     text_chars = F.length(F.coalesce("text", F.lit("")))
-    cleaned = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~line_fails(line)), "\n")
+    parts = F.split("text", LINE_END)
+    # Joining skips nulls.
+    cleaned = F.array_join(F.zip_with(parts, entries(parts), lambda line, entry: F.when((entry != "x") & ~line_fails(line), line)), "\n")
     measured = measured.withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),

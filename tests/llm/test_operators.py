@@ -156,6 +156,20 @@ def test_quality_measures(spark):
     assert {r.doc_id: r.text for r in kept} == {0: good, 1: good}
 
 
+def test_quality_of_menus_and_tables(spark):
+    # Made-up pages: menus and headlines one to a line, tables, code, wrapped lines.
+    prose = "\n\n".join(f"Sentence{i} number{i} says{i} a{i} thing{i} of its own." for i in range(12))
+    menu = "Home\nAbout us\n\nOur products\nContact\nSign in"
+    places = "\n".join(f"Place{i} Street{i}" for i in range(40))
+    headlines = "\n".join(f"Mayor{i} opens new{i} bridge{i} over river{i} today" for i in range(12))
+    table = "\n".join(["| a | b | c |", "|---|---|---|", *(f"| x{i} | y{i} | z{i} |" for i in range(20))])
+    wrapped = "\n".join(f"the word{i} of line{i}, which goes{i}\non here{i} and there{i}" for i in range(12))
+    blank_first = f"\n \n{prose}\n\n"
+    texts = [f"{menu}\n{prose}", places, headlines, table, wrapped, f"A title\n\n{prose}\n\n{table}", blank_first, "m\n" * 100_000]
+    kept = {r.doc_id: r.text for r in quality.keep_good_documents(documents(spark, texts)).collect()}
+    assert kept == {0: prose, 3: table, 4: wrapped, 5: texts[5], 6: blank_first}
+
+
 def test_mix_meets_its_targets(spark):
     pick = random.Random(7)
     texts = ["w " * pick.randint(0, 40) for _ in range(1500)]
