@@ -8,17 +8,21 @@ batches from.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tavola.llm.tokens import text_encoder
 from tavola.llm.work import text_batches
 
-PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long"
+#: A sequence's id holds its length's exponent, then the task that cut it, then its number there.
+LENGTH_SHIFT, TASK_SHIFT = 57, 33
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -36,7 +40,8 @@ def pack_by_length(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: in
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's tokens before it), ``length``,
     ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` (always 0,
-    as a piece fills its sequence).
+    as a piece fills its sequence).  The ids are numbers within buckets of equal length: ordered by id,
+    all sequences of one length stand together, and each task numbers its own of that length without gaps.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("the longest sequence must be a power of two")
@@ -46,8 +51,9 @@ def pack_by_length(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, kind = text_encoder(spec.value), pa.schema(
-            [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())]
+            [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64())]
         )
+        task, numbers = TaskContext.get().partitionId() << TASK_SHIFT, Counter()
         for batch in batches:
             rows: list[tuple] = []
             held = 0
@@ -55,7 +61,8 @@ def pack_by_length(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: in
                 ids = np.append(encoder.encode(text.as_py()), encoder.dtype.type(end_id)).astype("<u4").tobytes()
                 tokens, start = len(ids) // 4, 0
                 for length in piece_lengths(tokens, longest):
-                    rows.append((doc, start, length, ids[4 * start : 4 * (start + length)], tokens))
+                    rows.append((doc, start, length, ids[4 * start : 4 * (start + length)], tokens, (length.bit_length() - 1 << LENGTH_SHIFT) + task + numbers[length]))
+                    numbers[length] += 1
                     start += length
                 held += len(ids)
                 if held > 8_000_000:
@@ -65,7 +72,7 @@ def pack_by_length(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: in
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), kind)], schema=kind)
 
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
-    return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    return pieces.withColumn("offset", F.lit(0).cast("long"))
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:

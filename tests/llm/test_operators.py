@@ -76,6 +76,17 @@ def test_packing_covers_each_document(spark, spec):
         assert np.frombuffer(b"".join(r.ids for r in pieces), "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids + [1]
 
 
+def test_packing_numbers_sequences_within_lengths(spark, spec, tmp_path):
+    packed = packing.pack_by_length(documents(spark, ODD_TEXTS).coalesce(1), spec, longest=64)
+    rows = sorted(packed.collect(), key=lambda r: r.sequence_id)
+    assert [r.length for r in rows] == sorted(r.length for r in rows)
+    first = {r.length: r.sequence_id for r in reversed(rows)}
+    sizes = Counter(r.length for r in rows)
+    assert [r.sequence_id - first[r.length] for r in rows] == [i for length in sorted(sizes) for i in range(sizes[length])]
+    packing.write_buckets(packed, str(tmp_path / "b"))
+    assert dict(map(tuple, spark.read.parquet(str(tmp_path / "b")).groupBy("length").count().collect())) == sizes
+
+
 def test_top_k_agrees_with_all_scores(spark):
     pick = np.random.default_rng(1)
     vectors = pick.integers(-4, 5, (700, 6)).tolist()
