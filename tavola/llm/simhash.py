@@ -26,6 +26,8 @@ from tavola.llm.work import text_batches, written
 HASH_SEED = 42
 SEGMENT_BITS = 2
 COMPARED_AT_ONCE = 4_000_000
+#: Larger grid cells are cut into blocks of about so many fingerprints.
+BLOCK_ROWS = 20_000
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -86,6 +88,24 @@ def grid_cells(prints: DataFrame, max_bits: int, spare_groups: int = 3) -> DataF
     return prints.withColumn("counts", _segment_counts(F.col("fingerprint"))).select("fingerprint", cells.alias("at")).select("at.*", "fingerprint")
 
 
+def block_pairs(cells: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``cells`` with a ``pair`` number: the fingerprints that one task compares share cell and pair.
+
+    Cells of up to ``block_rows`` have one pair.  Larger ones are dealt into blocks by hash, and each
+    two blocks are a pair, so every two fingerprints of a cell meet and no task takes a whole large cell.
+    """
+    large = cells.groupBy("choice", "cell").count().filter(F.col("count") > block_rows).select(
+        "choice", "cell", F.ceil(F.col("count") / block_rows).alias("blocks")
+    )
+    block = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != F.col("block"))
+    pairs = F.transform(others, lambda other: F.least(other, "block") * F.col("blocks") + F.greatest(other, "block"))
+    # Few cells are large: one for each block_rows rows at most.
+    return cells.join(F.broadcast(large), ["choice", "cell"], "left").withColumn("block", block).select(
+        "choice", "cell", F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("long")))).alias("pair"), "fingerprint"
+    )
+
+
 def link_cell(values: np.ndarray, max_bits: int) -> np.ndarray:
     """Links that join all fingerprints of one cell that chains of close pairs connect.
 
@@ -117,15 +137,15 @@ def link_cell(values: np.ndarray, max_bits: int) -> np.ndarray:
 
 def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a``, ``b`` between distinct fingerprints that connect all pairs within ``max_bits``."""
-    cells = grid_cells(prints, max_bits)
+    cells = block_pairs(grid_cells(prints, max_bits))
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Rows come sorted by cell; a cell may span batches."""
+        """Rows come sorted by cell and pair; a pair may span batches."""
         kept = None
         for rows in batches:
             rows = rows if kept is None else pd.concat([kept, rows], ignore_index=True)
-            choice, cell = rows["choice"].to_numpy(), rows["cell"].to_numpy()
-            edges = np.flatnonzero(np.r_[True, (choice[1:] != choice[:-1]) | (cell[1:] != cell[:-1]), True])
+            keys = [rows[name].to_numpy() for name in ("choice", "cell", "pair")]
+            edges = np.flatnonzero(np.r_[True, np.logical_or.reduce([key[1:] != key[:-1] for key in keys]), True])
             kept = rows.iloc[edges[-2] :]
             yield from linked(rows["fingerprint"].to_numpy(), edges[:-1])
         if kept is not None:
@@ -140,7 +160,7 @@ def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
             yield pd.DataFrame({"a": a, "b": b})
 
     return (
-        cells.repartition("choice", "cell").sortWithinPartitions("choice", "cell")
+        cells.repartition("choice", "cell", "pair").sortWithinPartitions("choice", "cell", "pair")
         .mapInPandas(links, "a long, b long").distinct()
     )
 

@@ -225,6 +225,16 @@ def test_near_duplicates_agree_with_all_pairs(spark):
     assert kept.columns == docs.columns and kept.count() == len({find(x) for x in prints})
 
 
+def test_large_cells_are_compared_in_blocks(spark):
+    cells = [(0, 7, i) for i in range(400)] + [(0, 8, i) for i in range(30)] + [(1, 7, 5)]
+    met = {}
+    for row in simhash.block_pairs(spark.createDataFrame(cells, "choice int, cell long, fingerprint long"), 50).collect():
+        met.setdefault((row.choice, row.cell, row.pair), []).append(row.fingerprint)
+    assert max(map(len, met.values())) < 200
+    pairs = {(choice, cell, *two) for (choice, cell, _), rows in met.items() for two in combinations(sorted(rows), 2)}
+    assert len(pairs) == 400 * 399 // 2 + 30 * 29 // 2 and met[1, 7, 0] == [5]
+
+
 def test_components_of_long_chains(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     found = dict(map(tuple, components(spark.createDataFrame(chain, "a long, b long")).collect()))
