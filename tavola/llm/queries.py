@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm import language, licenses, mixing, packing, quality, simhash, token_files, topk, web_text
+from tavola.llm import byte_pairs, language, lexical, licenses, mixing, packing, quality, simhash, token_files, topk, web_text, whitening
 from tavola.llm.tokens import tokenizer_file
 from tavola.session import new_work_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
+MANY_LANGUAGES = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +63,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash.hex_groups(simhash.near_duplicates(_table(spark, folder, "documents")))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match the words of every benchmark item."""
+    return lexical.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the eight strongest components, scaled to variance one."""
+    return whitening.whitened_embeddings(_table(spark, folder, "embeddings"))
+
+
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids and what they decode to, as digests."""
+    return byte_pairs.round_trip_digests(_table(spark, folder, "documents"), tokenizer_file(MANY_LANGUAGES))
