@@ -39,7 +39,7 @@ class BytePairs:
     A lower rank merges first.  ``limit`` bounds the words and the token pairs remembered.
     """
 
-    def __init__(self, file: str, pattern: str = SPLIT, limit: int = 600_000):
+    def __init__(self, file: str, pattern: str = SPLIT, limit: int = 400_000):
         entries = [line.split() for line in file.splitlines() if line.strip()]
         self.ranks = {base64.b64decode(word): int(rank) for word, rank in entries}
         self.tokens = {rank: word for word, rank in self.ranks.items()}
