@@ -270,9 +270,9 @@ def decode_events(raw: DataFrame) -> DataFrame:
 
 
 
-def dead_letters(classified: DataFrame) -> DataFrame:
-    """Every undecodable message with the first reason it fails and its raw bytes."""
-    return classified.filter(F.col("decode_status") == DEAD).select("topic", "partition", "offset", "reason", "value")
+def dead_letters(classified: DataFrame, *further: str) -> DataFrame:
+    """Every undecodable message with the first reason it fails, its raw bytes and ``further`` columns."""
+    return classified.filter(F.col("decode_status") == DEAD).select("topic", "partition", "offset", "reason", "value", *further)
 
 
 def of_type(events: DataFrame, event_type: str) -> DataFrame:

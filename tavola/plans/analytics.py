@@ -73,8 +73,7 @@ class BusFacts:
     def of(cls, spark: SparkSession, folder: str, *, materialize: bool = True) -> "BusFacts":
         """Facts of the bus capture in ``folder``.  Queries that read one event type only
         pass ``materialize=False``: a single branch gains nothing from writing the events."""
-        raw = read_events(spark, table_path(folder, "bus_messages"), ev.CONSUMED_TOPICS, distinct=False)
-        return cls(raw, materialize=materialize)
+        return cls(bus_capture(spark, folder), materialize=materialize)
 
     def latest_orders(self) -> DataFrame:
         return fx.latest_versions(self.order_versions)
@@ -83,6 +82,11 @@ class BusFacts:
         return fx.latest_versions(self.bill_versions)
 
 
+def bus_capture(spark: SparkSession, folder: str) -> DataFrame:
+    """The order and bill topics as captured; a message may be there twice."""
+    return read_events(spark, table_path(folder, "bus_messages"), ev.CONSUMED_TOPICS, distinct=False)
+
+
 def read_bus(spark: SparkSession, folder: str) -> DataFrame:
     """The order and bill topics as captured, one row per message."""
     return read_events(spark, table_path(folder, "bus_messages"), ev.CONSUMED_TOPICS)

@@ -24,9 +24,10 @@ from tavola.operators import users as us
 from tavola.operators import facts as fx
 from tavola.functions.ids import stable_id
 from tavola.plans.access import AccessRun
-from tavola.plans.analytics import BILL_FACT_COLUMNS, ITEM_FACT_COLUMNS, ORDER_FACT_COLUMNS, BusFacts, read_bus
+from tavola.plans.analytics import BusFacts, bus_capture, read_bus
 from tavola.plans.billing import Ledger, _events as ledger_events
 from tavola.plans.catalog import CatalogRun
+from tavola.plans.fact_store import DEAD_LETTERS, FactStore
 from tavola.plans.ordering import OrderBook
 from tavola.session import new_work_folder
 from tavola.sources.store import (
@@ -34,19 +35,11 @@ from tavola.sources.store import (
     latest_snapshot,
     materialized,
     read_folder,
-    write_batch,
     write_once,
     write_snapshot,
 )
 from tavola.sources.tables import Tables
 
-FACT_SORT_KEYS = {
-    "order_versions": ["restaurant_id", "created_at", "id"],
-    "order_item_facts": ["order_id", "food_id", "id"],
-    "bill_versions": ["restaurant_id", "created_at", "id"],
-}
-
-
 def _sub(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/{name}"
 
@@ -191,71 +184,31 @@ def route_events_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return latest_snapshot(spark, _sub(out, ev.STATUS_UPDATED))
 
 
-#: The one batch of a folder that is always written from the whole bus.  A late update or a repeated
-#: message may change any month's rows, so each run replaces the partitions instead of adding to them.
-WHOLE_BUS = "all"
-
-
-def write_fact_tables(bus: BusFacts, out: str) -> dict[str, str]:
-    """Write the three fact tables of the whole bus: partitioned by month, range-partitioned and
-    sorted on their table keys so each month's files hold disjoint sorted key ranges."""
-    tables = {
-        "order_versions": bus.order_versions.select(*ORDER_FACT_COLUMNS, "partition"),
-        "order_item_facts": bus.lines.select(*ITEM_FACT_COLUMNS, "restaurant_id"),
-        "bill_versions": bus.bill_versions.select(*BILL_FACT_COLUMNS, "partition"),
-    }
-    paths = {}
-    for name, df in tables.items():
-        keys = FACT_SORT_KEYS[name]
-        ordered = df.repartitionByRange("month", *keys).sortWithinPartitions("month", *keys)
-        paths[name] = _sub(out, name)
-        write_batch(ordered, paths[name], WHOLE_BUS, partition_by=["month"])
-    return paths
+FACTS = ["order_versions", "order_item_facts", "bill_versions"]
 
 
 def write_facts_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Write the fact folders and count what they hold per table and month."""
-    bus = BusFacts.of(spark, folder)
-    paths = write_fact_tables(bus, out)
-    counts = None
-    for name, path in paths.items():
-        c = read_folder(spark, path).groupBy("month").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("fact_table"), F.col("month").cast("int"), F.col("row_count").cast("bigint")
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    """Add the bus capture in ``folder`` to the fact store in ``out`` and count its rows per table and month."""
+    store = FactStore(spark, out)
+    store.ingest(bus_capture(spark, folder))
+    return store.count_rows(FACTS)
 
 
 def analytics_ingest_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Decode the order and bill topics, append versioned facts by month and keep bad messages."""
-    bus = BusFacts.of(spark, folder)
-    paths = write_fact_tables(bus, out)
-    paths["dead_letters"] = _sub(out, "dead_letters")
-    # The fact path skips message-level dedupe (events dedupe by id); dead letters are kept once per message.
-    dead = ev.dead_letters(bus.classified).dropDuplicates(["topic", "partition", "offset"])
-    write_batch(dead, paths["dead_letters"], WHOLE_BUS)
-    write_snapshot(latest_version_view(spark, out, "order_versions"), _sub(out, "latest_orders"))
-    write_snapshot(latest_version_view(spark, out, "bill_versions"), _sub(out, "latest_bills"))
-    counts = None
-    for name, path in paths.items():
-        c = read_folder(spark, path).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-            F.lit(name).alias("output_table"), "row_count"
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
-
-
-def latest_version_view(spark: SparkSession, out: str, table: str) -> DataFrame:
-    """The current state of each order or bill, read from its written fact folder."""
-    return fx.latest_versions(read_folder(spark, _sub(out, table)).drop("batch_id"))
+    """Add the bus capture in ``folder`` to the fact store in ``out``: versioned facts by month, the
+    current state of orders and bills, and bad messages."""
+    store = FactStore(spark, out)
+    store.ingest(bus_capture(spark, folder))
+    counts = store.count_rows([*FACTS, DEAD_LETTERS]).groupBy(F.col("fact_table").alias("output_table")).agg(F.sum("row_count").alias("row_count"))
+    # A table without rows has a count too.
+    tables = spark.createDataFrame([(name,) for name in [*FACTS, DEAD_LETTERS]], "output_table string")
+    return tables.join(counts, "output_table", "left").select("output_table", F.coalesce("row_count", F.lit(0)).alias("row_count"))
 
 
 def revenue_by_restaurant_from_facts(spark: SparkSession, facts: str, start: date | str, end: date | str) -> DataFrame:
-    """Revenue per restaurant over a written order fact folder.  The date range becomes a
+    """Revenue per restaurant over a fact store.  The date range becomes a
     filter on the ``month`` partition column, so only the months in range are read."""
-    versions = read_folder(spark, _sub(facts, "order_versions")).drop("batch_id")
-    in_range = rp.orders_created_between(versions, start, end)
-    return rp.revenue_by_restaurant(fx.latest_versions(in_range))
+    return rp.revenue_by_restaurant(rp.orders_created_between(FactStore(spark, facts).read("latest_orders"), start, end))
 
 
 # ------------------------------------------------------------------ everything

@@ -71,23 +71,44 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def _snapshots(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the committed snapshots under ``path``, oldest first."""
+def _numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Numbers of the folders ``name=<number>`` under ``path``, smallest first, finished or not."""
     fs, p = _fs_path(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-    numbers = sorted(int(n.removeprefix("snapshot=")) for n in names if n.startswith("snapshot="))
-    return [n for n in numbers if is_finished(spark, f"{path.rstrip('/')}/snapshot={n}")]
+    folders = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(f.removeprefix(f"{name}=")) for f in folders if f.startswith(f"{name}="))
+
+
+def committed_numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Numbers of the finished folders ``name=<number>`` under ``path``, smallest first."""
+    return [n for n in _numbers(spark, path, name) if is_finished(spark, f"{path.rstrip('/')}/{name}={n}")]
+
+
+def next_number(spark: SparkSession, path: str, name: str) -> int:
+    """A number beyond those of all folders ``name=<number>`` under ``path``."""
+    return max(_numbers(spark, path, name), default=-1) + 1
+
+
+def data_files(spark: SparkSession, path: str, name: str) -> dict[int, list[int]]:
+    """The bytes of the Parquet files in each folder ``name=<number>`` under ``path``."""
+    fs, _ = _fs_path(spark, path)
+    found = {}
+    for number in _numbers(spark, path, name):
+        files = fs.listStatus(_fs_path(spark, f"{path.rstrip('/')}/{name}={number}")[1])
+        sizes = [f.getLen() for f in files if f.getPath().getName().endswith(".parquet")]
+        if sizes:
+            found[number] = sizes
+    return found
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Write ``df`` as the table's next snapshot; earlier ones stay until someone removes them."""
-    number = max(_snapshots(df.sparkSession, path), default=-1) + 1
+    number = max(committed_numbers(df.sparkSession, path, "snapshot"), default=-1) + 1
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/snapshot={number}")
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed snapshot of the table at ``path``."""
-    numbers = _snapshots(spark, path)
+    numbers = committed_numbers(spark, path, "snapshot")
     if not numbers:
         raise FileNotFoundError(f"no committed snapshot under {path}")
     return spark.read.parquet(f"{path.rstrip('/')}/snapshot={numbers[-1]}")

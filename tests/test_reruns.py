@@ -9,6 +9,7 @@ from tavola.functions.checks import is_email, is_uuid, rfc3339_to_timestamp
 from tavola.operators import events as ev
 from tavola.operators import kitchen, reports
 from tavola.plans import services
+from tavola.plans.fact_store import FactStore
 from tavola.sources.ndjson import export_ndjson
 from tavola.sources.store import append_new, latest_snapshot, read_folder, write_snapshot
 from tests.helpers import T0, bus_frame, bus_rows, placed, uid
@@ -33,7 +34,7 @@ def test_grown_bus_leaves_the_facts_of_a_fresh_run(spark, small, tmp_path):
     services.analytics_ingest_job(spark, first, str(tmp_path / "out"))
     grown = {tuple(r) for r in services.analytics_ingest_job(spark, small, str(tmp_path / "out")).collect()}
     assert grown == {tuple(r) for r in services.analytics_ingest_job(spark, small, str(tmp_path / "fresh")).collect()}
-    latest = latest_snapshot(spark, str(tmp_path / "out" / "latest_orders"))
+    latest = FactStore(spark, str(tmp_path / "out")).read("latest_orders")
     assert latest.count() == latest.select("id").distinct().count() > 0
 
 
