@@ -4,7 +4,7 @@ Two patterns:
 
 * Stateful streaming operators where Spark's state store keeps what the job
   needs: deduplication (with or without a watermark), dead letters, and the
-  keyed latest-state aggregate of orders.
+  changes of orders, from which status counts, hourly sales and bills add up.
 * ``foreachBatch`` when state must be read back as a table: every batch owns
   the ``batch_id`` partition of its outputs, so a batch retried after a failure
   rewrites its own rows and never doubles them, and each batch reads only
@@ -16,6 +16,8 @@ Every job runs from a checkpoint folder and can be stopped and restarted;
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,11 @@ from tavola.operators import events as ev
 from tavola.operators import kitchen as kt
 from tavola.operators import orders as od
 from tavola.plans.analytics import BusFacts
-from tavola.sources.store import latest_snapshot, path_exists, read_folder, write_batch
+from tavola.plans.fact_store import FactStore
+from tavola.sources.bus import write_events
+from tavola.sources.schemas import MONEY
+from tavola.sources.store import path_exists, read_folder, write_batch
+from tavola.streaming.changes import order_changes
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -75,81 +81,105 @@ def stream_dedupe_within_horizon(messages: DataFrame, sink: str, checkpoint: str
     _run(first.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint, trigger)
 
 
-def order_state_aggregate(events: DataFrame) -> DataFrame:
-    """Keyed state per order: its first placement and its newest status update, whatever
-    order they arrive in.  The same definition of "newest" as the batch facts."""
-    key = F.struct(F.col("event_ts"), F.col("partition"), F.col("offset"), F.col("topic"))
-    placed = F.col("event_type") == ev.ORDER_PLACED
-    updated = F.col("event_type") == ev.STATUS_UPDATED
-    return events.filter(placed | updated).groupBy("order_id").agg(
-        F.min_by(F.struct(F.col("placed_at"), F.col("event_ts")), F.when(placed, key)).alias("placement"),
-        F.max_by(F.struct(F.col("new_status"), F.col("updated_at"), F.col("event_ts")), F.when(updated, key)).alias("latest"),
-    )
+# ------------------------------------------------------------------ changes of orders
 
+def _log_changes(changes: DataFrame, checkpoint: str, trigger: dict | None,
+                 logs: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+    """Write what each batch of ``changes`` comes to into the batch's own partition of each table of ``logs``."""
 
-def current_orders(state: DataFrame) -> DataFrame:
-    """Orders with a placement and their current status from the keyed state."""
-    has_update = F.col("latest").isNotNull()
-    return state.filter(F.col("placement").isNotNull()).select(
-        F.col("order_id").alias("id"),
-        F.when(has_update, F.col("latest.new_status")).otherwise(F.lit("PENDING")).alias("status"),
-        F.when(has_update, F.col("latest.updated_at")).otherwise(F.col("placement.placed_at")).alias("updated_at"),
-        F.when(has_update, F.col("latest.event_ts")).otherwise(F.col("placement.event_ts")).alias("event_timestamp"),
-    )
+    def log(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        for table, summary in logs.items():
+            write_batch(summary(batch), table, batch_id)
+        batch.unpersist()
+
+    _run(changes.writeStream.outputMode("update").foreachBatch(log), checkpoint, trigger)
+
+
+def _added_up(changes: DataFrame, *keys: str) -> DataFrame:
+    """The rows of ``changes`` that don't cancel out within the batch, and how often each came or went."""
+    return changes.groupBy(*keys).agg(F.sum("sign").alias("change")).filter("change != 0")
 
 
 def stream_order_state(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> None:
     """Keep every order's current status live, and the count of orders per status.
 
-    The aggregate's state holds one row per order and is never evicted.  In update
-    mode each batch emits only the orders it changed; they are appended to the
-    change log ``out/changes`` in the batch's own partition (a retried batch
-    rewrites it), and the status counts are refreshed from the log.
+    Each batch appends the orders it changed, and by how much it changed each status count.
     """
-    valid = ev.valid_events(ev.classify_messages(messages))
-    state = order_state_aggregate(valid)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/changes", batch_id)
-        current = current_order_state(batch.sparkSession, out)
-        current.groupBy("status").agg(F.count(F.lit(1)).cast("bigint").alias("count")).write.mode(
-            "overwrite").parquet(f"{out}/status_counts")
-
-    _run(state.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger)
+    _log_changes(order_changes(messages), checkpoint, trigger, {
+        f"{out}/changes": lambda batch: batch.filter("sign = 1").select("id", "status", "updated_at", "event_timestamp"),
+        f"{out}/status_changes": lambda batch: _added_up(batch, "status"),
+    })
 
 
 def current_order_state(spark: SparkSession, out: str) -> DataFrame:
     """Orders' current status from the change log: the newest batch's row per order."""
-    changes = read_folder(spark, f"{out}/changes")
-    newest = first_per_key(changes, ["order_id"], [F.col("batch_id").cast("long").desc()])
-    return current_orders(newest.drop("batch_id"))
+    changes = read_folder(spark, f"{out}/changes", "id string, status string, updated_at timestamp, event_timestamp timestamp, batch_id long")
+    return first_per_key(changes, ["id"], [F.col("batch_id").desc()]).drop("batch_id")
 
 
-# ------------------------------------------------------------------ batch-owned outputs
+def current_status_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The number of orders in each status, from a few rows for each batch."""
+    changes = read_folder(spark, f"{out}/status_changes", "status string, change long")
+    return changes.groupBy("status").agg(F.sum("change").alias("count")).filter("count > 0")
 
-def capture_events(messages: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> None:
-    """Append the decoded events and the dead letters of each batch to ``store``.
 
-    The fact tables are then read from the captured events with the batch
-    operators (``captured_facts``), so an update captured before its placement
-    still yields its version, and copies across batches are dropped on read.
+def stream_hourly_sales(messages: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Keep orders and revenue per restaurant and hour of placement live.
+
+    A placement counts in its own hour however late it is read; one that shows an order was placed
+    earlier than known takes the order out of its former hour.
     """
+    def hours(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("restaurant_id", F.date_trunc("hour", "created_at").alias("hour")).agg(
+            F.sum("sign").alias("orders"), F.sum(F.col("sign") * F.col("total_amount")).cast("decimal(20,2)").alias("revenue"),
+        ).filter("orders != 0 or revenue != 0")
+
+    _log_changes(order_changes(messages), checkpoint, trigger, {table: hours})
 
-    def capture(batch: DataFrame, batch_id: int) -> None:
-        classified = ev.classify_messages(batch.dropDuplicates(["topic", "partition", "offset"])).persist()
-        write_batch(ev.valid_events(classified), f"{store}/events", batch_id)
-        write_batch(ev.dead_letters(classified), f"{store}/dead_letters", batch_id)
-        classified.unpersist()
 
-    _run(messages.writeStream.foreachBatch(capture), checkpoint, trigger)
+def hourly_sales(spark: SparkSession, table: str) -> DataFrame:
+    """Orders and revenue per restaurant and hour so far."""
+    changes = read_folder(spark, table, "restaurant_id string, hour timestamp, orders long, revenue decimal(20,2)")
+    return changes.groupBy("restaurant_id", "hour").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(20,2)").alias("revenue")).filter("orders > 0")
 
 
-def captured_facts(spark: SparkSession, store: str) -> BusFacts:
-    return BusFacts.from_events(read_folder(spark, f"{store}/events").drop("batch_id"))
+def stream_bills(messages: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Bill each placed order once as placements arrive.
+
+    A bill.generated that is read after the placement shows that the order was billed elsewhere: the
+    batch takes the bill back.
+    """
+    def bills(batch: DataFrame) -> DataFrame:
+        return _added_up(batch.filter("not billed"), "id", "user_id", "restaurant_id", "total_amount", "placement_ts")
 
+    _log_changes(order_changes(messages), checkpoint, trigger, {f"{store}/bill_changes": bills})
 
-def captured_dead_letters(spark: SparkSession, store: str) -> DataFrame:
-    return read_folder(spark, f"{store}/dead_letters").drop("batch_id").dropDuplicates(["topic", "partition", "offset"])
+
+def current_bills(spark: SparkSession, store: str) -> DataFrame:
+    """The bills that stand after all batches."""
+    changes = read_folder(spark, f"{store}/bill_changes", f"id string, user_id string, restaurant_id string, total_amount {MONEY.simpleString()}, placement_ts timestamp, change long")
+    orders = changes.groupBy("id", "user_id", "restaurant_id", "total_amount", F.col("placement_ts").alias("event_timestamp")).agg(
+        F.sum("change").alias("change")).filter("change > 0")
+    return bl.create_bills(orders, spark.createDataFrame([], "order_id string")).withColumn("bill_id", bl.new_bill_id())
+
+
+def publish_bills(spark: SparkSession, store: str, sink: str) -> None:
+    """Publish one bill.generated for each bill that stands."""
+    write_events(bl.encode_bill_events(bl.generated_rows(current_bills(spark, store))), sink)
+
+
+# ------------------------------------------------------------------ batch-owned outputs
+
+def stream_facts(messages: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Add each batch to the fact store in ``store``.  The store knows the messages it holds, so a batch
+    retried after a failure adds nothing twice."""
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        FactStore(batch.sparkSession, store).ingest(batch)
+
+    _run(messages.writeStream.foreachBatch(ingest), checkpoint, trigger)
 
 
 def stream_tickets(messages: DataFrame, existing: DataFrame, table: str, checkpoint: str,
@@ -169,26 +199,6 @@ def stream_tickets(messages: DataFrame, existing: DataFrame, table: str, checkpo
     _run(messages.writeStream.foreachBatch(open_tickets), checkpoint, trigger)
 
 
-def stream_bills(messages: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> None:
-    """Capture placements and existing bills as they arrive; after each batch rewrite the bill
-    table and its bill.generated events from everything captured, so a bill.generated that
-    arrives after its placement still keeps that order from being billed."""
-
-    def bill(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        classified = ev.classify_messages(batch.dropDuplicates(["topic", "partition", "offset"]))
-        kept = ev.valid_events(classified).filter(F.col("event_type").isin(ev.ORDER_PLACED, ev.BILL_GENERATED))
-        write_batch(kept, f"{store}/events", batch_id)
-        bus = BusFacts.from_events(read_folder(spark, f"{store}/events").drop("batch_id"))
-        billed = ev.of_type(bus.events, ev.BILL_GENERATED).select("order_id").distinct()
-        bills = bl.create_bills(bus.order_facts, billed).withColumn("bill_id", bl.new_bill_id())
-        bills.write.mode("overwrite").parquet(f"{store}/bills/snapshot={batch_id}")
-        # One event for each current bill: events of bills that have gone go too.
-        bl.encode_bill_events(bl.generated_rows(bills)).write.mode("overwrite").parquet(f"{store}/bill_events")
-
-    _run(messages.writeStream.foreachBatch(bill), checkpoint, trigger)
-
-
 def stream_ready_notifications(commands: DataFrame, tickets: DataFrame, users: DataFrame, out: str,
                                checkpoint: str, trigger: dict | None = None) -> None:
     """Apply ticket commands batch by batch, carrying ticket state across batches, and

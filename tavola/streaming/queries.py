@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tavola.operators import events as ev
 from tavola.operators import kitchen as kt
-from tavola.plans.analytics import ORDER_FACT_COLUMNS
+from tavola.plans.fact_store import FactStore
 from tavola.session import ensure_utc, new_work_folder
 from tavola.sources.bus import read_events
 from tavola.sources.schemas import ORDER_REQUESTS, TICKET_COMMANDS
@@ -28,9 +28,8 @@ def _work(spark: SparkSession, name: str) -> str:
 
 def stream_facts(spark: SparkSession, folder: str) -> DataFrame:
     work = _work(spark, "stream_facts")
-    jobs.capture_events(bus_stream(spark, folder), f"{work}/store", f"{work}/checkpoint")
-    bus = jobs.captured_facts(spark, f"{work}/store")
-    return bus.order_versions.select(*ORDER_FACT_COLUMNS).select(
+    jobs.stream_facts(bus_stream(spark, folder), f"{work}/store", f"{work}/checkpoint")
+    return FactStore(spark, f"{work}/store").read("order_versions").select(
         "event_id", "id", "status", "total_amount", "created_at", "updated_at", "event_timestamp", "seq", "month"
     )
 
@@ -62,7 +61,13 @@ def stream_order_state(spark: SparkSession, folder: str) -> DataFrame:
 def stream_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     work = _work(spark, "stream_status_counts")
     jobs.stream_order_state(bus_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
-    return read_folder(spark, f"{work}/out/status_counts")
+    return jobs.current_status_counts(spark, f"{work}/out")
+
+
+def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    work = _work(spark, "stream_hourly_sales")
+    jobs.stream_hourly_sales(bus_stream(spark, folder), f"{work}/sales", f"{work}/checkpoint")
+    return jobs.hourly_sales(spark, f"{work}/sales")
 
 
 def stream_tickets(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +82,8 @@ def stream_tickets(spark: SparkSession, folder: str) -> DataFrame:
 def stream_bills(spark: SparkSession, folder: str) -> DataFrame:
     work = _work(spark, "stream_bills")
     jobs.stream_bills(bus_stream(spark, folder), f"{work}/store", f"{work}/checkpoint")
-    return jobs.latest_snapshot(spark, f"{work}/store/bills").select(
+    jobs.publish_bills(spark, f"{work}/store", f"{work}/bill_events")
+    return jobs.current_bills(spark, f"{work}/store").select(
         "order_id", "user_id", "restaurant_id", "subtotal", "tax_amount", "total_amount", "status", "generated_at"
     )
 

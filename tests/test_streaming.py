@@ -1,16 +1,17 @@
 """Streams fed in several micro-batches, with a restart from the checkpoint, equal the batch queries."""
-
 import shutil
 
 from pyspark.sql import functions as F
 
 from tavola.operators import events as ev
 from tavola.operators import kitchen as kt
-from tavola.plans.analytics import ORDER_FACT_COLUMNS, BusFacts
+from tavola.plans.analytics import BILL_FACT_COLUMNS, ITEM_FACT_COLUMNS, ORDER_FACT_COLUMNS, BusFacts
+from tavola.plans.fact_store import FactStore
 from tavola.sources.bus import read_events
 from tavola.sources.store import read_folder
 from tavola.sources.tables import Tables, table_path
 from tavola.streaming import jobs
+from tests.helpers import bus_frame, bus_rows, envelope, placed, status, uid
 
 
 def _split_bus(spark, small, tmp_path, parts=4):
@@ -39,7 +40,7 @@ def test_stream_facts_survive_restart(spark, small, tmp_path):
 
     def run():
         stream = read_events(spark, str(source), ev.CONSUMED_TOPICS, streaming=True, max_files_per_trigger=1)
-        jobs.capture_events(stream, store, ckpt)
+        jobs.stream_facts(stream, store, ckpt)
 
     _feed(files, source, 0, 2)
     run()
@@ -47,12 +48,15 @@ def test_stream_facts_survive_restart(spark, small, tmp_path):
     run()
     run()  # nothing new: a rerun adds nothing
     batch = BusFacts.of(spark, small)
-    streamed = jobs.captured_facts(spark, store)
-    assert _rows(streamed.order_versions, ORDER_FACT_COLUMNS) == _rows(batch.order_versions, ORDER_FACT_COLUMNS)
+    streamed = FactStore(spark, store)
+    assert _rows(streamed.read("order_versions"), ORDER_FACT_COLUMNS) == _rows(batch.order_versions, ORDER_FACT_COLUMNS)
+    assert _rows(streamed.read("order_item_facts"), ITEM_FACT_COLUMNS) == _rows(batch.lines, ITEM_FACT_COLUMNS)
+    assert sorted(map(repr, streamed.read("bill_versions").select(*BILL_FACT_COLUMNS).collect())) == \
+        sorted(map(repr, batch.bill_versions.select(*BILL_FACT_COLUMNS).collect()))
     cols = ["topic", "partition", "offset", "reason"]
     from tavola.plans.analytics import dead_letters
 
-    assert _rows(jobs.captured_dead_letters(spark, store), cols) == _rows(dead_letters(spark, small), cols)
+    assert _rows(streamed.read("dead_letters"), cols) == _rows(dead_letters(spark, small), cols)
 
 
 def test_stream_state_tickets_and_dedupe(spark, small, tmp_path):
@@ -67,6 +71,7 @@ def test_stream_state_tickets_and_dedupe(spark, small, tmp_path):
         jobs.stream_dedupe_events(stream(), str(out / "dedupe"), str(out / "ck_dedupe"))
         jobs.stream_tickets(stream(), Tables(spark, small).kitchen_tickets, str(out / "tickets"), str(out / "ck_t"))
         jobs.stream_bills(stream(), str(out / "bills"), str(out / "ck_b"))
+        jobs.stream_hourly_sales(stream(), str(out / "sales"), str(out / "ck_s"))
 
     _feed(files, source, 0, 1)
     run()
@@ -76,14 +81,20 @@ def test_stream_state_tickets_and_dedupe(spark, small, tmp_path):
     latest = batch.latest_orders()
     cols = ["id", "status", "updated_at", "event_timestamp"]
     assert _rows(jobs.current_order_state(spark, str(out / "state")), cols) == _rows(latest, cols)
-    counts = {r["status"]: r["count"] for r in read_folder(spark, str(out / "state" / "status_counts")).collect()}
+    counts = {r["status"]: r["count"] for r in jobs.current_status_counts(spark, str(out / "state")).collect()}
     assert counts == {r["status"]: r["count"] for r in latest.groupBy("status").count().collect()}
     assert _rows(read_folder(spark, str(out / "dedupe")), ["event_id", "event_type", "event_ts", "order_id"]) == \
         _rows(ev.dedupe_events(batch.events), ["event_id", "event_type", "event_ts", "order_id"])
     tickets = kt.create_tickets(batch.placed, Tables(spark, small).kitchen_tickets)
     got = kt.parse_ticket_items(read_folder(spark, str(out / "tickets")))
     assert _rows(got, ["order_id", "created_at", "status"]) == _rows(tickets, ["order_id", "created_at", "status"])
-    bills = jobs.latest_snapshot(spark, str(out / "bills" / "bills"))
+    sales = {(r.restaurant_id, r.hour): (r.orders, r.revenue) for r in jobs.hourly_sales(spark, str(out / "sales")).collect()}
+    hours = batch.order_facts.groupBy("restaurant_id", F.date_trunc("hour", "created_at").alias("hour"))
+    assert sales == {(r.restaurant_id, r.hour): (r.n, r.total) for r in hours.agg(F.count("id").alias("n"), F.sum("total_amount").alias("total")).collect()}
+    bills = jobs.current_bills(spark, str(out / "bills"))
+    jobs.publish_bills(spark, str(out / "bills"), str(out / "bus"))
+    published = [r.value for r in read_folder(spark, str(out / "bus")).collect()]
+    assert len(published) == bills.count() > 0 and all(b'"bill.generated"' in value for value in published)
     from tavola.operators import billing as bl
 
     billed = ev.of_type(batch.events, ev.BILL_GENERATED).select("order_id").distinct()
@@ -118,3 +129,34 @@ def test_bus_stream_keeps_each_message_once(spark, small, tmp_path):
     keys = ["topic", "partition", "offset"]
     found = spark.read.parquet(str(tmp_path / "out")).select(*keys)
     assert found.count() == once.count() and found.exceptAll(once.select(*keys)).count() == 0
+
+
+def test_changes_take_back_what_later_messages_refute(spark, tmp_path):
+    """An order first seen at noon was placed at eleven; another was billed elsewhere."""
+    soup, source, out = [(30, "Soup", 2, "1.10")], str(tmp_path / "source"), str(tmp_path / "out")
+    noon = placed(2, 10, 20, soup, "2026-03-02T12:00:00Z")
+    billed = envelope(5, "bill.generated", "2026-03-02T12:30:00Z", {
+        "bill_id": uid(7), "order_id": uid(11), "restaurant_id": uid(20), "user_id": uid(900), "subtotal": "2.20",
+        "tax_amount": "0.22", "discount_amount": "0", "total_amount": "2.42"})
+    batches = [
+        [status(1, 10, 20, "PLACED", "READY", "2026-03-02T13:00:00Z")],
+        [noon, placed(3, 11, 20, soup, "2026-03-02T12:10:00Z"), noon],
+        # The copy of the first update comes last but counts where it first stood.
+        [placed(4, 10, 20, soup, "2026-03-02T11:00:00Z"), billed, status(6, 10, 20, "READY", "COMPLETED", "2026-03-02T13:00:00Z"),
+         status(1, 10, 20, "PLACED", "READY", "2026-03-02T13:00:00Z")],
+    ]
+    found = []
+    for at, values in enumerate(batches):
+        bus_frame(spark, bus_rows(values, start=at * 10)).coalesce(1).write.mode("append").parquet(source)
+        for job, name in ((jobs.stream_hourly_sales, "sales"), (jobs.stream_bills, "bills"), (jobs.stream_order_state, "state")):
+            job(read_events(spark, source, ev.CONSUMED_TOPICS, streaming=True), f"{out}/{name}", f"{out}/ck_{name}")
+        found.append((
+            sorted((r.hour.hour, r.orders, str(r.revenue)) for r in jobs.hourly_sales(spark, f"{out}/sales").collect()),
+            sorted(r.order_id for r in jobs.current_bills(spark, f"{out}/bills").collect()),
+            sorted(tuple(r) for r in jobs.current_status_counts(spark, f"{out}/state").collect()),
+        ))
+    assert found == [
+        ([], [], []),
+        ([(12, 2, "4.40")], [uid(10), uid(11)], [("PENDING", 1), ("READY", 1)]),
+        ([(11, 1, "2.20"), (12, 1, "2.20")], [uid(10)], [("COMPLETED", 1), ("PENDING", 1)]),
+    ]
