@@ -9,7 +9,7 @@ by stream position and replays give the same answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions.encode import month_of
@@ -18,6 +18,7 @@ from tavola.functions.ordering import first_per_key
 from tavola.operators.events import BILL_GENERATED, BILL_PAID, ORDER_PLACED, STATUS_UPDATED, first_copies, of_type
 
 PENDING = "PENDING"
+COMPLETED = "COMPLETED"
 PAID = "PAID"
 FIRST_SEQ = -1
 
@@ -109,6 +110,21 @@ def order_versions(facts: DataFrame, updates: DataFrame) -> DataFrame:
     return facts.unionByName(copied)
 
 
+def current_statuses(events: DataFrame) -> DataFrame:
+    """``id`` and ``status`` of every placed order, as in its latest version, without building the versions.
+
+    Copies of an event count where the first one stands, so they are merged before the newest is taken.
+    """
+    updated = F.col("event_type") == STATUS_UPDATED
+    once = events.filter(updated | (F.col("event_type") == ORDER_PLACED)).groupBy("order_id", "event_type", "event_id").agg(
+        F.min(F.struct("topic", "partition", "offset", "event_ts", "new_status")).alias("e"))
+    per_order = once.groupBy("order_id").agg(
+        F.bool_or(~updated).alias("placed"),
+        F.max_by("e.new_status", F.when(updated, F.struct("e.event_ts", "e.partition", "e.offset", "e.topic"))).alias("status"),
+    )
+    return per_order.filter("placed").select(F.col("order_id").alias("id"), F.coalesce("status", F.lit(PENDING)).alias("status"))
+
+
 def latest_versions(versions: DataFrame, key: str = "id") -> DataFrame:
     """Newest version per id: the first version is oldest, then (event time, partition, seq)."""
     return first_per_key(
@@ -123,6 +139,45 @@ def latest_versions(versions: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
+def _version_order() -> Column:
+    """Grows from an order's or bill's first version to its newest."""
+    return F.struct(F.col("seq") != FIRST_SEQ, "event_timestamp", "partition", "seq")
+
+
+def order_report_rows(versions: DataFrame, bills: DataFrame) -> DataFrame:
+    """One wide row per order: placement, current status, first completion and payment.
+
+    ``versions`` and ``bills`` hold all versions.  Of several bills the one created first counts.
+    """
+    order = _version_order()
+    orders = versions.groupBy("id").agg(
+        *[F.any_value(c).alias(c) for c in ("user_id", "restaurant_id", "total_amount", "created_at", "month")],
+        F.max_by("status", order).alias("status"),
+        F.min_by("updated_at", F.when(F.col("status") == COMPLETED, order)).alias("completed_at"),
+    )
+    newest = bills.groupBy("order_id", "id").agg(
+        F.any_value("created_at").alias("created_at"), F.max_by(F.struct("status", "payment_method"), order).alias("bill"))
+    paid = newest.groupBy("order_id").agg(F.min_by("bill", F.struct("created_at", "id")).alias("bill"))
+    return orders.withColumnRenamed("id", "order_id").join(paid, "order_id", "left").select(
+        F.to_date("created_at").alias("event_date"), "order_id", "user_id", "restaurant_id", "status",
+        F.col("total_amount").alias("total_price"), F.col("created_at").alias("placed_at"), "completed_at",
+        F.coalesce("bill.status", F.lit("")).alias("payment_status"),
+        F.when(F.col("bill.status") == PAID, F.col("bill.payment_method")).alias("payment_method"), "month",
+    )
+
+
+def line_report_rows(lines: DataFrame, foods: DataFrame, categories: DataFrame) -> DataFrame:
+    """One wide row per order line with the menu category of its food; '' when the food or category is unknown."""
+    named = foods.select(F.col("id").alias("food_id"), "category_id").join(
+        categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name")), "category_id"
+    ).drop("category_id")
+    return lines.join(named, "food_id", "left").select(
+        F.to_date("created_at").alias("event_date"), "order_id", "line_no", "restaurant_id", "food_id", "food_name",
+        F.coalesce("category_name", F.lit("")).alias("category_name"), "quantity", "unit_price",
+        F.col("subtotal").alias("line_total"), F.col("created_at").alias("placed_at"), "month",
+    )
+
+
 def bill_facts(generated: DataFrame) -> DataFrame:
     """First bill version: PENDING, empty payment method, no paid time."""
     return generated.select(

@@ -10,6 +10,7 @@ one nested row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -211,18 +212,17 @@ def distinct_commands(commands: DataFrame) -> DataFrame:
     return first_per_key(commands, ["command_id"], [F.col("ts").asc_nulls_last(), F.col("seq").asc_nulls_last()])
 
 
-def apply_order_transitions(orders: DataFrame, commands: DataFrame) -> DataFrame:
-    """Outcome of every order command under the order lifecycle, in (ts, seq) order per order.
+def _judged(orders: DataFrame, commands: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``commands`` with ``old_status``, ``new_state`` and ``outcome``; orders start PLACED.
 
-    Orders (``order_id``) start PLACED.  A command for an order never placed is
-    ``not_found``; otherwise ``accepted`` for a listed move, else ``invalid_transition``.
+    A command for an order never placed is ``not_found``; otherwise ``accepted`` for a listed move,
+    else ``invalid_transition``.
     """
     from tavola.operators.lifecycle import ORDER_LIFECYCLE, apply_commands
 
-    cmds = distinct_commands(commands)
     known = orders.select("order_id").withColumn("initial_state", F.lit(PLACED))
-    joined = cmds.join(known, "order_id", "left")
-    resolved = apply_commands(joined.filter(F.col("initial_state").isNotNull()), ORDER_LIFECYCLE, key="order_id")
+    joined = commands.join(known, "order_id", "left")
+    resolved = apply_commands(joined.filter(F.col("initial_state").isNotNull()), ORDER_LIFECYCLE, key="order_id", order=order)
     resolved = resolved.withColumn(
         "outcome", F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("invalid_transition"))
     )
@@ -230,12 +230,38 @@ def apply_order_transitions(orders: DataFrame, commands: DataFrame) -> DataFrame
         "*", F.lit(None).cast("string").alias("old_status"), F.lit(False).alias("accepted"),
         F.lit(None).cast("string").alias("new_state"), F.lit("not_found").alias("outcome"),
     )
-    return resolved.unionByName(missing).select(
+    return resolved.unionByName(missing)
+
+
+def apply_order_transitions(orders: DataFrame, commands: DataFrame) -> DataFrame:
+    """Outcome of every order command under the order lifecycle, in (ts, seq) order per order."""
+    return _judged(orders, distinct_commands(commands), ("ts", "seq", "command_id")).select(
         "command_id", "order_id", F.col("status").alias("requested_status"), "old_status", "outcome",
         "new_state", "ts", "seq",
     )
 
 
+def apply_status_updates(placed: DataFrame, updates: DataFrame) -> DataFrame:
+    """Outcome of every order.status_updated under the order lifecycle, in event order per order, also
+    of those read before the placement.  What an update says about the former status is ignored."""
+    commands = updates.select(
+        "event_id", "order_id", F.col("new_status").alias("status"), "event_ts", "partition", "offset", "topic")
+    return _judged(placed, commands, ("event_ts", "partition", "offset", "topic")).select(
+        "event_id", "order_id", F.col("status").alias("requested_status"), F.col("old_status").alias("old_state"), "outcome",
+        "new_state", "event_ts", "partition", "offset",
+    )
+
+
+def orders_after_updates(facts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every order of ``facts`` with the state that its accepted updates leave it in."""
+    accepted = outcomes.filter("outcome = 'accepted'").groupBy("order_id").agg(
+        F.max_by(F.struct("new_state", "event_ts"), F.struct("event_ts", "partition", "offset")).alias("last"))
+    return facts.withColumnRenamed("id", "order_id").join(accepted, "order_id", "left").select(
+        "order_id", "user_id", "restaurant_id", "total_amount", F.coalesce("last.new_state", F.lit(PLACED)).alias("status"),
+        "created_at", F.coalesce("last.event_ts", "created_at").alias("updated_at"), "month",
+    )
+
+
 def order_state(orders: DataFrame, transitions: DataFrame) -> DataFrame:
     """Current status of every placed order after its commands, with command counts."""
     t = transitions.filter(F.col("outcome") != "not_found")

@@ -182,3 +182,22 @@ def status_durations(versions: DataFrame) -> DataFrame:
     return spent.groupBy("id", "status").agg(
         F.first("restaurant_id").alias("restaurant_id"), seconds.cast("decimal(20,6)").alias("seconds"), F.max("open").alias("is_current")
     )
+
+
+def foods_bought_together(orders: DataFrame) -> DataFrame:
+    """Pairs of foods in the same order, with how much more often than by chance they meet (``lift``).
+
+    ``orders`` has one row per order with its lines as ``items``.  Pairs come out of each order's own
+    list and are counted before they are sent anywhere, so a food that everybody orders is as cheap
+    as any other.
+    """
+    foods = orders.filter(F.size("items") > 0).select(F.array_sort(F.array_distinct("items.food_id")).alias("foods"))
+    total = foods.agg(F.count(F.lit(1)).alias("all_orders"))
+    counts = foods.select(F.explode("foods").alias("food")).groupBy("food").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = foods.select("foods", F.posexplode("foods").alias("at", "food_a")).select(
+        "food_a", F.explode(F.slice("foods", F.col("at") + 2, F.size("foods"))).alias("food_b")
+    ).groupBy("food_a", "food_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    for side in ("a", "b"):
+        pairs = pairs.join(counts.select(F.col("food").alias(f"food_{side}"), F.col("orders").alias(f"orders_{side}")), f"food_{side}")
+    lift = F.col("orders_together").cast("double") * F.col("all_orders") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.join(F.broadcast(total)).select("food_a", "food_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

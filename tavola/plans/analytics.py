@@ -6,6 +6,7 @@ Each function reads ``bus_messages`` of ``folder`` and returns one result.
 from __future__ import annotations
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tavola.functions.ordering import spread
 from tavola.sources.store import materialized
 from tavola.operators import events as ev
 from tavola.operators import facts as fx
+from tavola.operators import orders as od
 from tavola.operators import reports as rp
 from tavola.sources.bus import read_events
 from tavola.sources.tables import table_path
@@ -64,6 +66,11 @@ class BusFacts:
         self.payments = fx.payments(self.events)
         self.bill_versions = fx.bill_versions(self.bill_facts, self.payments)
 
+    @cached_property
+    def update_outcomes(self) -> DataFrame:
+        """What each status update does to its order under the order lifecycle."""
+        return od.apply_status_updates(self.order_facts.select(F.col("id").alias("order_id")), self.updates)
+
     @classmethod
     def from_events(cls, events: DataFrame) -> "BusFacts":
         """Facts over already decoded events (for example those a stream has captured)."""
@@ -159,7 +166,7 @@ def revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.orders_by_status(BusFacts.of(spark, folder).latest_orders())
+    return rp.orders_by_status(fx.current_statuses(BusFacts.of(spark, folder, materialize=False).events))
 
 
 def restaurant_top_foods(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,6 +180,12 @@ def top_foods_of_busiest_restaurant(spark: SparkSession, folder: str) -> DataFra
     return rp.top_foods_for_restaurants(bus.lines, chosen).drop("restaurant_id")
 
 
+def foods_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of foods that customers order together."""
+    placed = BusFacts.of(spark, folder, materialize=False).placed
+    return rp.foods_bought_together(materialized(placed.select("items"), "ordered_items"))
+
+
 def revenue_by_restaurant(spark: SparkSession, folder: str, start: date | str, end: date | str) -> DataFrame:
     # Amount, restaurant and creation time are the same in all versions of an order.
     facts = BusFacts.of(spark, folder, materialize=False).order_facts

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from tavola.functions.encode import month_of
 from tavola.functions.ordering import spread
 from tavola.operators import events as ev
+from tavola.operators import facts as fx
+from tavola.operators import orders as od
 from tavola.plans.analytics import BILL_FACT_COLUMNS, ITEM_FACT_COLUMNS, ORDER_FACT_COLUMNS, BusFacts
 from tavola.sources.schemas import BUS_MESSAGES
 from tavola.sources.store import committed_numbers, data_files, materialized, next_number
@@ -32,9 +34,10 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 #: What a run does to a month: add files, write it again because rows changed, or merge its files.
 ADDED, REWRITTEN, MERGED = "added", "rewritten", "merged"
 
+Tables = dict[str, tuple[Callable[[BusFacts], DataFrame], str, list[str]]]
 _BY_RESTAURANT = ["restaurant_id", "created_at", "id"]
 #: What each table holds, the column naming the order or bill of a row, and how a month is sorted.
-FACT_TABLES: dict[str, tuple[Callable[[BusFacts], DataFrame], str, list[str]]] = {
+FACT_TABLES: Tables = {
     "order_versions": (lambda bus: bus.order_versions.select(*ORDER_FACT_COLUMNS, "partition"), "id", _BY_RESTAURANT),
     "order_item_facts": (lambda bus: bus.lines.select(*ITEM_FACT_COLUMNS, "restaurant_id"), "order_id", ["order_id", "food_id", "id"]),
     "bill_versions": (lambda bus: bus.bill_versions.select(*BILL_FACT_COLUMNS, "partition"), "id", _BY_RESTAURANT),
@@ -57,15 +60,25 @@ def _stored_messages(messages: DataFrame) -> DataFrame:
     })
 
 
+#: The same for the order table that status updates from the bus are applied to.
+ORDER_TABLES: Tables = {
+    "update_outcomes": (lambda bus: bus.update_outcomes.withColumn("month", month_of("event_ts")), "order_id", ["order_id", "event_ts", "event_id"]),
+    "orders": (lambda bus: od.orders_after_updates(bus.order_facts, bus.update_outcomes), "order_id", ["restaurant_id", "created_at", "order_id"]),
+}
+#: Wide rows for reports, which ``refresh_reports`` derives from the fact tables.
+REPORT_TABLES = {"orders_analytics": ["event_date", "order_id"], "order_items_analytics": ["event_date", "order_id", "line_no"]}
+
+
 class FactStore:
-    """The event store and fact tables in ``folder``."""
+    """The event store in ``folder`` and the ``tables`` derived from its events."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder.rstrip("/")
+    def __init__(self, spark: SparkSession, folder: str, tables: Tables = FACT_TABLES):
+        self.spark, self.folder, self.tables = spark, folder.rstrip("/"), tables
+        self.sorted_by = REPORT_TABLES | {name: keys for name, (_, _, keys) in tables.items()}
         self._known: tuple[list[int], list[Row]] = [], []
         nothing = spark.createDataFrame([], _stored_messages(spark.createDataFrame([], BUS_MESSAGES)).schema)
         bus = BusFacts.from_events(ev.valid_events(nothing))
-        self.schemas = {name: build(bus).schema for name, (build, _, _) in FACT_TABLES.items()}
+        self.schemas = {name: build(bus).schema for name, (build, _, _) in tables.items()}
         self.schemas[EVENTS] = nothing.schema
         self.schemas[DEAD_LETTERS] = ev.dead_letters(nothing, "month").schema
 
@@ -115,9 +128,9 @@ class FactStore:
     def _write(self, rows: DataFrame, table: str, run: int, rewritten: Iterable[int] = ()) -> list[tuple[str, int, str, bool]]:
         """Write a run's rows of ``table``, sorted within months; returns the lines of its commit."""
         keys, path, again = MESSAGE_KEY, f"{self.folder}/{table}/run={run}", set(rewritten)
-        if table in FACT_TABLES:
+        if table in self.sorted_by:
             # Messages stay where they are decoded: finding ranges would decode them once more.
-            keys = FACT_TABLES[table][2]
+            keys = self.sorted_by[table]
             rows = rows.repartitionByRange("month", *keys)
         rows.sortWithinPartitions("month", *keys).write.partitionBy("month").parquet(path)
         filled = set(data_files(self.spark, path, "month"))
@@ -130,7 +143,7 @@ class FactStore:
 
     def _next_run(self) -> int:
         """A number that no run has used, finished or not."""
-        return max(next_number(self.spark, f"{self.folder}/{table}", "run") for table in self.schemas)
+        return max(next_number(self.spark, f"{self.folder}/{table}", "run") for table in {*self.schemas, *REPORT_TABLES})
 
     def _unseen(self, messages: DataFrame) -> DataFrame:
         """Messages that no finished run has stored.  Of what is stored, only keys in the range of the
@@ -157,28 +170,65 @@ class FactStore:
             history = ev.valid_events(self.read(EVENTS, [row.month for row in known])).join(touched, "entity", "left_semi")
             events = materialized(events.unionByName(history), "touched_events")
         bus = BusFacts.from_events(events)
-        for table in FACT_TABLES:
-            lines += self._update(table, bus, touched, run)
+        for table, (build, owner, _) in self.tables.items():
+            lines += self._update(table, build(bus), touched.withColumnRenamed("entity", owner), run)
         self._commit(run, lines)
 
-    def _update(self, table: str, bus: BusFacts, touched: DataFrame, run: int) -> list[tuple[str, int, str, bool]]:
-        """Bring the rows of the ``touched`` orders or bills up to date."""
-        build, owner, _ = FACT_TABLES[table]
+    def _update(self, table: str, fresh: DataFrame, touched: DataFrame, run: int) -> list[tuple[str, int, str, bool]]:
+        """Make ``fresh`` the rows of what ``touched``, a table of one column, names."""
         if not self.months(table):
-            return self._write(build(bus), table, run)
-        names, mine = self.schemas[table].names, touched.withColumnRenamed("entity", owner)
-        fresh = materialized(build(bus), f"fresh_{table}")
-        stored = materialized(self.read(table).join(mine, owner, "left_semi").select(*names), f"stored_{table}")
+            return self._write(fresh, table, run)
+        names, (owner,) = self.schemas[table].names, touched.columns
+        fresh = materialized(fresh, f"fresh_{table}")
+        stored = materialized(self.read(table).join(touched, owner, "left_semi").select(*names), f"stored_{table}")
         same = reduce(Column.__and__, [F.col(f"stored.{name}").eqNullSafe(F.col(f"fresh.{name}")) for name in names])
         gone = stored.alias("stored").join(fresh.alias("fresh"), same, "left_anti")
         rewritten = [row.month for row in gone.select("month").distinct().collect()]
         again = F.col("month").isin(rewritten)
         rows = fresh.alias("fresh").join(stored.alias("stored"), same, "left_anti").filter(~again)
         if rewritten:
-            others = self.read(table, rewritten).join(mine, owner, "left_anti").select(*names)
+            others = self.read(table, rewritten).join(touched, owner, "left_anti").select(*names)
             rows = rows.unionByName(fresh.filter(again)).unionByName(others)
         return self._write(rows, table, run, rewritten)
 
+    # -------------------------------------------------------------- reports
+
+    def _written_since(self, table: str, run: int) -> DataFrame:
+        """The rows of ``table`` that runs after ``run`` wrote."""
+        return self._rows(table, [f"run={r}/month={month}" for month, runs in self.months(table).items() for r in runs if r > run])
+
+    def refresh_orders_report(self) -> DataFrame:
+        """Bring the wide order table up to date with the facts, and return it.
+
+        Only orders with new rows, or with bills that have some, are worked out again.
+        """
+        table, versions, bills = "orders_analytics", self.read("order_versions"), self.read("bill_versions")
+        self.schemas[table] = fx.order_report_rows(versions, bills).schema
+        last = max((row.run for row in self._commits() if row.fact_table == table), default=-1)
+        if last >= 0:
+            changed = self._written_since("order_versions", last).select(F.col("id").alias("order_id")).union(
+                self._written_since("bill_versions", last).select("order_id"))
+            changed = materialized(changed.distinct(), "changed_orders")
+            versions = versions.join(changed.withColumnRenamed("order_id", "id"), "id", "left_semi")
+            bills = bills.join(changed, "order_id", "left_semi")
+        else:
+            changed = versions.select(F.col("id").alias("order_id"))
+        run = self._next_run()
+        self._commit(run, self._update(table, fx.order_report_rows(versions, bills), changed, run))
+        return self.read(table)
+
+    def refresh_lines_report(self, foods: DataFrame, categories: DataFrame) -> DataFrame:
+        """Bring the wide table of order lines up to date with the facts and the catalog, and return it.
+
+        A renamed category changes lines of any age, so all are compared; only months with changes are written.
+        """
+        table, run = "order_items_analytics", self._next_run()
+        fresh = fx.line_report_rows(self.read("order_item_facts"), foods, categories)
+        self.schemas[table] = fresh.schema
+        known = self.read(table).select("order_id").distinct()
+        self._commit(run, self._update(table, fresh, known, run))
+        return self.read(table)
+
     # -------------------------------------------------------------- small files
 
     def file_sizes(self, table: str) -> dict[int, list[int]]:
@@ -191,7 +241,7 @@ class FactStore:
                     sizes.setdefault(month, []).extend(found)
         return sizes
 
-    def compact(self, before: int, tables: Iterable[str] = tuple(FACT_TABLES), file_bytes: int = 128 << 20) -> None:
+    def compact(self, before: int, file_bytes: int = 128 << 20) -> None:
         """Merge the files of every month before month ``before`` into files of about ``file_bytes``.
 
         A merged month is a further run's; a stop loses nothing, since readers pass over unfinished runs.
@@ -199,13 +249,13 @@ class FactStore:
         """
         run, merged = self._next_run(), {(row.fact_table, row.run) for row in self._commits() if row.change == MERGED}
         lines = []
-        for table in tables:
+        for table in self.tables:
             months = self.months(table)
             for month, sizes in sorted(self.file_sizes(table).items()):
                 files = sum(sizes) // file_bytes + 1
                 if month >= before or len(sizes) <= files or {(table, r) for r in months[month]} <= merged:
                     continue
-                keys = FACT_TABLES[table][2]
+                keys = self.sorted_by[table]
                 rows = self.read(table, [month]).drop("month").repartitionByRange(files, *keys).sortWithinPartitions(*keys)
                 rows.write.parquet(f"{self.folder}/{table}/run={run}/month={month}")
                 lines.append((table, month, MERGED, True))

@@ -27,11 +27,12 @@ from tavola.plans.access import AccessRun
 from tavola.plans.analytics import BusFacts, bus_capture, read_bus
 from tavola.plans.billing import Ledger, _events as ledger_events
 from tavola.plans.catalog import CatalogRun
-from tavola.plans.fact_store import DEAD_LETTERS, FactStore
+from tavola.plans.fact_store import DEAD_LETTERS, ORDER_TABLES, FactStore
 from tavola.plans.ordering import OrderBook
 from tavola.session import new_work_folder
 from tavola.sources.store import (
     append_new,
+    has_data,
     latest_snapshot,
     materialized,
     read_folder,
@@ -48,18 +49,24 @@ def _sub(out: str, name: str) -> str:
 
 def order_placement_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Validate and price requests, store accepted orders with their lines as one nested row,
-    publish order.placed for them, and quarantine rejected requests with their reason."""
-    book = OrderBook(spark, folder)
-    evaluated = materialized(book.evaluated, "evaluated_requests")
-    orders = od.placed_orders(evaluated)
-    new_orders = append_new(orders, _sub(out, "orders"), ["order_id"])
+    publish order.placed for them, and quarantine rejected requests with their reason.
+
+    A request that an earlier run has judged keeps its outcome, whatever the catalog says now.
+    """
+    tables, requests = Tables(spark, folder), Tables(spark, folder).order_requests
+    for name in ("orders", "rejected_requests"):
+        if has_data(spark, _sub(out, name)):
+            requests = requests.join(read_folder(spark, _sub(out, name)).select("order_id"), "order_id", "left_anti")
+    evaluated = materialized(od.evaluate_requests(requests, tables.foods), "evaluated_requests")
+    append_new(od.placed_orders(evaluated), _sub(out, "orders"), ["order_id"])
+    orders = read_folder(spark, _sub(out, "orders"))
+    # From the stored orders, so that those of a run that stopped here are published too.
     append_new(ev.order_placed_events(orders), _sub(out, "order_placed_events"), ["order_id"])
     rejected = evaluated.filter(~F.col("accepted")).select(
         "order_id", "user_id", "restaurant_id", "reject_reason", "offending_foods", "ts"
     )
     append_new(rejected, _sub(out, "rejected_requests"), ["order_id"])
-    del new_orders
-    stored = read_folder(spark, _sub(out, "orders")).select(
+    stored = orders.select(
         "order_id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reject_reason"),
         F.array().cast("array<string>").alias("offending_foods"), "total_amount", "line_count",
     )
@@ -70,6 +77,14 @@ def order_placement_job(spark: SparkSession, folder: str, out: str) -> DataFrame
     return stored.unionByName(quarantined)
 
 
+def order_status_consumer_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Apply the status updates of the bus to the placed orders: keep the order table and the outcome
+    of every update current, working only on orders that have new events."""
+    store = FactStore(spark, out, ORDER_TABLES)
+    store.ingest(bus_capture(spark, folder).filter(F.col("topic") == ev.ORDER_TOPIC))
+    return store.read("update_outcomes").select("event_id", "order_id", "requested_status", "old_state", "outcome", "new_state")
+
+
 def order_status_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Apply order commands: rewrite the order table with the new state, publish accepted
     changes, keep rejected commands with their outcome."""
@@ -205,6 +220,20 @@ def analytics_ingest_job(spark: SparkSession, folder: str, out: str) -> DataFram
     return tables.join(counts, "output_table", "left").select("output_table", F.coalesce("row_count", F.lit(0)).alias("row_count"))
 
 
+def orders_analytics_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Add the bus capture in ``folder`` to the fact store in ``out`` and refresh its wide order table."""
+    store = FactStore(spark, out)
+    store.ingest(bus_capture(spark, folder))
+    return store.refresh_orders_report().drop("month")
+
+
+def order_items_analytics_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Add the bus capture in ``folder`` to the fact store in ``out`` and refresh its wide table of order lines."""
+    store, tables = FactStore(spark, out), Tables(spark, folder)
+    store.ingest(bus_capture(spark, folder))
+    return store.refresh_lines_report(tables.foods, tables.food_categories).drop("month")
+
+
 def revenue_by_restaurant_from_facts(spark: SparkSession, facts: str, start: date | str, end: date | str) -> DataFrame:
     """Revenue per restaurant over a fact store.  The date range becomes a
     filter on the ``month`` partition column, so only the months in range are read."""
@@ -314,6 +343,18 @@ def analytics_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return analytics_ingest_job(spark, folder, _fresh(spark, "analytics_ingest"))
 
 
+def order_status_consumer(spark: SparkSession, folder: str) -> DataFrame:
+    return order_status_consumer_job(spark, folder, _fresh(spark, "order_status_consumer"))
+
+
+def orders_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    return orders_analytics_job(spark, folder, _fresh(spark, "orders_analytics"))
+
+
+def order_items_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    return order_items_analytics_job(spark, folder, _fresh(spark, "order_items_analytics"))
+
+
 def export_restaurant_top_foods(spark: SparkSession, folder: str) -> DataFrame:
     """Export the per-restaurant top foods as JSON lines and return the lines parsed back."""
     from tavola.sources.ndjson import export_ndjson, read_ndjson

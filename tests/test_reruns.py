@@ -38,6 +38,18 @@ def test_grown_bus_leaves_the_facts_of_a_fresh_run(spark, small, tmp_path):
     assert latest.count() == latest.select("id").distinct().count() > 0
 
 
+def test_requests_keep_their_outcome_when_the_catalog_changes(spark, small, tmp_path):
+    folder = tmp_path / "changed"
+    folder.mkdir()
+    spark.read.parquet(f"{small}/order_requests.parquet").write.parquet(str(folder / "order_requests.parquet"))
+    foods = spark.read.parquet(f"{small}/foods.parquet")
+    foods.withColumn("is_available", ~F.col("is_available")).write.parquet(str(folder / "foods.parquet"))
+    first = sorted(map(repr, services.order_placement_job(spark, small, str(tmp_path / "out")).collect()))
+    again = services.order_placement_job(spark, str(folder), str(tmp_path / "out"))
+    assert sorted(map(repr, again.collect())) == first
+    assert again.count() == again.select("order_id").distinct().count() > 0
+
+
 def test_more_commands_leave_the_tickets_of_a_fresh_run(spark, small, tmp_path):
     commands = spark.read.parquet(f"{small}/ticket_commands.parquet")
     fewer = _folder_with(spark, small, tmp_path / "part", "ticket_commands", commands.orderBy("ts", "seq").limit(20))
