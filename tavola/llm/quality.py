@@ -35,10 +35,17 @@ MARKS = r"[#*$%&!?]{2,}(?=\s|$)|(?<!\S)[|>»›•·](?=\s|$)"
 LINE_END = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\x20\x09-\x0D])"
 #: A row of a Markdown table.
 TABLE_ROW = r"^\s*\|.*\|\s*$"
-#: Signs that a line is no entry: a mark that ends or parts a sentence, an amount in front, code, or long
-#: words of a script without blanks.
+#: Small words that tie sentences together.  Verses and ingredients hold them, entries seldom do.
+SMALL_WORDS = (
+    "a", "an", "and", "for", "from", "he", "her", "his", "i", "is", "it", "my", "of", "she", "that", "the", "they", "to", "was", "we", "with", "you",
+    "con", "de", "el", "en", "la", "las", "los", "que", "se", "un", "una", "y",
+    "au", "des", "dans", "du", "et", "le", "les", "une",
+    "das", "dem", "den", "der", "die", "ein", "eine", "ich", "ist", "mit", "und", "von",
+)
+#: Signs that a line is no entry: a small first letter, a mark that ends or parts a sentence, an amount in
+#: front, code, or long words of a script without blanks.
 NO_ENTRY = (
-    r"[.!?:;,…؟۔؛،।][\"'”’»)]*(?=\s|$)|[。！？，、：；]|^\s*(?:[-*+•]\s+)?\d|[=(){}\[\]<>\\]"
+    r"^\s*\p{Ll}|[.!?:;,…؟۔؛،।][\"'”’»)]*(?=\s|$)|[。！？，、：；]|^\s*(?:[-*+•]\s+)?\d|[=(){}\[\]<>\\]"
     r"|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{12}"
 )
 #: Three lines in a row of four words at most are a menu, six of twelve words at most a list of headlines.
@@ -61,14 +68,17 @@ def line_fails(line: Column) -> Column:
 
 
 def entries(lines: Column) -> Column:
-    """For each line ``x`` if it is an entry in a menu or a list of headlines: short, without sentence marks, among others like it."""
+    """For each line ``x`` if it is an entry in a menu or a list of headlines: short, without small words or
+    sentence marks, among others like it, and before or after all other text.  Lists inside the text stay."""
     def kind(line: Column) -> Column:
         gaps = F.regexp_count(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), F.lit(GAPS))
         # The length tells most lines of prose without a search.
-        return F.when((F.length(line) > 150) | line.rlike(NO_ENTRY) | line.rlike(TABLE_ROW) | (gaps >= HEADLINES[0]), "-").when(gaps < MENU[0], "m").otherwise("h")
+        return F.when((F.length(line) > 150) | line.rlike(NO_ENTRY) | line.rlike(TABLE_ROW) | (gaps >= HEADLINES[0])
+                      | F.lower(line).rlike(rf"(?<!\S)(?:{'|'.join(SMALL_WORDS)})(?!\S)"), "-").when(gaps < MENU[0], "m").otherwise("h")
 
     kinds = F.array_join(F.transform(lines, kind), "")
-    return F.split(F.regexp_replace(kinds, f"{_within_run('m', MENU[1])}|{_within_run('mh', HEADLINES[1])}", "x"), "")
+    runs = F.regexp_replace(kinds, f"{_within_run('m', MENU[1])}|{_within_run('mh', HEADLINES[1])}", "x")
+    return F.split(F.regexp_replace(runs, r"(?<=[^x])x++(?!$)", "-"), "")
 
 
 def quality_rules(

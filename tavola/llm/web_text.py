@@ -59,6 +59,9 @@ HINTS = re.compile(
 )
 #: The names of comment lists, which often hold more text than the article above them.
 COMMENTS = re.compile(r"comments?(?:[_-](?:area|list|section|thread|wrapper|body|content))?|repl(?:y|ies)|disqus_thread", re.I)
+#: Blocks of running text.  Inside an article no name speaks against them; elsewhere only the last part of a
+#: name tells what they are, so a "share-price" is a price.
+TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 #: Elements that name an article; no other hint counts for them.
 NAMED = frozenset(("main", "article"))
 #: What an element's tag and names say of it: it belongs, the page's text decides, readers' comments, never an article's.
@@ -71,23 +74,27 @@ class Element:
     """An element with its children (elements and texts) and the sums its density needs.
 
     ``apart`` tells whether it may be left out, ``names`` which of its names say so, and ``own_chars``
-    how much unlinked text it has outside the parts that surely are.
+    how much unlinked text it has outside the parts that surely are.  ``within`` tells whether it is, or
+    lies in, an element that names an article.
     """
 
-    __slots__ = ("tag", "parent", "apart", "names", "children", "own_chars", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "within", "apart", "names", "children", "own_chars", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Element | None, apart: int = BELONGS, names: frozenset[str] = frozenset()):
         self.tag, self.parent, self.apart, self.names, self.children = tag, parent, apart, names, []
+        self.within = tag in NAMED or parent is not None and parent.within
 
 
 def _judged(tag: str, attributes: str, inside: Element) -> tuple[int, frozenset[str]]:
     """What tag and attributes say of an element, and the names that make it doubtful, each up to its telling word."""
-    if tag in APART or (tag == "header" and inside.tag not in ("article", "section")):
+    if tag in APART or (tag == "header" and inside.tag != "section" and not inside.within):
         return NEVER, frozenset()
-    if tag in NAMED:
+    # Names of elements inside a line tell how it looks, such as comments in code.
+    if tag in NAMED or tag in INLINE or (tag in TEXT and inside.within):
         return BELONGS, frozenset()
     words = [word for value in ATTRIBUTE.findall(attributes) for word in unescape(value.strip("\"'")).lower().split()]
-    names = frozenset(word[: hint.end()] for word in words for hint in HINTS.finditer(word))
+    names = frozenset(word[: hint.end()] for word in words for hint in HINTS.finditer(word)
+                      if tag not in TEXT or hint.end() == len(word))
     if any(map(COMMENTS.fullmatch, words)):
         return COMMENT, names
     return DOUBTFUL if names or tag == "form" else BELONGS, names
@@ -199,7 +206,8 @@ def article_parts(root: Element) -> list[Element]:
     """The elements that make up the article, in page order.
 
     Those are the core, everything that reaches the threshold, and every ``article`` or ``main`` that
-    holds the core or is no list of links.
+    holds the core or is no list of links.  On pages without these, so are the page's title and text that
+    stands beside the core, for headings and last words are too short for the threshold.
     """
     measure(root)
     settle(root)
@@ -211,7 +219,9 @@ def article_parts(root: Element) -> list[Element]:
     while open_:
         x = open_.pop()
         named = x.tag in NAMED and (x in around or 2 * x.link_chars < x.chars)
-        if x is core or named or (x not in around and x.parent in around and x.density >= threshold):
+        beside = x not in around and x.parent in around
+        text = x.tag in TEXT and 2 * x.link_chars < x.chars and (beside or x.tag == "h1") and not core.within
+        if x is core or named or text or (beside and x.density >= threshold):
             parts.append(x)
         else:
             open_.extend(y for y in reversed(x.children) if isinstance(y, Element) and y.apart == BELONGS)

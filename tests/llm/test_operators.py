@@ -181,6 +181,19 @@ def test_quality_of_menus_and_tables(spark):
     assert kept == {0: prose, 3: table, 4: wrapped, 5: texts[5], 6: blank_first}
 
 
+def test_quality_spares_poems_recipes_and_lists(spark):
+    # Made-up texts: short lines that are no menus.
+    poem = "\n".join(f"The wind{i} went over hill{i} and sea{i}\nI heard{i} it sing{i} to me" for i in range(8))
+    steps = " ".join(f"Stir{i} the dough{i} for {i} minutes." for i in range(8))
+    recipe = "Apple Cake\n" + "\n".join(f"{amount} of thing{i} and some{i}" for i, amount in enumerate(["two cups", "A pinch", "a spoon", "half a glass"] * 4)) + f"\n{steps}"
+    prose = "\n".join(f"Sentence{i} number{i} says{i} a{i} thing{i} of its own." for i in range(12))
+    later = "\n".join(f"Remark{i} piece{i} tells{i} one{i} tale{i} to all." for i in range(12))
+    menu = "Home\nProducts\nContact\nImprint"
+    texts = [poem, recipe, f"{prose}\nBread\nMilk\nFresh Eggs\n{later}", f"{menu}\n{prose}\n{menu}"]
+    kept = {r.doc_id: r.text for r in quality.keep_good_documents(documents(spark, texts)).collect()}
+    assert kept == {0: poem, 1: recipe, 2: texts[2], 3: prose}
+
+
 def test_mix_meets_its_targets(spark):
     pick = random.Random(7)
     texts = ["w " * pick.randint(0, 40) for _ in range(1500)]
@@ -257,6 +270,14 @@ def test_components_of_long_chains(spark):
      ("Long text. " * 20).strip() + "\nMore."),
     ("<div><article><p>One two three.<p>Four five six.<p>Seven.</article><article><p>Eight <a href=/>nine</a>.<p>Ten.</article></div>",
      "One two three.\nFour five six.\nSeven.\nEight nine.\nTen."),
+    # Short parts beside the main block, and names that only look like those of notices.
+    ("<nav><a href=/>Home</a></nav><h1>Title</h1><div><p>" + "Long text. " * 20 + "<p>More text here.</div><p>Last words.</p><div class=ad>Buy</div>",
+     "Title\n" + ("Long text. " * 20).strip() + "\nMore text here.\nLast words."),
+    ("<header><a href=/>Site</a></header><main><header><h1>Title</h1></header><p>One two three.<p>Four five six.</main>", "Title\nOne two three.\nFour five six."),
+    ("<article><p>Run this:<pre><span class='hljs-comment'># twice</span>\nx = 1 <span class='token comment'># once</span></pre><p>Done.</article>",
+     "Run this:\n# twice x = 1 # once\nDone."),
+    *((f"{start}<p>One two three four.<p class='share-price'>It rose by <a class=popup href=/>two</a> percent.<p>Five six.", "One two three four.\nIt rose by two percent.\nFive six.")
+      for start in ("<article>", "<div>")),
 ])
 def test_main_text(html, text):
     assert web_text.main_text(html) == text
