@@ -78,7 +78,10 @@ def entries(lines: Column) -> Column:
 
     kinds = F.array_join(F.transform(lines, kind), "")
     runs = F.regexp_replace(kinds, f"{_within_run('m', MENU[1])}|{_within_run('mh', HEADLINES[1])}", "x")
-    return F.split(F.regexp_replace(runs, r"(?<=[^x])x++(?!$)", "-"), "")
+    after_first = F.ltrim(runs, F.lit("x"))
+    inside = F.rtrim(after_first, F.lit("x"))
+    first, last = (F.repeat(F.lit("x"), F.length(longer) - F.length(shorter)) for longer, shorter in ((runs, after_first), (after_first, inside)))
+    return F.split(F.concat(first, F.translate(inside, "x", "-"), last), "")
 
 
 def quality_rules(
