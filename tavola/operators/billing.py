@@ -191,13 +191,8 @@ def paid_rows(accepted_payments: DataFrame) -> DataFrame:
     )
 
 
-def bill_events(new_bills: DataFrame, accepted_payments: DataFrame) -> DataFrame:
-    """bill.generated per new bill and bill.paid per accepted payment, keyed by order id."""
-    return generated_rows(new_bills).unionByName(paid_rows(accepted_payments))
-
-
 def encode_bill_events(rows: DataFrame) -> DataFrame:
-    """Wire form of ``bill_events`` rows: topic, key (order id) and JSON envelope."""
+    """Wire form of bill.generated and bill.paid rows: topic, key (order id) and JSON envelope."""
     ids = F.struct(F.col("bill_id"), F.col("order_id"), F.col("restaurant_id"), F.col("user_id"))
     gen_data = F.struct(
         *[ids[c].alias(c) for c in ("bill_id", "order_id", "restaurant_id", "user_id")],

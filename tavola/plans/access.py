@@ -23,10 +23,6 @@ def code_attempt_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return AccessRun(spark, folder).outcomes
 
 
-def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
-    return AccessRun(spark, folder).accounts
-
-
 def login_events(spark: SparkSession, folder: str) -> DataFrame:
     return us.login_events(AccessRun(spark, folder).judged)
 

@@ -38,15 +38,6 @@ def compute_bills(spark: SparkSession, folder: str) -> DataFrame:
     return bl.compute_bills(BusFacts.of(spark, folder, materialize=False).order_facts)
 
 
-def create_bills(spark: SparkSession, folder: str) -> DataFrame:
-    return Ledger(spark, folder).new_bills()
-
-
-def finalize_bills(spark: SparkSession, folder: str) -> DataFrame:
-    led = Ledger(spark, folder)
-    return bl.finalize_bills(led.bills, led.requests)
-
-
 def cancel_bills(spark: SparkSession, folder: str) -> DataFrame:
     return Ledger(spark, folder).final_state()
 
@@ -81,17 +72,21 @@ def bill_by_order(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _events(led: Ledger) -> DataFrame:
-    new = led.new_bills().withColumn("bill_id", bl.new_bill_id())
-    accepted = bl.finalize_bills(led.bills, led.requests).filter(F.col("outcome") == bl.ACCEPTED)
-    paid = (
+def paid_events(led: Ledger, outcomes: DataFrame) -> DataFrame:
+    """bill.paid rows for the accepted payments among ``outcomes``; a bill known to the bus keeps its id."""
+    accepted = outcomes.filter(F.col("outcome") == bl.ACCEPTED)
+    return bl.paid_rows(
         accepted.select("order_id", "payment_method", "paid_at")
         .join(led.bills.select("order_id", "restaurant_id", "user_id", "total_amount"), "order_id", "inner")
         .join(led.bus_bill_ids(), "order_id", "left")
         .withColumn("bill_id", F.coalesce(F.col("_bus_bill_id"), bl.new_bill_id()))
         .drop("_bus_bill_id")
     )
-    return bl.bill_events(new, paid)
+
+
+def _events(led: Ledger) -> DataFrame:
+    new = led.new_bills().withColumn("bill_id", bl.new_bill_id())
+    return bl.generated_rows(new).unionByName(paid_events(led, bl.finalize_bills(led.bills, led.requests)))
 
 
 def bill_events(spark: SparkSession, folder: str) -> DataFrame:

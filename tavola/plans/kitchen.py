@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tavola.functions.ordering import first_per_key
 from tavola.operators import kitchen as kt
 from tavola.plans.analytics import BusFacts
-from tavola.plans.ordering import OrderBook
 from tavola.sources.tables import Tables
 
 
@@ -38,11 +37,6 @@ def ready_notifications(spark: SparkSession, folder: str) -> DataFrame:
     return kt.ready_notifications(_transitions(tables), tables.users)
 
 
-def status_events(spark: SparkSession, folder: str) -> DataFrame:
-    book = OrderBook(spark, folder)
-    return kt.status_events(book.transitions(), book.orders, _transitions(book.tables))
-
-
 def ticket_by_order(spark: SparkSession, folder: str) -> DataFrame:
     """Kitchen ticket of every placed order: how many, and the earliest one."""
     bus = BusFacts.of(spark, folder)

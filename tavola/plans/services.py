@@ -25,11 +25,12 @@ from tavola.operators import facts as fx
 from tavola.functions.ids import stable_id
 from tavola.plans.access import AccessRun
 from tavola.plans.analytics import BusFacts, bus_capture, read_bus
-from tavola.plans.billing import Ledger, _events as ledger_events
+from tavola.plans.billing import Ledger, paid_events
 from tavola.plans.catalog import CatalogRun
 from tavola.plans.fact_store import DEAD_LETTERS, ORDER_TABLES, FactStore
 from tavola.plans.ordering import OrderBook
 from tavola.session import new_work_folder
+from tavola.sources.bus import write_events
 from tavola.sources.store import (
     append_new,
     has_data,
@@ -112,6 +113,15 @@ def kitchen_consumer_job(spark: SparkSession, folder: str, out: str) -> DataFram
     )
 
 
+def status_events_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Publish order.status_updated for every accepted order and ticket command; returns what was published."""
+    book, t = OrderBook(spark, folder), Tables(spark, folder)
+    tickets = kt.apply_ticket_transitions(t.kitchen_tickets, t.ticket_commands)
+    rows = materialized(kt.status_events(book.transitions(), book.orders, tickets), "status_events")
+    write_events(kt.encode_status_events(rows), _sub(out, "bus"))
+    return rows
+
+
 def kitchen_status_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Apply ticket commands: rewrite tickets, publish changes, queue ready notifications."""
     t = Tables(spark, folder)
@@ -138,13 +148,33 @@ def billing_consumer_job(spark: SparkSession, folder: str, out: str) -> DataFram
     )
 
 
+def new_bills_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write a bill for every order that has none on the bus, and publish bill.generated for each."""
+    led = Ledger(spark, folder)
+    write_snapshot(led.new_bills().withColumn("bill_id", bl.new_bill_id()), _sub(out, "bills"))
+    bills = latest_snapshot(spark, _sub(out, "bills"))
+    write_events(bl.encode_bill_events(bl.generated_rows(bills)), _sub(out, "bus"))
+    return bills.drop("bill_id")
+
+
+def finalize_bills_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Judge payment requests, write the bill table with what they paid, and publish bill.paid for each."""
+    led = Ledger(spark, folder)
+    outcomes = materialized(bl.finalize_bills(led.bills, led.requests), "payment_outcomes")
+    paid = outcomes.filter(F.col("outcome") == bl.ACCEPTED).select("order_id", "payment_method", "paid_at")
+    status = F.when(F.col("paid_at").isNotNull(), bl.PAID).otherwise(bl.PENDING)
+    write_snapshot(led.bills.join(paid, "order_id", "left").withColumn("status", status), _sub(out, "bills"))
+    write_events(bl.encode_bill_events(paid_events(led, outcomes)), _sub(out, "bus"))
+    return outcomes
+
+
 def payment_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Apply pay and cancel requests: rewrite the bill table, publish bill.paid for accepted payments."""
     led = Ledger(spark, folder)
     outcomes = materialized(bl.bill_request_outcomes(led.bills, led.requests), "bill_request_outcomes")
     table = led.bills.join(led.final_state(), "order_id", "inner")
     write_snapshot(table, _sub(out, "bills"))
-    paid = ledger_events(led).filter(F.col("event_type") == ev.BILL_PAID)
+    paid = paid_events(led, bl.finalize_bills(led.bills, led.requests))
     write_snapshot(bl.encode_bill_events(paid), _sub(out, "bill_events"))
     return outcomes
 
@@ -164,6 +194,18 @@ def catalog_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return run.judged.select("change_id", "entity", "op", "outcome")
 
 
+def menu_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the menu table as it is after the accepted catalog changes."""
+    write_snapshot(CatalogRun(spark, folder).refreshed_menus(), _sub(out, "menus"))
+    return latest_snapshot(spark, _sub(out, "menus"))
+
+
+def users_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the user table as it is after the successful logins."""
+    write_snapshot(AccessRun(spark, folder).accounts, _sub(out, "users"))
+    return latest_snapshot(spark, _sub(out, "users"))
+
+
 def login_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Judge code attempts, write the upserted user table, emit login events."""
     run = AccessRun(spark, folder)
@@ -319,6 +361,26 @@ def payment_service(spark: SparkSession, folder: str) -> DataFrame:
     return payment_job(spark, folder, _fresh(spark, "payment_service"))
 
 
+def create_bills(spark: SparkSession, folder: str) -> DataFrame:
+    return new_bills_job(spark, folder, _fresh(spark, "create_bills"))
+
+
+def finalize_bills(spark: SparkSession, folder: str) -> DataFrame:
+    return finalize_bills_job(spark, folder, _fresh(spark, "finalize_bills"))
+
+
+def refresh_menus(spark: SparkSession, folder: str) -> DataFrame:
+    return menu_job(spark, folder, _fresh(spark, "refresh_menus"))
+
+
+def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
+    return users_job(spark, folder, _fresh(spark, "upsert_users"))
+
+
+def status_events(spark: SparkSession, folder: str) -> DataFrame:
+    return status_events_job(spark, folder, _fresh(spark, "status_events"))
+
+
 def catalog_service(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_job(spark, folder, _fresh(spark, "catalog_service"))
 

@@ -19,7 +19,7 @@ BATCH = {
     "cancel_bills": billing.cancel_bills,
     "restaurant_bills": billing.restaurant_bills,
     "build_menus": catalog.build_menus,
-    "refresh_menus": catalog.refresh_menus,
+    "refresh_menus": lambda spark, folder: catalog.CatalogRun(spark, folder).refreshed_menus(),
     "check_keys": catalog.check_keys,
     "session_validity": access.session_validity,
     "code_attempt_outcomes": access.code_attempt_outcomes,
