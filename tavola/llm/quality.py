@@ -68,7 +68,7 @@ def line_fails(line: Column) -> Column:
 
 
 def entries(lines: Column) -> Column:
-    """For each line ``x`` if it is an entry in a menu or a list of headlines: short, without small words or
+    """For each line ``y`` if it is an entry in a menu or a list of headlines: short, without small words or
     sentence marks, among others like it, and before or after all other text.  Lists inside the text stay."""
     def kind(line: Column) -> Column:
         gaps = F.regexp_count(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), F.lit(GAPS))
@@ -78,10 +78,9 @@ def entries(lines: Column) -> Column:
 
     kinds = F.array_join(F.transform(lines, kind), "")
     runs = F.regexp_replace(kinds, f"{_within_run('m', MENU[1])}|{_within_run('mh', HEADLINES[1])}", "x")
-    after_first = F.ltrim(runs, F.lit("x"))
-    inside = F.rtrim(after_first, F.lit("x"))
-    first, last = (F.repeat(F.lit("x"), F.length(longer) - F.length(shorter)) for longer, shorter in ((runs, after_first), (after_first, inside)))
-    return F.split(F.concat(first, F.translate(inside, "x", "-"), last), "")
+    # Only entries that follow the text's first line, or its last one backwards, without a gap are outside it.
+    outer = F.regexp_replace(F.reverse(F.regexp_replace(runs, r"\Gx", "y")), r"\Gx", "y")
+    return F.split(F.reverse(outer), "")
 
 
 def quality_rules(
@@ -129,7 +128,7 @@ def quality_rules(
     text_chars = F.length(F.coalesce("text", F.lit("")))
     parts = F.split("text", LINE_END)
     # Joining skips nulls.
-    cleaned = F.array_join(F.zip_with(parts, entries(parts), lambda line, entry: F.when((entry != "x") & ~line_fails(line), line)), "\n")
+    cleaned = F.array_join(F.zip_with(parts, entries(parts), lambda line, entry: F.when((entry != "y") & ~line_fails(line), line)), "\n")
     measured = measured.withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
