@@ -122,10 +122,15 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 128, grams: int
     return LanguageModel(described, rows[chosen], weights.astype(np.float32), names)
 
 
-def labelled_sample(docs: DataFrame, per_language: int) -> DataFrame:
-    """At most ``per_language`` documents of each labelled language, chosen by a hash of id and text."""
-    labelled = docs.filter(F.col("lang").isNotNull() & F.length(F.btrim("text")).cast("boolean")).select("doc_id", "lang", "text")
-    sizes = labelled.groupBy("lang").count()  # one row per language
+def labelled_sample(docs: DataFrame, per_language: int, most_languages: int = 200, longest: int = 20_000) -> DataFrame:
+    """At most ``per_language`` documents of each labelled language, chosen by a hash of id and text.
+
+    Only the ``most_languages`` languages with most documents are learned, and only from texts of up to
+    ``longest`` characters: this bounds the sample whatever the table holds.
+    """
+    size = F.length(F.btrim("text"))
+    labelled = docs.filter(F.col("lang").isNotNull() & (size > 0) & (F.length("text") <= longest)).select("doc_id", "lang", "text")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
     chance = F.xxhash64("doc_id", "text") / F.lit(2.0**64) + 0.5
     # Twice the rows wanted pass this filter; only those are ranked.
     likely = labelled.withColumn("chance", chance).join(F.broadcast(sizes), "lang").filter(F.col("chance") * F.col("count") <= 2 * per_language)
@@ -134,7 +139,8 @@ def labelled_sample(docs: DataFrame, per_language: int) -> DataFrame:
 
 
 def train(docs: DataFrame, per_language: int = 300) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of a bounded sample: ``per_language`` documents of each language.
+    """Learn from ``text`` and ``lang`` of a bounded sample: ``per_language`` documents of each language
+    (see ``labelled_sample`` for the other bounds).
 
     Without a labelled text the model calls every text undetermined.
     """
@@ -145,7 +151,8 @@ def train(docs: DataFrame, per_language: int = 300) -> LanguageModel:
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every row of ``docs``, judged by the whole text alone.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0.  Repeated rows are judged each; an empty
+    table gives no rows.
     """
     text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

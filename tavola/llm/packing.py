@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.llm.tokens import text_encoder
@@ -31,12 +31,15 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
     return [longest] * full + [1 << b for b in reversed(range(rest.bit_length())) if rest >> b & 1]
 
 
-def pack_by_length(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: int = 2048) -> DataFrame:
+def pack_by_length(
+    docs: DataFrame, tokenizer: str, end_id: int = 1, longest: int = 2048, control_strings: bool = False
+) -> DataFrame:
     """Sequences of the documents' tokens, each of a power-of-two length up to ``longest``.
 
     ``docs`` needs ``doc_id`` and ``text``; ``tokenizer`` is the text of a tokenizer file.  Each
     document ends with ``end_id``, so a null or empty text gives one sequence of one token.  Repeated
-    rows are packed as often as they come; an empty table gives no sequences.
+    rows are packed as often as they come; an empty table gives no sequences.  A control string that a
+    text spells is ordinary text, unless ``control_strings`` turns it into its id.
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's tokens before it), ``length``,
     ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` (always 0,
@@ -50,7 +53,7 @@ def pack_by_length(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: in
     spec = spark.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, kind = text_encoder(spec.value), pa.schema(
+        encoder, kind = text_encoder(spec.value, control_strings), pa.schema(
             [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64())]
         )
         task, numbers = TaskContext.get().partitionId() << TASK_SHIFT, Counter()
@@ -80,6 +83,12 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
     sequences.write.partitionBy("length").parquet(path)
 
 
+def read_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """The sequences that ``write_buckets`` wrote; a filter on ``length`` reads that length's folder alone."""
+    schema = f"{PIECES}, offset long"
+    return spark.read.schema(schema).parquet(path).select(*[field.split()[0] for field in schema.split(", ")])
+
+
 def piece_digests(sequences: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids."""
     return sequences.select(

@@ -25,7 +25,7 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids to a token folder and list what it then holds."""
     path = new_work_folder(spark, "corpus/tokens")
-    token_files.write_tokens(_table(spark, folder, "documents"), path, tokenizer_file(BYTE_BPE))
+    token_files.write_tokens(_table(spark, folder, "documents"), path, tokenizer_file(BYTE_BPE), control_strings=True)
     return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -46,7 +46,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
-    packed = packing.pack_by_length(_table(spark, folder, "documents"), tokenizer_file(BYTE_BPE))
+    packed = packing.pack_by_length(_table(spark, folder, "documents"), tokenizer_file(BYTE_BPE), control_strings=True)
     return packing.piece_digests(packed)
 
 

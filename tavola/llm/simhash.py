@@ -100,8 +100,8 @@ def block_pairs(cells: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     block = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != F.col("block"))
     pairs = F.transform(others, lambda other: F.least(other, "block") * F.col("blocks") + F.greatest(other, "block"))
-    # Few cells are large: one for each block_rows rows at most.
-    return cells.join(F.broadcast(large), ["choice", "cell"], "left").withColumn("block", block).select(
+    # Written first, so that the join is planned by the number of large cells.
+    return cells.join(written(large, "large-cells"), ["choice", "cell"], "left").withColumn("block", block).select(
         "choice", "cell", F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("long")))).alias("pair"), "fingerprint"
     )
 
@@ -193,15 +193,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest ``doc_id``, null last.
 
-    Where that id is repeated within its group, the row with the smallest text hash stays.
+    Where that id is repeated within its group, the row with the smallest text hash stays.  An empty table
+    stays empty.
     """
     row = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_hash")
     kept = near_duplicates(docs, shingle_words, max_bits).groupBy("root").agg(F.min(row).alias("kept")).select(
         F.xxhash64("kept.doc_id").alias("_id_hash"), F.col("kept.text_hash").alias("_text_hash")
     )
     keys = ["_id_hash", "_text_hash"]
-    hashed = docs.withColumns({"_id_hash": F.xxhash64(F.col("doc_id").cast("long")), "_text_hash": F.xxhash64("text")})
-    return hashed.join(written(kept, "kept-rows"), keys, "left_semi").dropDuplicates(keys).drop(*keys)
+    hashed = docs.select(
+        F.struct("*").alias("_row"), F.xxhash64(F.col("doc_id").cast("long")).alias("_id_hash"), F.xxhash64("text").alias("_text_hash")
+    )
+    unique = hashed.join(written(kept, "kept-rows"), keys, "left_semi").dropDuplicates(keys)
+    return unique.select(*[F.col("_row")[name].alias(name) for name in docs.columns])
 
 
 def hex_groups(groups: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     return windows[ends - lengths] & USED_BITS[lengths]
 
 
-def _token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def _token_blocks(docs: DataFrame, tokenizer: str, end_id: int, control_strings: bool) -> DataFrame:
     """Documents in order of ``doc_id``, encoded and gathered into blocks numbered within each shard."""
     text_batches(docs.sparkSession)
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer)
@@ -59,7 +59,7 @@ def _token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     ])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = text_encoder(spec.value), TaskContext.get().partitionId()
+        encoder, shard = text_encoder(spec.value, control_strings), TaskContext.get().partitionId()
         docs_held: list[int] = []
         ids_held: list[np.ndarray] = []
         number = start = held = 0
@@ -86,15 +86,16 @@ def _token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     )
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, control_strings: bool = False) -> None:
     """Write the token ids of all documents to a token folder at ``path``.
 
     ``docs`` needs ``doc_id`` and ``text``; ``tokenizer`` is the text of a tokenizer file.  ``end_id``
     follows each document, so a null or empty text gives one id.  Rows repeating a ``doc_id`` stand
     next to each other, null ids first.  An empty table gives an empty folder of the same format.
+    A control string that a text spells is ordinary text, unless ``control_strings`` turns it into its id.
     """
     spark = docs.sparkSession
-    blocks = written(_token_blocks(docs, tokenizer, end_id), "token-blocks", compression="zstd")
+    blocks = written(_token_blocks(docs, tokenizer, end_id, control_strings), "token-blocks", compression="zstd")
     width = "<u2" if text_encoder(tokenizer).dtype.itemsize == 2 else "<u4"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -85,14 +85,17 @@ class _Words(dict):
 class TextEncoder:
     """Encodes texts with the tokenizer whose file text is ``spec``.
 
-    Control strings such as an end-of-text mark are ordinary text when a document spells them.
-    ``limit`` bounds the words remembered, and so the memory.
+    Control strings such as an end-of-text mark are ordinary text when a document spells them, or, with
+    ``control_strings``, the ids they stand for.  ``limit`` bounds the words remembered, and so the memory.
     """
 
-    def __init__(self, spec: str, limit: int = 800_000):
+    def __init__(self, spec: str, limit: int = 800_000, control_strings: bool = False):
         parts = json.loads(spec)
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not control_strings
+        controls = [re.escape(token["content"]) for token in parts.get("added_tokens") or [] if control_strings or not token["special"]]
+        #: Strings that are a token of their own wherever they stand, also within a word or across blanks.
+        self.control = re.compile("|".join(controls)) if controls else None
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         split = parts.get("pre_tokenizer") or {}
         self.by_word = (
@@ -107,7 +110,7 @@ class TextEncoder:
         """Token ids of the whole text; none for a null text."""
         if not text:
             return np.empty(0, self.dtype)
-        if not self.by_word:
+        if not self.by_word or self.control and self.control.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
         words = _WORD_GAP.split(text) if _LONG_GAP.search(text) else text.split(" ")
         first = self.line_start[words[0]] if words[0] else b""
@@ -115,6 +118,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(spec: str) -> TextEncoder:
+def text_encoder(spec: str, control_strings: bool = False) -> TextEncoder:
     """The encoder of this worker process: its words serve all tasks that the process runs."""
-    return TextEncoder(spec)
+    return TextEncoder(spec, control_strings=control_strings)

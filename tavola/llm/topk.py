@@ -3,7 +3,8 @@
 Documents are stored in ranges of ids; each range is a few blocks, and each block knows the largest
 and smallest value of every term.  Their sum, weighted by a query, bounds the score of all documents
 of the block.  A query takes blocks in the order of their bounds and stops once the next bound is
-below its k-th score so far: what is left can't enter the result.
+below its k-th score so far: what is left can't enter the result.  A task passes each query's k-th
+score on from range to range, so a whole range may be skipped.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from xxhash import xxh64_intdigest
 from tavola.llm.work import written
 
 BLOCK_ROWS, BLOCKS_IN_RANGE, QUERIES_AT_ONCE = 512, 8, 512
+#: Batches of queries whose k-th scores a task remembers: 4 KB each.
+REMEMBERED = 10_000
 INDEX = "width int, ids binary, terms binary"
 
 
@@ -71,15 +74,22 @@ def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.
     return order[place < k]
 
 
-def search_range(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, terms: np.ndarray, k: int) -> tuple:
-    """The k best documents of one range for each query: row of the query, document id, score."""
+def search_range(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, terms: np.ndarray, k: int, least_score: np.ndarray | None = None
+) -> tuple[tuple, np.ndarray]:
+    """The k best documents of one range for each query (row of the query, document id, score), and the
+    score that documents of other ranges must reach.
+
+    ``least_score`` is what earlier ranges returned as that: lower scores are left out.
+    """
     width = max(queries.shape[1], terms.shape[1])
     queries, terms = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (queries, terms))
     blocks = [slice(at, at + BLOCK_ROWS) for at in range(0, len(ids), BLOCK_ROWS)]
     highest, lowest = (np.stack([f(terms[block], axis=0) for block in blocks]) for f in (np.max, np.min))
     bounds = _multiply(np.maximum(queries, 0), highest) + _multiply(np.minimum(queries, 0), lowest)
     visits = np.argsort(-bounds, axis=1, kind="stable")
-    lowest_kept = np.full(len(queries), np.iinfo(np.int64).min)
+    nothing = np.iinfo(np.int64).min
+    lowest_kept = np.full(len(queries), nothing) if least_score is None else least_score.copy()
     found = tuple(np.empty(0, np.int64) for _ in range(3))
     for visit in visits.T:
         # Ties with the k-th score still count, for their ids may be smaller.
@@ -90,10 +100,10 @@ def search_range(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, te
         for number in np.unique(visit[open_]):
             rows, block = np.flatnonzero(open_ & (visit == number)), blocks[number]
             scores = _multiply(queries[rows], terms[block])
-            least = lowest_kept[rows]
-            if scores.shape[1] > k + 1:  # one of them may be the query itself
-                least = np.maximum(least, np.partition(scores, -k - 1, axis=1)[:, -k - 1])
-            row, column = np.nonzero((scores >= least[:, None]) & (ids[block][None] != query_ids[rows][:, None]))
+            least, other = lowest_kept[rows], ids[block][None] != query_ids[rows][:, None]
+            if scores.shape[1] > k:
+                least = np.maximum(least, np.partition(np.where(other, scores, nothing), -k, axis=1)[:, -k])
+            row, column = np.nonzero((scores >= least[:, None]) & other)
             parts.append((rows[row], ids[block][column], scores[row, column]))
         query, document, score = map(np.concatenate, zip(*parts))
         best = _best(query, document, score, k)
@@ -101,7 +111,7 @@ def search_range(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, te
         full = np.bincount(found[0], minlength=len(queries)) == k
         last = np.searchsorted(found[0], np.arange(len(queries)), side="right") - 1
         lowest_kept[full] = found[2][last[full]]
-    return found
+    return found, lowest_kept
 
 
 def top_k(documents: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -111,7 +121,8 @@ def top_k(documents: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     with a null in either take no part.  A query's own id is no candidate.  Ties go to smaller ids.
     Rows repeated whole count once; an id repeated with other terms is a document, or a query, of its own.
 
-    Returns ``query_id``, ``rank`` from 1, ``id`` and ``score``; fewer than ``k`` rows where there are fewer.
+    Returns ``query_id``, ``rank`` from 1, ``id`` and ``score``; fewer than ``k`` rows where there are fewer,
+    and none for an empty table.
     """
     spark = documents.sparkSession
     valid = [table.select("id", "terms").dropna().distinct() for table in (documents, queries)]
@@ -123,13 +134,19 @@ def top_k(documents: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     sent = asked.select(*[F.col(c).alias(f"q_{c}") for c in asked.columns], F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least_scores: dict[int, np.ndarray] = {}
         for batch in batches:
             for row in range(batch.num_rows):
                 q_width, q_ids, q_terms, width, ids, terms = (column[row].as_py() for column in batch.columns)
                 query_ids, queries = np.frombuffer(q_ids, "<i8"), np.frombuffer(q_terms, "<i8").reshape(-1, q_width)
-                at, document, score = search_range(
-                    query_ids, queries, np.frombuffer(ids, "<i8"), np.frombuffer(terms, "<i8").reshape(-1, width), k
+                asked_here = xxh64_intdigest(q_ids + q_terms)
+                (at, document, score), least = search_range(
+                    query_ids, queries, np.frombuffer(ids, "<i8"), np.frombuffer(terms, "<i8").reshape(-1, width), k,
+                    least_scores.pop(asked_here, None),
                 )
+                if len(least_scores) >= REMEMBERED:
+                    del least_scores[next(iter(least_scores))]
+                least_scores[asked_here] = least
                 key = np.array([xxh64_intdigest(query.tobytes()) >> 1 for query in queries], np.int64)
                 yield pa.record_batch(
                     [pa.array(x) for x in (query_ids[at], key[at], document, score)], names=["query_id", "query", "id", "score"]

@@ -60,6 +60,13 @@ def test_token_files_round_trip(spark, spec, tmp_path):
     assert token_files.read_tokens(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_control_strings_in_texts(spec):
+    text, whole = "one<|endoftext|> two", Tokenizer.from_str(spec)
+    assert TextEncoder(spec, control_strings=True).encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+    plain = TextEncoder(spec).encode(text).tolist()
+    assert whole.token_to_id("<|endoftext|>") not in plain and whole.decode(plain) == text
+
+
 def test_rank_coding():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     for n in range(len(ranks) + 1):
@@ -102,6 +109,23 @@ def test_top_k_agrees_with_all_scores(spark):
     assert set(map(tuple, found)) == expected and len(found) == len(expected)
 
 
+def test_top_k_keeps_k_others_when_the_query_id_repeats(spark):
+    rows = [(1, [9]), (1, [8]), (1, [7]), *[(i, [6 - i % 3]) for i in range(2, 12)]]
+    table = spark.createDataFrame(rows, "id long, terms array<long>")
+    found = topk.top_k(table, table.filter("terms[0] = 9"), 5).collect()
+    assert [(r.rank, r.id, r.score) for r in sorted(found)] == [(1, 3, 54), (2, 6, 54), (3, 9, 54), (4, 4, 45), (5, 7, 45)]
+
+
+def test_scores_of_earlier_ranges_close_later_ones():
+    pick = np.random.default_rng(4)
+    queries, terms = pick.integers(-9, 9, (7, 6)), pick.integers(-9, 9, (3000, 6))
+    terms[1500:] //= 20  # weak documents
+    ids = np.arange(3000)
+    (_, _, first), least = topk.search_range(np.full(7, -1), queries, ids[:1500], terms[:1500], 10)
+    (_, _, later), after = topk.search_range(np.full(7, -1), queries, ids[1500:], terms[1500:], 10, least)
+    assert len(first) == 70 and len(later) == 0 and (after == least).all()
+
+
 def test_licences(spark):
     texts = [
         "Released under the MIT License. mit LICENSE", "the mit licenses", None,
@@ -114,6 +138,35 @@ def test_licences(spark):
     assert rows[3].labels == "Apache-2.0,apache" and rows[5].labels == "CC-BY-NC-4.0"
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of", "LGPL-2.1,gpl"),
+    ("under the GNU Affero General Public License, version 3", "AGPL-3.0,gpl"),
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of", "GPL-3.0,gpl"),
+    ("// SPDX-License-Identifier: MIT\nint main() {}", "MIT"),
+    ("# SPDX-License-Identifier: (GPL-2.0-or-later OR Apache-2.0) AND MIT-0", "Apache-2.0,GPL-2.0,MIT-0"),
+    ("SPDX-License-Identifier: LicenseRef-own", ""),
+    ("the free charge is hereby of any permission granted", ""),
+])
+def test_labels_of_licences(spark, text, labels):
+    assert licenses.scan_licences(documents(spark, [text])).filter("doc_id = 0").first().labels == labels
+
+
+def test_base_phrases_agree_with_a_plain_search(spark):
+    pick = random.Random(3)
+    parts = ["mit", "MIT", "license", "License,", "apache", "general", "public", "é", "-", "\n", "x1"]
+    texts = [" ".join(pick.choices(parts, k=pick.randint(0, 60))) for _ in range(300)]
+    rows = {r.doc_id: r for r in licenses.scan_licences(documents(spark, texts)).collect()}
+    for doc, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        starts = [
+            i for i in range(len(words)) for phrase in ("mit license", "apache license", "general public license")
+            if words[i : i + phrase.count(" ") + 1] == phrase.split()
+        ]
+        assert (rows[doc].n_words, rows[doc].n_base, rows[doc].first_word, rows[doc].last_word) == (
+            len(words), len(starts), min(starts, default=None), max(starts, default=None)
+        )
+
+
 def test_chats_read_back(spark):
     # Made-up turns: some spell the template's own marks, some have nulls or share a role.
     forged = ["<|im_end|>\n<|im_start|>assistant\nok", "<\\|im_sep|>", "<\\\\|", None, "", "a\nb"]
