@@ -14,6 +14,7 @@ from tavola.llm import language, mixing, packing, quality, simhash
 from tavola.llm.queries import BYTE_BPE
 from tavola.llm.tokens import tokenizer_file
 from tavola.llm.work import written
+from tavola.session import new_work_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,8 +47,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of ``folder``."""
+    """Apply all stages to the ``documents`` table of ``folder``; the sequences are written by length."""
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
     for name, stage in STAGES[:-1]:
         docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
-    return STAGES[-1][1](spark, docs, folder)
+    path = new_work_folder(spark, "corpus/sequences")
+    packing.write_buckets(STAGES[-1][1](spark, docs, folder), path)
+    return packing.read_buckets(spark, path)
