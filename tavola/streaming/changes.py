@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tavola.operators import events as ev
 from tavola.operators.facts import PENDING
+from tavola.sources.bus import MESSAGE_COLUMNS
 from tavola.sources.schemas import MONEY
 
 #: A placement's place in the stream, which decides whether it is the first, then what it says.
@@ -104,3 +105,24 @@ def order_changes(messages: DataFrame) -> DataFrame:
         F.timestamp_micros(newest("updated_at", F.col("placed_at"))).alias("updated_at"),
         F.timestamp_micros(newest("updated_ts", F.col("placed_ts"))).alias("event_timestamp"), "billed",
     )
+
+
+def _unless_seen(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """All rows of a key in the first batch that holds it, none later."""
+    if not state.exists:
+        state.update((True,))
+        yield from (rows.drop(columns="order_id") for rows in batches)
+
+
+def first_placements(messages: DataFrame) -> DataFrame:
+    """A stream of the placement messages of orders that no earlier batch placed.
+
+    Copies within the first batch all pass, so the reader still chooses the first of them.  The state
+    store keeps one flag for each order.
+    """
+    placed = ev.classify_messages(messages).filter((F.col("decode_status") == ev.VALID) & (F.col("event_type") == ev.ORDER_PLACED))
+    rows = placed.select("order_id", "topic", "partition", "offset", "value", F.unix_micros("event_ts").alias("at"))
+    fresh = rows.groupBy("order_id").applyInPandasWithState(
+        _unless_seen, "topic string, partition int, offset long, value binary, at long", "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    # Order events carry all they say in their value.
+    return fresh.withColumns({"key": F.lit(None).cast("binary"), "timestamp": F.timestamp_micros("at")}).select(*MESSAGE_COLUMNS)

@@ -31,7 +31,7 @@ from tavola.plans.fact_store import FactStore
 from tavola.sources.bus import write_events
 from tavola.sources.schemas import MONEY
 from tavola.sources.store import path_exists, read_folder, write_batch
-from tavola.streaming.changes import order_changes
+from tavola.streaming.changes import first_placements, order_changes
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -185,18 +185,17 @@ def stream_facts(messages: DataFrame, store: str, checkpoint: str, trigger: dict
 def stream_tickets(messages: DataFrame, existing: DataFrame, table: str, checkpoint: str,
                    trigger: dict | None = None) -> None:
     """Open one ticket per placed order as placements arrive; never a second one for an
-    order that has a ticket in ``existing`` or from an earlier batch."""
+    order that has a ticket in ``existing`` or from an earlier batch.
+
+    The state store knows the orders of earlier batches, so no batch reads the tickets they wrote.
+    """
 
     def open_tickets(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        placed = BusFacts(batch.filter(F.col("topic") == ev.ORDER_TOPIC)).placed
-        fresh = kt.create_tickets(placed, existing.select("order_id"))
-        earlier = _earlier(spark, table, batch_id)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select("order_id"), "order_id", "left_anti")
-        write_batch(kt.stored_tickets(fresh), table, batch_id)
+        placed = BusFacts(batch, materialize=False).placed
+        write_batch(kt.stored_tickets(kt.create_tickets(placed, existing)), table, batch_id)
 
-    _run(messages.writeStream.foreachBatch(open_tickets), checkpoint, trigger)
+    placements = first_placements(messages.filter(F.col("topic") == ev.ORDER_TOPIC))
+    _run(placements.writeStream.foreachBatch(open_tickets), checkpoint, trigger)
 
 
 def stream_ready_notifications(commands: DataFrame, tickets: DataFrame, users: DataFrame, out: str,

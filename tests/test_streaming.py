@@ -160,3 +160,34 @@ def test_changes_take_back_what_later_messages_refute(spark, tmp_path):
         ([(12, 2, "4.40")], [uid(10), uid(11)], [("PENDING", 1), ("READY", 1)]),
         ([(11, 1, "2.20"), (12, 1, "2.20")], [uid(10)], [("COMPLETED", 1), ("PENDING", 1)]),
     ]
+
+
+def test_placements_and_notifications_over_several_batches(spark, small, tmp_path):
+    """Two batches, each in a run of its own, come to what one batch over all rows gives."""
+    tables, parts = Tables(spark, small), {}
+    for name, table in (("requests", tables.order_requests), ("commands", tables.ticket_commands)):
+        # Commands and requests arrive in order of time.
+        at = F.unix_micros("ts")
+        middle = table.agg(F.percentile_approx(at, 0.5)).first()[0]
+        parts[name] = [table.filter(at <= middle), table.filter((at > middle) | at.isNull())], table
+
+    def run(job, name, out, halves, read):
+        source = str(tmp_path / f"{out}-in")
+        for half in halves:
+            half.coalesce(1).write.mode("append").parquet(source)
+            job(spark.readStream.schema(half.schema).parquet(source), str(tmp_path / out), str(tmp_path / f"{out}-ck"))
+        return sorted(map(repr, read(str(tmp_path / out)).collect()))
+
+    def place(requests, out, checkpoint):
+        jobs.stream_order_placement(requests, tables.foods, out, checkpoint)
+
+    def notify(commands, out, checkpoint):
+        jobs.stream_ready_notifications(commands, tables.kitchen_tickets, tables.users, out, checkpoint)
+
+    def outbox(out):
+        return read_folder(spark, f"{out}/outbox").drop("batch_id")
+
+    for job, name, read in ((place, "requests", lambda out: jobs.placement_results(spark, out)), (notify, "commands", outbox)):
+        halves, whole = parts[name]
+        found = run(job, name, f"{name}-2", halves, read)
+        assert found == run(job, name, f"{name}-1", [whole], read) and found
