@@ -1,24 +1,7 @@
 -- apply_ticket_transitions
 WITH RECURSIVE edges(from_state, to_state) AS (VALUES ('NEW', 'ACCEPTED'), ('ACCEPTED', 'IN_PROGRESS'), ('IN_PROGRESS', 'READY'), ('NEW', 'DELIVERED_TO_SERVICE'), ('ACCEPTED', 'DELIVERED_TO_SERVICE'), ('IN_PROGRESS', 'DELIVERED_TO_SERVICE'), ('READY', 'DELIVERED_TO_SERVICE'), ('DELIVERED_TO_SERVICE', 'DELIVERED_TO_SERVICE')),
 tickets AS (SELECT id AS entity, status AS initial_state, order_id FROM kitchen_tickets),
-cmds AS (
-    SELECT command_id, ticket_id AS entity, status, ts, seq FROM ticket_commands
-    QUALIFY row_number() OVER (PARTITION BY command_id ORDER BY ts, seq) = 1
-),
-numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY entity ORDER BY ts, seq, command_id) AS n FROM cmds
-    WHERE entity IN (SELECT entity FROM tickets)
-),
-walk AS (
-    SELECT e.entity, 0::BIGINT AS n, e.initial_state AS state, NULL::VARCHAR AS command_id, NULL::VARCHAR AS old_status,
-        NULL::BOOLEAN AS accepted
-    FROM tickets e
-    UNION ALL
-    SELECT w.entity, c.n, CASE WHEN g.to_state IS NOT NULL THEN c.status ELSE w.state END, c.command_id, w.state,
-        g.to_state IS NOT NULL
-    FROM walk w JOIN numbered c ON c.entity = w.entity AND c.n = w.n + 1
-    LEFT JOIN edges g ON g.from_state = w.state AND g.to_state = c.status
-)
+{ticket_steps}
 SELECT c.command_id, c.entity AS ticket_id, t.order_id,
     c.status AS requested_status, w.old_status,
     CASE WHEN c.status IS NULL OR c.status NOT IN ('NEW', 'ACCEPTED', 'IN_PROGRESS', 'READY', 'DELIVERED_TO_SERVICE') THEN 'invalid_status'
