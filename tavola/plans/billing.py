@@ -14,10 +14,13 @@ from tavola.sources.tables import Tables
 
 
 class Ledger:
-    """Bills of one input folder: every placed order without overflow, plus the requests."""
+    """Bills of one input folder: every placed order without overflow, plus the requests.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.bus = BusFacts.of(spark, folder)
+    ``events`` are the folder's bus events where they are decoded already.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, events: DataFrame | None = None):
+        self.bus = BusFacts.of(spark, folder) if events is None else BusFacts.from_events(events)
         self.requests = Tables(spark, folder).bill_requests
         self.bills = bl.bill_rows(self.bus.order_facts)
 

@@ -107,6 +107,10 @@ class FactStore:
         wanted = current if months is None else [month for month in months if month in current]
         return self._rows(table, [f"run={run}/month={month}" for month in wanted for run in current[month]])
 
+    def events(self) -> DataFrame:
+        """The valid events of all captures, decoded; a message may be there twice."""
+        return ev.valid_events(self.read(EVENTS))
+
     def _rows(self, table: str, parts: list[str]) -> DataFrame:
         schema, base = self.schemas[table], f"{self.folder}/{table}"
         if not parts:

@@ -4,7 +4,7 @@ output folder idempotently, and returns the rows that describe what it did.
 Every job can be rerun on the same input and output folder without adding
 rows, and on more input it leaves what a fresh run would: keyed outputs append
 only new keys, rewritten tables are new snapshots, and fact tables replace their
-partitions.
+partitions.  Jobs that read the bus take its decoded ``events`` from a caller that has them.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from tavola.operators import kitchen as kt
 from tavola.operators import orders as od
 from tavola.operators import reports as rp
 from tavola.operators import users as us
-from tavola.operators import facts as fx
 from tavola.functions.ids import stable_id
 from tavola.plans.access import AccessRun
 from tavola.plans.analytics import BusFacts, bus_capture, read_bus
@@ -101,9 +100,10 @@ def order_status_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ kitchen
 
-def kitchen_consumer_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def kitchen_consumer_job(spark: SparkSession, folder: str, out: str, events: DataFrame | None = None) -> DataFrame:
     """Open one ticket per placed order that has none, in the table or from an earlier run."""
-    bus = BusFacts(Tables(spark, folder).bus_messages.filter(F.col("topic") == ev.ORDER_TOPIC))
+    on_topic = F.col("topic") == ev.ORDER_TOPIC
+    bus = BusFacts(Tables(spark, folder).bus_messages.filter(on_topic)) if events is None else BusFacts.from_events(events.filter(on_topic))
     existing = Tables(spark, folder).kitchen_tickets.select("order_id")
     opened = kt.create_tickets(bus.placed, existing)
     appended = append_new(kt.stored_tickets(opened), _sub(out, "kitchen_tickets"), ["order_id"])
@@ -134,10 +134,10 @@ def kitchen_status_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ billing
 
-def billing_consumer_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def billing_consumer_job(spark: SparkSession, folder: str, out: str, events: DataFrame | None = None) -> DataFrame:
     """Bill each placed order once and publish bill.generated once for each stored bill, also for
     bills that an earlier run stored without publishing."""
-    led = Ledger(spark, folder)
+    led = Ledger(spark, folder, events)
     new = led.new_bills().withColumn("bill_id", bl.new_bill_id())
     append_new(new, _sub(out, "bills"), ["order_id"])
     stored = read_folder(spark, _sub(out, "bills"))
@@ -168,9 +168,9 @@ def finalize_bills_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return outcomes
 
 
-def payment_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def payment_job(spark: SparkSession, folder: str, out: str, events: DataFrame | None = None) -> DataFrame:
     """Apply pay and cancel requests: rewrite the bill table, publish bill.paid for accepted payments."""
-    led = Ledger(spark, folder)
+    led = Ledger(spark, folder, events)
     outcomes = materialized(bl.bill_request_outcomes(led.bills, led.requests), "bill_request_outcomes")
     table = led.bills.join(led.final_state(), "order_id", "inner")
     write_snapshot(table, _sub(out, "bills"))
@@ -291,34 +291,39 @@ def full_refresh_job(spark: SparkSession, folder: str, out: str, report_start: d
     Each stage writes its result under ``out/<stage>`` (plus the stage's own
     tables under ``out/<stage>_tables``).  A stage whose result is already
     committed is skipped, so a run restarted after a stop finishes only what
-    is missing.
+    is missing.  The first stage decodes the bus into the fact store; the others
+    and the reports read what it holds.
     """
     from tavola.sources.store import is_finished
 
+    store = _sub(out, "analytics_ingest_tables")
+
+    def on_events(job):
+        return lambda *places: job(*places, events=FactStore(spark, store).events())
+
     stages = [
+        ("analytics_ingest", analytics_ingest_job),
         ("catalog_service", catalog_job),
         ("order_placement", order_placement_job),
         ("order_status_service", order_status_job),
-        ("kitchen_consumer", kitchen_consumer_job),
+        ("kitchen_consumer", on_events(kitchen_consumer_job)),
         ("kitchen_status_service", kitchen_status_job),
-        ("billing_consumer", billing_consumer_job),
-        ("payment_service", payment_job),
+        ("billing_consumer", on_events(billing_consumer_job)),
+        ("payment_service", on_events(payment_job)),
         ("login_service", login_job),
-        ("analytics_ingest", analytics_ingest_job),
     ]
     for name, job in stages:
         result_path = _sub(out, name)
         if not is_finished(spark, result_path):
             write_once(job(spark, folder, _sub(out, f"{name}_tables")), result_path)
-    bus = BusFacts.of(spark, folder)
-    latest = bus.latest_orders()
+    facts = FactStore(spark, store)
+    lines, latest = facts.read("order_item_facts"), facts.read("latest_orders")
     reports = {
-        "top_foods": rp.top_foods(bus.lines),
+        "top_foods": rp.top_foods(lines),
         "revenue_summary": rp.revenue_summary(latest),
         "orders_by_status": rp.orders_by_status(latest),
-        "restaurant_top_foods": rp.restaurant_top_foods(bus.lines),
-        "revenue_by_restaurant": rp.revenue_by_restaurant(
-            fx.latest_versions(rp.orders_created_between(bus.order_versions, report_start, report_end))),
+        "restaurant_top_foods": rp.restaurant_top_foods(lines),
+        "revenue_by_restaurant": revenue_by_restaurant_from_facts(spark, store, report_start, report_end),
     }
     for name, df in reports.items():
         write_once(df, _sub(out, name))
