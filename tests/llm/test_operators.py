@@ -126,6 +126,14 @@ def test_scores_of_earlier_ranges_close_later_ones():
     assert len(first) == 70 and len(later) == 0 and (after == least).all()
 
 
+def test_small_terms_travel_as_single_bytes(spark):
+    rows = [(i, [i % 7 - 3] * 64) for i in range(300)] + [(300, [])]
+    stored = topk._gather(spark.createDataFrame(rows, "id long, terms array<long>").coalesce(1), 4096, "test-ranges").collect()
+    assert [(row.width, row.size, len(row.terms)) for row in stored] == [(64, 1, 301 * 64)]
+    empty = spark.createDataFrame([(20, []), (21, []), (22, [])], "id long, terms array<long>")
+    assert [tuple(r) for r in topk.top_k(empty, empty.filter("id = 20"), 5).collect()] == [(20, 1, 21, 0), (20, 2, 22, 0)]
+
+
 def test_licences(spark):
     texts = [
         "Released under the MIT License. mit LICENSE", "the mit licenses", None,
