@@ -1,16 +1,16 @@
 """What each batch of bus events changes about orders.
 
-Spark's state store keeps one small row for each order: its first placement, its newest status update and
-whether it is billed.  A batch visits only the orders that its events name, and emits for each the row
-as it was (``sign`` -1) and as it is now (``sign`` 1).  Whatever is counted or listed over orders then
-follows by adding these changes up, in any number of batches, and no batch reads what earlier ones
-wrote.  An update read before its placement, an earlier placement that arrives late and messages read
-twice all lead to the state of reading everything in order.
+Spark's state store keeps for each order the events that matter: its placements, status updates and the
+bills generated for it, each with the batch that brought it.  A batch visits only the orders that its
+events name, and emits for each the row as it was without this batch (``sign`` -1) and as it is now
+(``sign`` 1).  Whatever is counted or listed over orders then follows by adding these changes up, in any
+number of batches, and no batch reads what earlier ones wrote.  An update read before its placement, an
+earlier placement that arrives late and messages read twice all lead to the state of reading everything
+in order.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,89 +21,58 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tavola.operators import events as ev
 from tavola.operators.facts import PENDING
 from tavola.sources.bus import MESSAGE_COLUMNS
-from tavola.sources.schemas import MONEY
 
-#: A placement's place in the stream, which decides whether it is the first, then what it says.
-_PLACED = {"ts": "long", "partition": "int", "offset": "long", "topic": "string", "user": "string", "restaurant": "string",
-           "cents": "long", "at": "long"}
-_ORDER = ", ".join(f"placed_{name} {kind}" for name, kind in _PLACED.items())
-#: ``updates`` holds the status updates with the newest event time as JSON, by event id.
-_STATE = f"{_ORDER}, updates string, billed boolean"
-_CHANGE = f"order_id string, sign int, {_ORDER}, updated_ts long, updated_at long, status string, billed boolean"
 
+def order_changes(messages: DataFrame, *kinds: str) -> DataFrame:
+    """A stream of the changes to placed orders: ``sign``, the order as placed, its current status and times
+    as in the latest order versions, and ``billed``.
 
-def _with_update(updates: str | None, event_id: str, update: list) -> str:
-    """``updates`` after one more, a list of event time, topic, partition, offset, time and status.
-
-    Of equal event times the last message counts, but copies of a message count where the first one
-    stands.  So all updates of the newest time are kept, each with its first place.
+    ``kinds`` are the event types that matter beside placements.  Without status updates an order stays as
+    placed, and without generated bills it stays unbilled.
     """
-    known = json.loads(updates) if updates else {}
-    newest = max((other[0] for other in known.values()), default=update[0])
-    if update[0] > newest:
-        known = {event_id: update}
-    elif update[0] == newest:
-        known[event_id] = min(known.get(event_id, update), update)
-    return json.dumps(known)
-
-
-def _row(placed: tuple, updates: str | None, billed: bool) -> tuple:
-    """The order that a state stands for."""
-    ts = at = status = None
-    if updates:
-        ts, _, _, _, at, status = max(json.loads(updates).values(), key=lambda update: (update[2], update[3], update[1]))
-    return (*placed, ts, at, status, billed)
-
-
-def _advance(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold the events of one order into its state; emit it as before and after if it changed."""
-    known = state.exists
-    before = tuple(state.get) if known else (None,) * (len(_PLACED) + 1) + (False,)
-    *placed, updates, billed = before
-    for rows in batches:
-        for _, kind, event_id, status, *event in rows.itertuples(index=False, name=None):
-            ts, partition, offset, topic, *_, at = event
-            if kind == ev.ORDER_PLACED:
-                # The first four fields are unlike in any two messages, so later ones never decide.
-                placed = event if placed[0] is None else min(list(placed), event)
-            elif kind == ev.STATUS_UPDATED:
-                updates = _with_update(updates, event_id, [ts, topic, partition, offset, at, status])
-            else:
-                billed = True
-    after = (*placed, updates, billed)
-    if after != before:
-        state.update(after)
-        states = [(-1, before)] * known + [(1, after)]
-        rows = [(key[0], sign, *_row(row[:-2], *row[-2:])) for sign, row in states]
-        yield pd.DataFrame(rows, columns=[field.split()[0] for field in _CHANGE.split(", ")], dtype=object)
-
-
-def order_changes(messages: DataFrame) -> DataFrame:
-    """A stream of the changes to placed orders: ``sign``, the order as placed, its current status and times
-    as in the latest order versions, and ``billed``."""
-    events = ev.valid_events(ev.classify_messages(messages)).filter(
-        F.col("event_type").isin(ev.ORDER_PLACED, ev.STATUS_UPDATED, ev.BILL_GENERATED))
-    # Whole numbers and texts without nulls pass through pandas unchanged.
-    plain = events.select(
-        "order_id", "event_type", "event_id", F.coalesce("new_status", F.lit("")).alias("status"),
-        F.unix_micros("event_ts").alias("ts"), "partition", "offset", "topic",
-        F.coalesce("user_id", F.lit("")).alias("user"), F.coalesce("restaurant_id", F.lit("")).alias("restaurant"),
-        F.coalesce((F.col("total_amount") * 100).cast("long"), F.lit(0)).alias("cents"),
-        F.coalesce(F.unix_micros("placed_at"), F.unix_micros("updated_at"), F.lit(0)).alias("at"),
-    )
-    changes = plain.groupBy("order_id").applyInPandasWithState(
-        _advance, _CHANGE, _STATE, "update", GroupStateTimeout.NoTimeout)
-
-    def newest(updated: str, placed: Column) -> Column:
-        return F.when(F.col("updated_ts").isNotNull(), F.col(updated)).otherwise(placed)
-
-    return changes.filter("placed_ts is not null").select(
-        F.col("order_id").alias("id"), "sign", F.col("placed_user").alias("user_id"), F.col("placed_restaurant").alias("restaurant_id"),
-        (F.col("placed_cents").cast("decimal(12,0)") / 100).cast(MONEY).alias("total_amount"),
-        F.timestamp_micros("placed_at").alias("created_at"), F.timestamp_micros("placed_ts").alias("placement_ts"),
-        newest("status", F.lit(PENDING)).alias("status"),
-        F.timestamp_micros(newest("updated_at", F.col("placed_at"))).alias("updated_at"),
-        F.timestamp_micros(newest("updated_ts", F.col("placed_ts"))).alias("event_timestamp"), "billed",
+    events = ev.valid_events(ev.classify_messages(messages)).filter(F.col("event_type").isin(ev.ORDER_PLACED, *kinds))
+    # One value for all rows of a batch, and another for each batch.
+    events = events.withColumn("batch", F.current_timestamp())
+    placed = F.struct(
+        F.col("event_ts").alias("ts"), "partition", "offset", "topic", "user_id", "restaurant_id", "total_amount",
+        F.col("placed_at").alias("at"), "batch")
+    updated = F.struct(
+        F.col("event_ts").alias("ts"), "event_id", "topic", "partition", "offset", F.col("updated_at").alias("at"),
+        F.col("new_status").alias("status"), "batch")
+
+    def of(kind: str, value: Column) -> Column:
+        return F.when(F.col("event_type") == kind, value)
+
+    known = events.groupBy("order_id").agg(
+        F.collect_list(of(ev.ORDER_PLACED, placed)).alias("placed"),
+        F.sort_array(F.collect_list(of(ev.STATUS_UPDATED, updated))).alias("updates"),
+        F.collect_set(of(ev.BILL_GENERATED, F.col("batch"))).alias("bills"),
+    ).withColumn("now", F.current_timestamp())
+
+    def state(sign: int, counts) -> Column:
+        """The order by those of its events whose batch ``counts``."""
+        return F.struct(
+            F.lit(sign).alias("sign"), F.array_min(F.filter("placed", lambda x: counts(x["batch"]))).alias("placed"),
+            F.filter("updates", lambda x: counts(x["batch"])).alias("updates"), F.exists("bills", counts).alias("billed"))
+
+    states = known.select("order_id", F.explode(F.array(
+        state(-1, lambda batch: batch != F.col("now")), state(1, lambda batch: batch.isNotNull()))).alias("state"))
+    # Of equal event times the last message counts, but copies of a message count where the first one stands.
+    # Updates are sorted by time, event and place, so copies follow the first.
+    orders = states.select("order_id", "state.*").filter("placed is not null").withColumn(
+        "newest", F.filter("updates", lambda x: x["ts"] == F.get("updates", F.size("updates") - 1)["ts"]))
+    firsts = F.filter("newest", lambda x, i: (i == 0) | (x["event_id"] != F.get("newest", i - 1)["event_id"]))
+    last = F.array_max(F.transform(firsts, lambda x: F.struct(*[x[name].alias(name) for name in ("partition", "offset", "topic", "ts", "at", "status")])))
+    orders = orders.withColumn("updated", last)
+
+    def newest(updated: str, otherwise: Column) -> Column:
+        return F.when(F.col("updated").isNotNull(), F.col(f"updated.{updated}")).otherwise(otherwise)
+
+    return orders.select(
+        F.col("order_id").alias("id"), "sign", "placed.user_id", "placed.restaurant_id", "placed.total_amount",
+        F.col("placed.at").alias("created_at"), F.col("placed.ts").alias("placement_ts"),
+        newest("status", F.lit(PENDING)).alias("status"), newest("at", F.col("placed.at")).alias("updated_at"),
+        newest("ts", F.col("placed.ts")).alias("event_timestamp"), "billed",
     )
 
 

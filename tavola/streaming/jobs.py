@@ -106,7 +106,7 @@ def stream_order_state(messages: DataFrame, out: str, checkpoint: str, trigger:
 
     Each batch appends the orders it changed, and by how much it changed each status count.
     """
-    _log_changes(order_changes(messages), checkpoint, trigger, {
+    _log_changes(order_changes(messages, ev.STATUS_UPDATED), checkpoint, trigger, {
         f"{out}/changes": lambda batch: batch.filter("sign = 1").select("id", "status", "updated_at", "event_timestamp"),
         f"{out}/status_changes": lambda batch: _added_up(batch, "status"),
     })
@@ -154,7 +154,7 @@ def stream_bills(messages: DataFrame, store: str, checkpoint: str, trigger: dict
     def bills(batch: DataFrame) -> DataFrame:
         return _added_up(batch.filter("not billed"), "id", "user_id", "restaurant_id", "total_amount", "placement_ts")
 
-    _log_changes(order_changes(messages), checkpoint, trigger, {f"{store}/bill_changes": bills})
+    _log_changes(order_changes(messages, ev.BILL_GENERATED), checkpoint, trigger, {f"{store}/bill_changes": bills})
 
 
 def current_bills(spark: SparkSession, store: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tavola.sources.bus import read_events
 from tavola.sources.store import read_folder
 from tavola.sources.tables import Tables, table_path
 from tavola.streaming import jobs
+from tavola.streaming.changes import order_changes
 from tests.helpers import bus_frame, bus_rows, envelope, placed, status, uid
 
 
@@ -162,6 +163,12 @@ def test_changes_take_back_what_later_messages_refute(spark, tmp_path):
     ]
 
 
+def test_order_changes_need_no_python_for_each_order(spark, small):
+    stream = read_events(spark, table_path(small, "bus_messages"), ev.CONSUMED_TOPICS, streaming=True)
+    plan = order_changes(stream, ev.STATUS_UPDATED, ev.BILL_GENERATED)._jdf.queryExecution().analyzed().toString()
+    assert "collect_list" in plan and "InPandas" not in plan
+
+
 def test_placements_and_notifications_over_several_batches(spark, small, tmp_path):
     """Two batches, each in a run of its own, come to what one batch over all rows gives."""
     tables, parts = Tables(spark, small), {}
