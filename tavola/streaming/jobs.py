@@ -88,7 +88,8 @@ def _log_changes(changes: DataFrame, checkpoint: str, trigger: dict | None,
     """Write what each batch of ``changes`` comes to into the batch's own partition of each table of ``logs``."""
 
     def log(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if len(logs) > 1:
+            batch.persist()
         for table, summary in logs.items():
             write_batch(summary(batch), table, batch_id)
         batch.unpersist()
