@@ -27,7 +27,7 @@ from tavola.operators import facts as fx
 from tavola.operators import orders as od
 from tavola.plans.analytics import BILL_FACT_COLUMNS, ITEM_FACT_COLUMNS, ORDER_FACT_COLUMNS, BusFacts
 from tavola.sources.schemas import BUS_MESSAGES
-from tavola.sources.store import committed_numbers, data_files, materialized, next_number
+from tavola.sources.store import COMPRESSION, committed_numbers, data_files, materialized, next_number
 
 EVENTS, DEAD_LETTERS, COMMITS = "events", "dead_letters", "commits"
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -136,7 +136,7 @@ class FactStore:
             # Messages stay where they are decoded: finding ranges would decode them once more.
             keys = self.sorted_by[table]
             rows = rows.repartitionByRange("month", *keys)
-        rows.sortWithinPartitions("month", *keys).write.partitionBy("month").parquet(path)
+        rows.sortWithinPartitions("month", *keys).write.partitionBy("month").parquet(path, compression=COMPRESSION)
         filled = set(data_files(self.spark, path, "month"))
         return [(table, month, REWRITTEN if month in again else ADDED, month in filled) for month in sorted(filled | again)]
 
@@ -261,6 +261,6 @@ class FactStore:
                     continue
                 keys = self.sorted_by[table]
                 rows = self.read(table, [month]).drop("month").repartitionByRange(files, *keys).sortWithinPartitions(*keys)
-                rows.write.parquet(f"{self.folder}/{table}/run={run}/month={month}")
+                rows.write.parquet(f"{self.folder}/{table}/run={run}/month={month}", compression=COMPRESSION)
                 lines.append((table, month, MERGED, True))
         self._commit(run, lines)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tavola.operators import events as ev
 from tavola.operators import facts as fx
-from tavola.plans.analytics import BusFacts, dead_letters
+from tavola.plans.analytics import BusFacts, bus_capture, dead_letters
 from tavola.plans.fact_store import DEAD_LETTERS, FACT_TABLES, FactStore
 from tests.helpers import bus_frame, bus_rows, envelope, placed, status, uid
 
@@ -113,3 +113,11 @@ def test_captures_without_facts(spark, tmp_path):
     store.ingest(nothing.union(bus_frame(spark, bus_rows([envelope(1, "unheard.of", MARCH, {})], start=7))))
     assert store.read(DEAD_LETTERS).count() == 1 and store.read("order_versions").count() == 0
     assert fx.latest_versions(store.read("bill_versions")).count() == ev.valid_events(store.read("events")).count() == 0
+
+
+def test_files_take_less_room_than_with_snappy(spark, small, tmp_path):
+    store, rows = FactStore(spark, str(tmp_path / "store")), str(tmp_path / "snappy")
+    store.ingest(bus_capture(spark, small))
+    store.read("order_versions").coalesce(1).write.parquet(rows, compression="snappy")
+    plain = sum(file.stat().st_size for file in (tmp_path / "snappy").glob("*.parquet"))
+    assert sum(sum(sizes) for sizes in store.file_sizes("order_versions").values()) < plain

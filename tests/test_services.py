@@ -42,7 +42,7 @@ def test_fact_batches_are_idempotent(spark, small, tmp_path):
     bus = BusFacts.of(spark, small)
     assert sum(v for (t, _), v in first.items() if t == "order_versions") == bus.order_versions.count()
     assert sum(v for (t, _), v in first.items() if t == "order_item_facts") == bus.lines.count()
-    written = read_folder(spark, f"{out}/order_versions").drop("batch_id", "partition")
+    written = read_folder(spark, f"{out}/order_versions").drop("batch_id", "run", "partition")
     assert written.exceptAll(bus.order_versions.drop("partition").select(*written.columns)).count() == 0
 
 
