@@ -43,81 +43,30 @@ INVALID_PAYLOAD = "invalid_payload"
 
 VALID, IGNORED, DEAD = "valid", "ignored", "dead"
 
-def _parsed() -> Column:
-    return F.col("_v")
+def _text(node: Column) -> Column:
+    return F.try_variant_get(node, "$", "string")
 
 
-def _node(path: str, root: Column | None = None) -> Column:
-    return F.variant_get(_parsed() if root is None else root, path, "variant")
+def _money(node: Column) -> Column:
+    return F.try_variant_get(node, "$", "decimal(10,2)")
 
 
-def _kind(path: str, root: Column | None = None) -> Column:
-    """JSON type at ``path``: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, OBJECT.., ARRAY.., VOID; null if absent."""
-    return F.schema_of_variant(_node(path, root))
+def _kind(node: Column) -> Column:
+    """JSON type: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, OBJECT.., ARRAY.., VOID; null if absent."""
+    return F.schema_of_variant(node)
 
 
-def _text(path: str, root: Column | None = None) -> Column:
-    return F.try_variant_get(_parsed() if root is None else root, path, "string")
+def _is_text(kind: Column) -> Column:
+    return is_true(kind == "STRING")
 
 
-def _is_text(path: str, root: Column | None = None) -> Column:
-    return is_true(_kind(path, root) == "STRING")
+def _is_optional_text(kind: Column) -> Column:
+    return kind.isNull() | kind.isin("STRING", "VOID")
 
 
-def _is_optional_text(path: str, root: Column | None = None) -> Column:
-    k = _kind(path, root)
-    return k.isNull() | k.isin("STRING", "VOID")
-
-
-def _is_id(path: str, root: Column | None = None) -> Column:
-    return _is_text(path, root) & is_uuid(_text(path, root))
-
-
-def _money(path: str, root: Column | None = None) -> Column:
-    return F.try_variant_get(_parsed() if root is None else root, path, "decimal(10,2)")
-
-
-def _is_money(path: str, root: Column | None = None) -> Column:
-    k = _kind(path, root)
-    numeric = k.isin("STRING", "BIGINT", "DOUBLE") | k.startswith("DECIMAL")
-    return is_true(numeric) & _money(path, root).isNotNull() & ((k != "STRING") | _text(path, root).rlike(MONEY_PATTERN))
-
-
-def _time(path: str, root: Column | None = None) -> Column:
-    return F.when(_is_text(path, root), rfc3339_to_timestamp(_text(path, root)))
-
-
-def _is_time(path: str, root: Column | None = None) -> Column:
-    return _time(path, root).isNotNull()
-
-
-def _all(*conds: Column) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
-
-
-def _item_ok(x: Column) -> Column:
-    return _all(
-        _is_id("$.food_id", x),
-        _is_text("$.food_name", x),
-        is_true(_kind("$.quantity", x) == "BIGINT"),
-        _is_money("$.unit_price", x),
-        _is_money("$.subtotal", x),
-        _is_optional_text("$.food_description", x),
-    )
-
-
-def _item(x: Column) -> Column:
-    return F.struct(
-        _text("$.food_id", x).alias("food_id"),
-        _text("$.food_name", x).alias("food_name"),
-        _text("$.food_description", x).alias("food_description"),
-        F.try_variant_get(x, "$.quantity", "bigint").alias("quantity"),
-        _money("$.unit_price", x).alias("unit_price"),
-        _money("$.subtotal", x).alias("subtotal"),
-    )
+def _is_money(amount: Column, kind: Column, text: Column) -> Column:
+    numeric = kind.isin("STRING", "BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+    return is_true(numeric & ((kind != "STRING") | text.rlike(MONEY_PATTERN))) & amount.isNotNull()
 
 
 def distinct_messages(raw: DataFrame, topics: Sequence[str] = CONSUMED_TOPICS) -> DataFrame:
@@ -157,69 +106,96 @@ _REQUIRED = {
 }
 
 
-def _typed_item(x: Column) -> Column:
-    return F.struct(_item(x).alias("item"), _item_ok(x).alias("ok"))
+#: The parts of a message that are read, each as its own JSON value.
+_ITEM_FIELDS = ("food_id", "food_name", "food_description", "quantity", "unit_price", "subtotal")
 
 
-def _only_value(text: Column) -> Column:
-    """The JSON value that ``text`` consists of; null if anything follows it.
+def _struct_type(fields: dict[str, str]) -> str:
+    return f"struct<{', '.join(f'{name}: {kind}' for name, kind in fields.items())}>"
 
-    The parser stops after the first value, so the text is read as the first of two array
-    elements: whatever follows the value then breaks the array or moves the second element.
-    """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end"]')))
-    ended = (F.try_variant_get(pair, "$[1]", "string") == "~end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(ended, F.try_variant_get(pair, "$[0]", "variant"))
+
+_DATA = {path.removeprefix("$.data."): "variant" for _, path, _ in _FIELDS if path.startswith("$.data.")}
+_MESSAGE_TYPE = _struct_type({
+    "event_id": "variant", "event_type": "variant", "timestamp": "variant",
+    "data": _struct_type({**_DATA, "items": f"array<{_struct_type(dict.fromkeys(_ITEM_FIELDS, 'variant'))}>"}),
+})
+
+
+def _read_item(x: Column) -> Column:
+    """The values of an order line and what their checks need, each read once."""
+    return F.struct(
+        F.struct(
+            *[_text(x[name]).alias(name) for name in ("food_id", "food_name", "food_description")],
+            F.try_variant_get(x["quantity"], "$", "bigint").alias("quantity"),
+            *[_money(x[name]).alias(name) for name in ("unit_price", "subtotal")],
+        ).alias("item"),
+        *[_kind(x[name]).alias(name) for name in _ITEM_FIELDS if name != "food_id"],
+        *[_text(x[name]).alias(f"{name}_text") for name in ("unit_price", "subtotal")],
+    )
+
+
+def _item_ok(x: Column) -> Column:
+    ok = is_uuid(x["item"]["food_id"]) & _is_text(x["food_name"]) & is_true(x["quantity"] == "BIGINT")
+    for name in ("unit_price", "subtotal"):
+        ok = ok & _is_money(x["item"][name], x[name], x[f"{name}_text"])
+    return ok & _is_optional_text(x["food_description"])
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Label every message ``valid``, ``ignored`` (unknown type) or ``dead`` with a reason,
     and extract the typed fields of the four known event types (null where absent).
 
-    Three projections: parse once, pull out each field's JSON node once, then
-    derive kinds, values and validity from those nodes, so no path is walked twice.
+    Each projection does one step for all fields, and the next one only refers to its columns: parse,
+    take the message apart, read texts, amounts and JSON types, check them.  So nothing is worked out twice.
     """
+    message = ["topic", "partition", "offset", "timestamp", "key", "value"]
     text = F.col("value").cast("string")
-    utf8 = is_true(F.is_valid_utf8(text))
-    empty = F.col("value").isNull() | (F.length(F.col("value")) == 0)
-    parsed = messages.select(
-        "topic", "partition", "offset", "timestamp", "key", "value",
-        empty.alias("_empty"),
-        utf8.alias("_utf8"),
-        F.when(~empty & utf8, _only_value(text)).alias("_v"),
-        is_true(text.rlike(r"^[ \t\r\n]*\{")).alias("_object"),
+    texts = messages.select(
+        *message,
+        (F.col("value").isNull() | (F.length("value") == 0)).alias("_empty"),
+        is_true(F.is_valid_utf8(text)).alias("_utf8"),
     )
-    nodes = parsed.select(
-        "*",
-        *[_node(path).alias(f"_n_{name}") for name, path, _ in _FIELDS],
-        F.try_variant_get(_parsed(), "$.data.items", "array<variant>").alias("_items"),
+    # The parser stops after the first value, so the text is read as the first of two array
+    # elements: whatever follows the value then breaks the array or moves the second element.
+    whole = F.when(~F.col("_empty") & F.col("_utf8"), F.concat(F.lit("["), text, F.lit(',"~end"]')))
+    parsed = texts.select(*message, "_empty", "_utf8", F.try_parse_json(whole).alias("_pair"))
+    ended = (F.try_variant_get("_pair", "$[1]", "string") == "~end") & F.try_variant_get("_pair", "$[2]", "variant").isNull()
+    # Null unless the text is one JSON object.
+    nodes = parsed.select(*message, "_empty", "_utf8", F.when(ended, F.try_variant_get("_pair", "$[0]", _MESSAGE_TYPE)).alias("_m"))
+    read = []
+    for name, path, kind in _FIELDS:
+        node = F.col(path.replace("$", "_m"))
+        read.append(_text(node).alias(f"_text_{name}"))
+        if kind == "money":
+            read.append(_money(node).alias(f"_money_{name}"))
+        # Only text looks like an id or a time.
+        if kind not in ("id", "time"):
+            read.append(_kind(node).alias(f"_kind_{name}"))
+    plain = nodes.select(
+        *message, "_empty", "_utf8", F.col("_m").isNotNull().alias("_object"), *read,
+        F.transform("_m.data.items", _read_item).alias("_items"),
     )
-    root = "$"
-    checks, values = {}, {}
+    values, checks = {}, {}
     for name, _, kind in _FIELDS:
-        node = F.col(f"_n_{name}")
-        k = F.schema_of_variant(node)
-        if kind in ("id", "text", "optional_text"):
-            value = F.try_variant_get(node, root, "string")
-            is_text = is_true(k == "STRING")
-            checks[name] = {"id": is_text & is_uuid(value), "text": is_text,
-                            "optional_text": k.isNull() | k.isin("STRING", "VOID")}[kind]
+        values[name] = value = F.col(f"_text_{name}")
+        if kind == "id":
+            checks[name] = is_uuid(value)
+        elif kind == "text":
+            checks[name] = _is_text(F.col(f"_kind_{name}"))
+        elif kind == "optional_text":
+            checks[name] = _is_optional_text(F.col(f"_kind_{name}"))
         elif kind == "money":
-            value = F.try_variant_get(node, root, "decimal(10,2)")
-            plain = (k != "STRING") | F.try_variant_get(node, root, "string").rlike(MONEY_PATTERN)
-            checks[name] = is_true((k.isin("STRING", "BIGINT", "DOUBLE") | k.startswith("DECIMAL")) & plain) & value.isNotNull()
+            values[name] = F.col(f"_money_{name}")
+            checks[name] = _is_money(values[name], F.col(f"_kind_{name}"), value)
         else:
-            value = F.when(is_true(k == "STRING"), rfc3339_to_timestamp(F.try_variant_get(node, root, "string")))
-            checks[name] = value.isNotNull()
-        values[name] = value
-    typed_items = F.transform("_items", _typed_item)
-    typed = nodes.select(
-        "topic", "partition", "offset", "timestamp", "key", "value", "_empty", "_utf8", "_object",
-        _parsed().isNull().alias("_unparsed"),
+            values[name] = rfc3339_to_timestamp(value)
+            checks[name] = values[name].isNotNull()
+    typed = plain.select(
+        *message, "_empty", "_utf8", "_object",
         *[values[name].alias(name) for name, _, _ in _FIELDS],
         *[checks[name].alias(f"_ok_{name}") for name, _, _ in _FIELDS],
-        F.transform(typed_items, lambda x: x["item"]).alias("items"),
-        (F.col("_items").isNotNull() & is_true(F.forall(typed_items, lambda x: x["ok"]))).alias("_ok_items"),
+        F.col("_items.item").alias("items"),
+        is_true(F.forall("_items", _item_ok)).alias("_ok_items"),
     )
     event_type = F.when(F.col("_ok_event_type"), F.col("event_type"))
 
@@ -244,7 +220,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     status_reason = (
         F.when(F.col("_empty"), outcome(DEAD, EMPTY_PAYLOAD))
         .when(~F.col("_utf8"), outcome(DEAD, INVALID_UTF8))
-        .when(F.col("_unparsed") | ~F.col("_object"), outcome(DEAD, INVALID_JSON))
+        .when(~F.col("_object"), outcome(DEAD, INVALID_JSON))
         .when(event_type.isNull(), outcome(DEAD, MISSING_EVENT_TYPE))
         .when(~event_type.isin(*KNOWN_TYPES), outcome(IGNORED, None))
         .when(~payload_ok, outcome(DEAD, INVALID_PAYLOAD))

@@ -1,5 +1,7 @@
 """Bus decoding: every dead-letter reason, unknown types, strict JSON types."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from tavola.operators import events as ev
@@ -88,3 +90,17 @@ def test_dedupe_counts_copies(spark):
     raw = bus_frame(spark, bus_rows([e, e, e]))
     out = ev.dedupe_events(ev.decode_events(raw)).collect()
     assert len(out) == 1 and out[0]["copies"] == 3 and out[0]["offset"] == 0
+
+
+def test_a_message_is_parsed_once(spark, tmp_path):
+    bus_frame(spark, bus_rows([placed(1, 10, 20, [(30, "Dosa", 1, "1.00")], TS)])).write.parquet(str(tmp_path / "bus"))
+    classified = ev.classify_messages(spark.read.parquet(str(tmp_path / "bus")))
+    plan = classified._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("~end\"]") == 1
+
+
+def test_text_around_the_object_is_no_message(spark):
+    whole = json.dumps(placed(1, 10, 20, [(30, "Dosa", 1, "1.00")], TS)).encode()
+    # Made up for the test: blanks may surround the object, anything else may not.
+    values = [b" \n" + whole + b"\t", whole + b"x", whole + b',"~end"', whole + whole, b"[" + whole + b"]", b"null", b" "]
+    assert _classify(spark, values) == [("valid", None)] + [("dead", "invalid_json")] * 6
