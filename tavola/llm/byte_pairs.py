@@ -13,7 +13,7 @@ import base64
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,16 @@ _LONG_GAP = re.compile(r" (?=\s|$)")
 _LONGEST_KEPT = 100
 
 
+class _Words(dict):
+    """What is known of words; ``find`` works out the others."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes:
+        return self.find(word)
+
+
 class BytePairs:
     """A vocabulary of byte strings by rank, read from the text of a rank file.
 
@@ -45,14 +55,34 @@ class BytePairs:
         self.tokens = {rank: word for word, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
         self.split, self.limit = regex.compile(pattern), limit
+        self._keeps_words = pattern == SPLIT
         self._parts: dict[int, tuple[int, int] | None] = {}
-        self.endings = Automaton()
-        for word, rank in self.ranks.items():
-            if self.parts(rank):
-                self.endings.add_word(word.decode("latin-1"), (len(word), rank))
-        self.endings.make_automaton()
+        self._bytes = np.empty(max(self.tokens) + 1, object)
+        self._bytes[list(self.tokens)] = list(self.tokens.values())
         self._valid: dict[tuple[int, int], bool] = {}
-        self._words: dict[str, bytes] = {}
+        self._words = _Words(self._word)
+
+    @cached_property
+    def _usable(self) -> dict[bytes, int]:
+        """The tokens that merging can give.  Only encoding needs them."""
+        return {word: rank for word, rank in self.ranks.items() if self.parts(rank)}
+
+    @cached_property
+    def endings(self) -> Automaton:
+        found = Automaton()
+        for word, rank in self._usable.items():
+            found.add_word(word.decode("latin-1"), (len(word), rank))
+        found.make_automaton()
+        return found
+
+    @cached_property
+    def _shorter(self) -> dict[int, int | None]:
+        """For each token the longest one that it begins with."""
+        usable = self._usable
+        return {
+            rank: next((usable[word[:end]] for end in range(len(word) - 1, 0, -1) if word[:end] in usable), None)
+            for word, rank in usable.items()
+        }
 
     def _made_of(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge completes ``token``: itself twice for a single byte, and None
@@ -99,11 +129,7 @@ class BytePairs:
             if length <= end:
                 pair = last[end - length], token
                 fits = valid.get(pair)
-                if fits is None:
-                    if len(valid) >= self.limit:
-                        valid.clear()
-                    fits = valid[pair] = self._stay_apart(*pair)
-                if not fits:
+                if not (self._apart(pair) if fits is None else fits):
                     continue
             last.append(token)
             done += 1
@@ -126,36 +152,93 @@ class BytePairs:
                 table += last[end + shift :]
         return edited, table
 
+    def _apart(self, pair: tuple[int, int]) -> bool:
+        """Whether merging leaves the two tokens side by side; remembered, since few pairs make up most texts."""
+        if len(self._valid) >= self.limit:
+            self._valid.clear()
+        fits = self._valid[pair] = self._stay_apart(*pair)
+        return fits
+
     def piece_ids(self, piece: bytes) -> list[int]:
-        """Ids of one match of the split pattern; one that is a token itself stays whole."""
+        """Ids of one match of the split pattern; one that is a token itself stays whole.
+
+        Long pieces are encoded by their table, since their search would copy them for each token.
+        """
         if piece in self.ranks:
             return [self.ranks[piece]]
-        last, end, ids = self.last_tokens(piece), len(piece), []
-        while end:
-            ids.append(last[end - 1])
-            end -= len(self.tokens[ids[-1]])
-        return ids[::-1]
+        ids = self._searched_ids(piece) if len(piece) <= _LONGEST_KEPT else None
+        if ids is None:
+            last, end, ids = self.last_tokens(piece), len(piece), []
+            while end:
+                ids.append(last[end - 1])
+                end -= len(self.tokens[ids[-1]])
+            ids.reverse()
+        return ids
+
+    def _searched_ids(self, piece: bytes) -> list[int] | None:
+        """The encoding of a short piece without its table; None if the search ends before the piece.
+
+        The longest token is taken each time, and a shorter one where it may not follow the one before.
+        Where none may, the one before gives way: no other way leads through that place, since the last
+        token of a prefix is unique.  Neighbours that are all valid are the encoding.
+        """
+        text, valid, size = piece.decode("latin-1"), self._valid, len(piece)
+        ids, start, dead = [], 0, set()
+        ahead = self.endings.iter_long(text)
+        while start < size:
+            at, (length, token) = next(ahead, (-1, (1, None)))
+            if at + 1 != start + length:
+                return None
+            changed = False
+            while token is not None:
+                if start + length not in dead:
+                    if not ids:
+                        break
+                    pair = ids[-1], token
+                    fits = valid.get(pair)
+                    if self._apart(pair) if fits is None else fits:
+                        break
+                changed, token = True, self._shorter.get(token)
+                while token is None and ids:
+                    dead.add(start)
+                    token = ids.pop()
+                    start -= len(self.tokens[token])
+                    token = self._shorter.get(token)
+                length = len(self.tokens[token]) if token is not None else 0
+            if token is None:
+                return None
+            ids.append(token)
+            start += length
+            if changed and start < size:
+                ahead = self.endings.iter_long(text, start)
+        return ids
 
     def _word(self, word: str) -> bytes:
-        known = self._words.get(word)
-        if known is None:
-            ids = [i for piece in self.split.findall(word) for i in self.piece_ids(piece.encode())]
-            known = array("i", ids).tobytes()
-            if len(word) <= _LONGEST_KEPT:
-                if len(self._words) >= self.limit:
-                    self._words.clear()
-                self._words[word] = known
-        return known
+        words, found = self._words, []
+        # The pattern keeps a run of letters and the blank before it together.
+        whole = self._keeps_words and word.isascii() and word[1:].isalpha() and (word[0] == " " or word[0].isalpha())
+        for piece in [word] if whole else self.split.findall(word):
+            # A piece is often a known word: the same one without the comma behind it.
+            known = words.get(piece)
+            found.append(array("i", self.piece_ids(piece.encode())).tobytes() if known is None else known)
+        ids = b"".join(found)
+        if len(word) <= _LONGEST_KEPT:
+            if len(words) >= self.limit:
+                words.clear()
+            words[word] = ids
+        return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of the whole text; none for a null text."""
         if not text:
             return np.empty(0, "<i4")
-        first, *rest = _WORD_GAP.split(text) if _LONG_GAP.search(text) else text.split(" ")
-        return np.frombuffer(self._word(first) + b"".join([self._word(f" {word}") for word in rest]), "<i4")
+        # Every word but the first keeps the blank before it.
+        words = _WORD_GAP.split(text) if _LONG_GAP.search(text) else text.split(" ")
+        words[1:] = map(" ".__add__, words[1:])
+        return np.frombuffer(b"".join(map(self._words.__getitem__, words)), "<i4")
 
     def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        return b"".join(self._bytes[ids].tolist())
 
     def reencode(self, ids: np.ndarray, text: str | None) -> np.ndarray:
         """Ids of ``text``, which is an edited version of the text of ``ids``.

@@ -39,6 +39,15 @@ def test_ids_are_those_of_merging(pairs, plain):
         assert pairs.decode(ids) == text.encode()
 
 
+def test_known_words_are_not_worked_out_again(monkeypatch, plain):
+    pairs, pieces = byte_pairs.BytePairs(tokenizer_file("byte_bpe_multi_50k.tiktoken")), []
+    work_out = pairs.piece_ids
+    monkeypatch.setattr(pairs, "piece_ids", lambda piece: pieces.append(piece) or work_out(piece))
+    text = "Some quixotry quixotry, (quixotry) quixotry! quixotry,"
+    assert pairs.encode(text).tolist() == plain.encode_ordinary(text)
+    assert pieces.count(b" quixotry") == 1
+
+
 def test_prefix_tables_grow_and_follow_edits(pairs):
     pick, tokens = random.Random(6), list(pairs.ranks)
     for _ in range(500):
