@@ -2,9 +2,9 @@
 
 A raw message is checked in the order a consumer meets the problems: empty
 value, invalid UTF-8, not a JSON object, no text ``event_type``, unknown
-type (ignored), then the typed payload of a known type.  JSON is parsed
-once into a VARIANT so every field's JSON type can be checked exactly
-(``from_json`` would silently coerce numbers into strings).
+type (ignored), then the typed payload of a known type.  Types are checked
+exactly: ``from_json`` alone would silently coerce numbers into strings, so
+a VARIANT of the message settles what could be either.
 """
 
 from __future__ import annotations
@@ -43,30 +43,23 @@ INVALID_PAYLOAD = "invalid_payload"
 
 VALID, IGNORED, DEAD = "valid", "ignored", "dead"
 
-def _text(node: Column) -> Column:
-    return F.try_variant_get(node, "$", "string")
+def _maybe_no_text(text: Column) -> Column:
+    """Whether a field read as text may be a number, a truth value, an object or an array in the JSON."""
+    return is_true(text.rlike(r"^(-?\d[\d.eE+-]*\z|true\z|false\z|[{\[])"))
 
 
-def _money(node: Column) -> Column:
-    return F.try_variant_get(node, "$", "decimal(10,2)")
+def _is_text(node: Column) -> Column:
+    return is_true(F.schema_of_variant(node) == "STRING")
 
 
-def _kind(node: Column) -> Column:
-    """JSON type: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, OBJECT.., ARRAY.., VOID; null if absent."""
-    return F.schema_of_variant(node)
-
-
-def _is_text(kind: Column) -> Column:
-    return is_true(kind == "STRING")
-
-
-def _is_optional_text(kind: Column) -> Column:
+def _is_optional_text(node: Column) -> Column:
+    kind = F.schema_of_variant(node)
     return kind.isNull() | kind.isin("STRING", "VOID")
 
 
-def _is_money(amount: Column, kind: Column, text: Column) -> Column:
-    numeric = kind.isin("STRING", "BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-    return is_true(numeric & ((kind != "STRING") | text.rlike(MONEY_PATTERN))) & amount.isNotNull()
+def _money(text: Column) -> Column:
+    """The amount in a JSON number or a text that holds one; null if it is none or too large."""
+    return F.when(text.rlike(MONEY_PATTERN), text.try_cast("decimal(10,2)"))
 
 
 def distinct_messages(raw: DataFrame, topics: Sequence[str] = CONSUMED_TOPICS) -> DataFrame:
@@ -106,47 +99,47 @@ _REQUIRED = {
 }
 
 
-#: The parts of a message that are read, each as its own JSON value.
-_ITEM_FIELDS = ("food_id", "food_name", "food_description", "quantity", "unit_price", "subtotal")
-
-
 def _struct_type(fields: dict[str, str]) -> str:
     return f"struct<{', '.join(f'{name}: {kind}' for name, kind in fields.items())}>"
 
 
-_DATA = {path.removeprefix("$.data."): "variant" for _, path, _ in _FIELDS if path.startswith("$.data.")}
+#: An order line.  A bigint is read from nothing but a whole JSON number.
+_ITEM = dict.fromkeys(["food_id", "food_name", "food_description"], "string") | {
+    "quantity": "bigint", "unit_price": "string", "subtotal": "string"}
+_DATA = {path.removeprefix("$.data."): "string" for _, path, _ in _FIELDS if path.startswith("$.data.")}
 _MESSAGE_TYPE = _struct_type({
-    "event_id": "variant", "event_type": "variant", "timestamp": "variant",
-    "data": _struct_type({**_DATA, "items": f"array<{_struct_type(dict.fromkeys(_ITEM_FIELDS, 'variant'))}>"}),
+    "event_id": "string", "event_type": "string", "timestamp": "string",
+    "data": _struct_type({**_DATA, "items": f"array<{_struct_type(_ITEM)}>"}),
 })
 
 
-def _read_item(x: Column) -> Column:
-    """The values of an order line and what their checks need, each read once."""
-    return F.struct(
-        F.struct(
-            *[_text(x[name]).alias(name) for name in ("food_id", "food_name", "food_description")],
-            F.try_variant_get(x["quantity"], "$", "bigint").alias("quantity"),
-            *[_money(x[name]).alias(name) for name in ("unit_price", "subtotal")],
-        ).alias("item"),
-        *[_kind(x[name]).alias(name) for name in _ITEM_FIELDS if name != "food_id"],
-        *[_text(x[name]).alias(f"{name}_text") for name in ("unit_price", "subtotal")],
-    )
+def _typed_item(x: Column) -> Column:
+    money = ("unit_price", "subtotal")
+    return F.struct(*[(_money(x[name]) if name in money else x[name]).alias(name) for name in _ITEM])
 
 
 def _item_ok(x: Column) -> Column:
-    ok = is_uuid(x["item"]["food_id"]) & _is_text(x["food_name"]) & is_true(x["quantity"] == "BIGINT")
-    for name in ("unit_price", "subtotal"):
-        ok = ok & _is_money(x["item"][name], x[name], x[f"{name}_text"])
-    return ok & _is_optional_text(x["food_description"])
+    ok = is_uuid(x["food_id"])
+    for name in ("food_name", "quantity", "unit_price", "subtotal"):
+        ok = ok & x[name].isNotNull()
+    return ok
+
+
+def _item_texts_ok() -> Column:
+    """Whether names and descriptions of order lines are text in the JSON."""
+    unsure = F.exists("_m.data.items", lambda x: _maybe_no_text(x["food_name"]) | _maybe_no_text(x["food_description"]))
+    nodes = F.try_variant_get("_pair", "$[0].data.items", "array<struct<food_name: variant, food_description: variant>>")
+    exact = F.forall(nodes, lambda x: _is_text(x["food_name"]) & _is_optional_text(x["food_description"]))
+    return F.when(unsure, is_true(exact)).otherwise(True)
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Label every message ``valid``, ``ignored`` (unknown type) or ``dead`` with a reason,
     and extract the typed fields of the four known event types (null where absent).
 
-    Each projection does one step for all fields, and the next one only refers to its columns: parse,
-    take the message apart, read texts, amounts and JSON types, check them.  So nothing is worked out twice.
+    A message is parsed twice: as a VARIANT, which tells whether it is JSON and of which type each value is,
+    and into text fields, which is much faster than taking the VARIANT apart.  Only fields whose text could
+    also be a number or the like are looked up in the VARIANT.
     """
     message = ["topic", "partition", "offset", "timestamp", "key", "value"]
     text = F.col("value").cast("string")
@@ -159,44 +152,38 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     # elements: whatever follows the value then breaks the array or moves the second element.
     whole = F.when(~F.col("_empty") & F.col("_utf8"), F.concat(F.lit("["), text, F.lit(',"~end"]')))
     parsed = texts.select(*message, "_empty", "_utf8", F.try_parse_json(whole).alias("_pair"))
-    ended = (F.try_variant_get("_pair", "$[1]", "string") == "~end") & F.try_variant_get("_pair", "$[2]", "variant").isNull()
-    # Null unless the text is one JSON object.
-    nodes = parsed.select(*message, "_empty", "_utf8", F.when(ended, F.try_variant_get("_pair", "$[0]", _MESSAGE_TYPE)).alias("_m"))
-    read = []
-    for name, path, kind in _FIELDS:
-        node = F.col(path.replace("$", "_m"))
-        read.append(_text(node).alias(f"_text_{name}"))
-        if kind == "money":
-            read.append(_money(node).alias(f"_money_{name}"))
-        # Only text looks like an id or a time.
-        if kind not in ("id", "time"):
-            read.append(_kind(node).alias(f"_kind_{name}"))
-    plain = nodes.select(
-        *message, "_empty", "_utf8", F.col("_m").isNotNull().alias("_object"), *read,
-        F.transform("_m.data.items", _read_item).alias("_items"),
-    )
+    ended = F.try_variant_get("_pair", "$[1]", "string") == "~end"
+    # Looking up what is not there is slow, so only a text that could hold the same mark is searched for a third element.
+    marked = text.contains("~end") | text.contains("\\u")
+    ended = ended & (~marked | F.try_variant_get("_pair", "$[2]", "variant").isNull())
+    objects = parsed.select(
+        *message, "_empty", "_utf8", "_pair", F.when(ended & text.rlike(r"^[ \t\r\n]*\{"), text).alias("_text"))
+    nodes = objects.select(
+        *message, "_empty", "_utf8", "_pair", F.col("_text").isNotNull().alias("_object"), F.from_json("_text", _MESSAGE_TYPE).alias("_m"))
     values, checks = {}, {}
-    for name, _, kind in _FIELDS:
-        values[name] = value = F.col(f"_text_{name}")
+    for name, path, kind in _FIELDS:
+        values[name] = value = F.col(path.replace("$", "_m"))
+        node = F.try_variant_get("_pair", path.replace("$", "$[0]"), "variant")
         if kind == "id":
             checks[name] = is_uuid(value)
         elif kind == "text":
-            checks[name] = _is_text(F.col(f"_kind_{name}"))
+            checks[name] = F.when(_maybe_no_text(value), _is_text(node)).otherwise(value.isNotNull())
         elif kind == "optional_text":
-            checks[name] = _is_optional_text(F.col(f"_kind_{name}"))
+            checks[name] = F.when(_maybe_no_text(value), _is_optional_text(node)).otherwise(True)
         elif kind == "money":
-            values[name] = F.col(f"_money_{name}")
-            checks[name] = _is_money(values[name], F.col(f"_kind_{name}"), value)
+            values[name] = _money(value)
         else:
             values[name] = rfc3339_to_timestamp(value)
-            checks[name] = values[name].isNotNull()
-    typed = plain.select(
+    read = nodes.select(
         *message, "_empty", "_utf8", "_object",
         *[values[name].alias(name) for name, _, _ in _FIELDS],
-        *[checks[name].alias(f"_ok_{name}") for name, _, _ in _FIELDS],
-        F.col("_items.item").alias("items"),
-        is_true(F.forall("_items", _item_ok)).alias("_ok_items"),
+        *[check.alias(f"_ok_{name}") for name, check in checks.items()],
+        F.transform("_m.data.items", _typed_item).alias("items"), _item_texts_ok().alias("_ok_item_texts"),
     )
+    typed = read.withColumns({
+        **{f"_ok_{name}": F.col(name).isNotNull() for name, _, _ in _FIELDS if name not in checks},
+        "_ok_items": F.col("_ok_item_texts") & is_true(F.forall("items", _item_ok)),
+    })
     event_type = F.when(F.col("_ok_event_type"), F.col("event_type"))
 
     def all_ok(names: list[str]) -> Column:

@@ -102,5 +102,23 @@ def test_a_message_is_parsed_once(spark, tmp_path):
 def test_text_around_the_object_is_no_message(spark):
     whole = json.dumps(placed(1, 10, 20, [(30, "Dosa", 1, "1.00")], TS)).encode()
     # Made up for the test: blanks may surround the object, anything else may not.
-    values = [b" \n" + whole + b"\t", whole + b"x", whole + b',"~end"', whole + whole, b"[" + whole + b"]", b"null", b" "]
-    assert _classify(spark, values) == [("valid", None)] + [("dead", "invalid_json")] * 6
+    values = [b" \n" + whole + b"\t", whole + b"x", whole + b',"~end"', whole + b',"\\u007eend",' + whole, whole + whole, b"[" + whole + b"]", b"null", b" "]
+    assert _classify(spark, values) == [("valid", None)] + [("dead", "invalid_json")] * 7
+
+
+def test_text_that_looks_like_another_type_counts_as_text(spark):
+    def address(value, dish="Dosa"):
+        message = placed(1, 10, 20, [(30, dish, 1, "1.00")], TS)
+        message["data"]["delivery_address"] = value
+        return message
+
+    texts = [address("12"), address("true"), address("{x"), address(None), address("7 Hill", "65")]
+    others = [address(12), address(True), address({"x": 1}), address("7 Hill", 65), address("7 Hill", [65])]
+    assert _classify(spark, texts + others) == [("valid", None)] * 5 + [("dead", "invalid_payload")] * 5
+
+
+def test_fields_are_read_without_taking_the_variant_apart(spark, tmp_path):
+    bus_frame(spark, bus_rows([placed(1, 10, 20, [(30, "Dosa", 1, "1.00")], TS)])).write.parquet(str(tmp_path / "bus"))
+    classified = ev.classify_messages(spark.read.parquet(str(tmp_path / "bus")))
+    plan = classified._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
