@@ -1,5 +1,8 @@
 """Service jobs write their outputs once: rerunning on the same input adds nothing."""
 
+from threading import Barrier
+
+import pytest
 from pyspark.sql import functions as F
 
 from tavola.plans import services
@@ -90,3 +93,17 @@ def test_full_refresh_resumes(spark, small, tmp_path):
              services.full_refresh_job(spark, small, out, "2026-03-09", "2026-03-15").collect()}
     assert first == again and len(first) == 14
     assert first["revenue_summary"] == 1
+
+
+def test_refresh_stages_run_side_by_side(spark):
+    together, done = Barrier(2), []
+
+    def step(item):
+        together.wait(timeout=30)  # Breaks unless two steps run at a time.
+        done.append(spark.range(item).count())
+
+    services._side_by_side(spark, step, [3, 5])
+    assert sorted(done) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        services._side_by_side(spark, lambda item: done.append(1 / item), [0, 1])
+    assert done[-1] == 1
