@@ -57,9 +57,13 @@ def _is_optional_text(node: Column) -> Column:
     return kind.isNull() | kind.isin("STRING", "VOID")
 
 
-def _money(text: Column) -> Column:
-    """The amount in a JSON number or a text that holds one; null if it is none or too large."""
-    return F.when(text.rlike(MONEY_PATTERN), text.try_cast("decimal(10,2)"))
+def _money(text: Column, node: Column) -> Column:
+    """The amount in a JSON number or a text that holds one; null if it is none or too large.
+
+    ``text`` may have lost digits of a long number, so what needs rounding is taken from ``node``.
+    """
+    return F.when(text.rlike(r"^-?\d+(\.\d\d?)?\z"), text.try_cast("decimal(10,2)")).when(
+        text.rlike(MONEY_PATTERN), F.try_variant_get(node, "$", "decimal(10,2)"))
 
 
 def distinct_messages(raw: DataFrame, topics: Sequence[str] = CONSUMED_TOPICS) -> DataFrame:
@@ -113,9 +117,10 @@ _MESSAGE_TYPE = _struct_type({
 })
 
 
-def _typed_item(x: Column) -> Column:
+def _typed_item(x: Column, i: Column) -> Column:
+    nodes = F.try_variant_get("_pair", "$[0].data.items", "array<struct<unit_price: variant, subtotal: variant>>")
     money = ("unit_price", "subtotal")
-    return F.struct(*[(_money(x[name]) if name in money else x[name]).alias(name) for name in _ITEM])
+    return F.struct(*[(_money(x[name], F.get(nodes, i)[name]) if name in money else x[name]).alias(name) for name in _ITEM])
 
 
 def _item_ok(x: Column) -> Column:
@@ -171,7 +176,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         elif kind == "optional_text":
             checks[name] = F.when(_maybe_no_text(value), _is_optional_text(node)).otherwise(True)
         elif kind == "money":
-            values[name] = _money(value)
+            values[name] = _money(value, node)
         else:
             values[name] = rfc3339_to_timestamp(value)
     read = nodes.select(

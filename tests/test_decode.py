@@ -122,3 +122,10 @@ def test_fields_are_read_without_taking_the_variant_apart(spark, tmp_path):
     classified = ev.classify_messages(spark.read.parquet(str(tmp_path / "bus")))
     plan = classified._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+def test_long_amounts_are_rounded_once(spark):
+    text = json.dumps(placed(1, 10, 20, [(30, "Dosa", 1, "7.77")], TS, total="8.88"))
+    text = text.replace('"7.77"', "12.3449999999999999999").replace('"8.88"', "0.00499999999999999999")
+    row = ev.decode_events(bus_frame(spark, bus_rows([text.encode()]))).first()
+    assert (str(row["total_amount"]), str(row["items"][0]["unit_price"])) == ("0.00", "12.34")
